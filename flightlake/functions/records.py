@@ -74,18 +74,20 @@ def strict_json_valid(text: Column | str) -> Column:
     return F.coalesce(as_array.isNotNull() & as_member.isNotNull(), F.lit(False))
 
 
+# First non-blank character of valid JSON text -> its top-level kind; any
+# other first character starts a number.
+_KIND_BY_FIRST_CHAR = (
+    ("{", "object"), ("[", "array"), ('"', "string"),
+    ("t", "boolean"), ("f", "boolean"), ("n", "null"),
+)
+
+
 def json_kind(text: Column | str) -> Column:
     """The top-level kind of valid JSON text: object, array, string, number,
     boolean or null (decided by its first non-blank character)."""
     first = F.substring(F.regexp_replace(_col(text), r"^[ \t\r\n]+", ""), 1, 1)
-    return (
-        F.when(first == "{", F.lit("object"))
-        .when(first == "[", F.lit("array"))
-        .when(first == '"', F.lit("string"))
-        .when(first.isin("t", "f"), F.lit("boolean"))
-        .when(first == "n", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_BY_FIRST_CHAR for x in pair])
+    return F.when(first.isNotNull(), F.coalesce(F.try_element_at(kinds, first), F.lit("number")))
 
 
 def one_line(text: Column | str) -> Column:

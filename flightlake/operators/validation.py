@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlake.functions.dates import utc_day
 from flightlake.functions.records import (
@@ -67,6 +68,16 @@ def classify_records(
     )
 
 
+def classify_messages(messages: DataFrame, clock: Column, value: str = "value") -> DataFrame:
+    """Add ``text``, ``error_type`` and ``processing_date`` (UTC day of
+    ``clock``) to keyed messages whose value is already text."""
+    return (
+        messages.withColumn("text", F.col(value))
+        .withColumn("error_type", text_error_type(F.col("text")))
+        .withColumn("processing_date", utc_day(clock))
+    )
+
+
 def parse_events(text: Column) -> list[Column]:
     """The 14 event fields read from JSON object text (exact key names)."""
     parsed = F.from_json(text, EVENT_SCHEMA)
@@ -88,10 +99,14 @@ def raw_zone_lines(classified: DataFrame, text: str = "text") -> DataFrame:
 
 
 def error_rows(classified: DataFrame, record_id: str = "sequence_number", data: str = "data") -> DataFrame:
-    """Rejected records as error-zone rows; ``raw_data`` is base64 of the bytes."""
+    """Rejected records as error-zone rows; ``raw_data`` is base64 of the bytes
+    (text payloads are encoded as UTF-8 first)."""
+    payload = F.col(data)
+    if isinstance(classified.schema[data].dataType, T.StringType):
+        payload = F.encode(payload, "UTF-8")
     return classified.where(F.col("error_type").isNotNull()).select(
         F.col(record_id).cast("string").alias("record_id"),
-        base64_text(F.col(data)).alias("raw_data"),
+        base64_text(payload).alias("raw_data"),
         F.col("processing_date"),
         F.col("error_type"),
     )
@@ -103,19 +118,30 @@ OK = "Ok"
 PROCESSING_FAILED = "ProcessingFailed"
 
 
-def _response_fields(data: Column) -> dict[str, Column]:
-    decoded = decode_base64_utf8(data)
-    text = decoded.getField("text")
-    error = F.coalesce(
-        decoded.getField("error_type"),
-        F.when(~strict_json_valid(text), F.lit(INVALID_JSON)),
+def _with_response(requests: DataFrame, data: str) -> DataFrame:
+    """Add ``text``, ``error_type``, ``result`` and ``data_out`` to request rows.
+
+    Each step reads the previous step's column, so the decoded text is
+    computed once per record rather than once per use.
+    """
+    decoded = decode_base64_utf8(F.col(data))
+    return (
+        requests.withColumn("__decoded", decoded)
+        .withColumn("text", F.col("__decoded.text"))
+        .withColumn(
+            "error_type",
+            F.coalesce(
+                F.col("__decoded.error_type"),
+                F.when(~strict_json_valid(F.col("text")), F.lit(INVALID_JSON)),
+            ),
+        )
+        .withColumn("result", F.when(F.col("error_type").isNull(), F.lit(OK)).otherwise(F.lit(PROCESSING_FAILED)))
+        .withColumn(
+            "data_out",
+            F.when(F.col("error_type").isNull(), frame_record(F.col("text"))).otherwise(F.col(data)),
+        )
+        .drop("__decoded")
     )
-    return {
-        "text": text,
-        "error_type": error,
-        "result": F.when(error.isNull(), F.lit(OK)).otherwise(F.lit(PROCESSING_FAILED)),
-        "data_out": F.when(error.isNull(), frame_record(text)).otherwise(data),
-    }
 
 
 def transform_records(invocations: DataFrame, clock: str = "invoked_at") -> DataFrame:
@@ -131,16 +157,15 @@ def transform_records(invocations: DataFrame, clock: str = "invoked_at") -> Data
         "invocation_id",
         utc_day(F.col(clock)).alias("processing_date"),
         F.posexplode("records").alias("position", "record"),
-    )
-    r = _response_fields(F.col("record.data"))
-    return exploded.select(
+    ).select(
         "invocation_id",
         F.col("position").cast("int").alias("position"),
         F.col("record.recordId").alias("recordId"),
-        r["result"].alias("result"),
-        r["data_out"].alias("data_out"),
-        F.col("processing_date"),
-        r["error_type"].alias("error_type"),
+        F.col("record.data").alias("data"),
+        "processing_date",
+    )
+    return _with_response(exploded, "data").select(
+        "invocation_id", "position", "recordId", "result", "data_out", "processing_date", "error_type"
     )
 
 
@@ -148,15 +173,25 @@ def transform_envelope(invocations: DataFrame, clock: str = "invoked_at") -> Dat
     """The nested response envelope per invocation, as the delivery service
     expects it: ``records`` is an array of ``struct<recordId, result, data,
     metadata: struct<partitionKeys: map<string,string>>>`` in request order.
-    Built with a higher-order function, so no explode or regroup is needed."""
+
+    Built with a higher-order function over each invocation's array, so no
+    explode, shuffle or regrouping is needed; :func:`transform_records` gives
+    the same responses as flat rows.
+    """
     day = utc_day(F.col(clock))
 
     def respond(rec: Column) -> Column:
-        r = _response_fields(rec.getField("data"))
+        data = rec.getField("data")
+        decoded = decode_base64_utf8(data)
+        text = decoded.getField("text")
+        error = F.coalesce(
+            decoded.getField("error_type"), F.when(~strict_json_valid(text), F.lit(INVALID_JSON))
+        )
+        ok = error.isNull()
         return F.struct(
             rec.getField("recordId").alias("recordId"),
-            r["result"].alias("result"),
-            r["data_out"].alias("data"),
+            F.when(ok, F.lit(OK)).otherwise(F.lit(PROCESSING_FAILED)).alias("result"),
+            F.when(ok, frame_record(text)).otherwise(data).alias("data"),
             F.struct(F.create_map(F.lit("processing_date"), day).alias("partitionKeys")).alias("metadata"),
         )
 
