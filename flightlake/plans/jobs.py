@@ -353,7 +353,7 @@ def report_job(
     spark.table(name).printSchema()
     events, read = _counter(scan_raw_table(spark, name), "read")
     result, aggregated = _counter(rollup(events, grain, sort=False), "aggregated")
-    write_partitioned_parquet(result, output_path, PARTITION_KEYS[grain], mode)
+    write_partitioned_parquet(result, output_path, PARTITION_KEYS[grain], mode, one_row_per_key=True)
     run = ReportRun(
         _rows(read), _rows(aggregated), output_path,
         order_by_period(rollup(scan_raw_table(spark, name), grain, sort=False), PARTITION_KEYS[grain]),

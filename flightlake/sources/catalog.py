@@ -63,6 +63,9 @@ def register_raw_table(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{location}")
     name = f"{_quote(database)}.{_quote(table)}"
     if spark.catalog.tableExists(f"{database}.{table}"):
+        existing = spark.catalog.getTable(f"{database}.{table}")
+        if existing.tableType != "EXTERNAL":
+            raise ValueError(f"{database}.{table} exists and is not an external table; not replacing it")
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt)
     _recover_partitions(spark, name)
