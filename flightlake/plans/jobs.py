@@ -376,10 +376,10 @@ class LakeRun:
     monthly: ReportRun
 
 
-def _zone_rows(spark: SparkSession, path: str, fmt: str) -> int:
+def _zone_rows(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> int:
     """Rows landed in a zone (0 when nothing has landed yet)."""
     try:
-        return spark.read.format(fmt).load(path).count()
+        return spark.read.schema(schema).format(fmt).load(path).count()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return 0
@@ -404,8 +404,8 @@ def lake_refresh_job(
     ex = extract_job(spark, csv_path, lake.extract, start, end, as_array=True)
     pub = publish_events_job(spark, read_extract_files(spark, lake.extract), lake.stream)
     ingest_job(spark, lake.stream, lake.zones(), clock=clock)
-    landed = _zone_rows(spark, lake.raw, "text")
-    rejected = _zone_rows(spark, lake.errors, "json")
+    landed = _zone_rows(spark, lake.raw, "text", RAW_ZONE_TEXT_SCHEMA)
+    rejected = _zone_rows(spark, lake.errors, "json", ERROR_FILE_SCHEMA)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
     daily = report_job(spark, name, lake.daily, "daily")
     monthly = report_job(spark, name, lake.monthly, "monthly")
@@ -428,8 +428,8 @@ def stream_to_reports_job(
     """Run the lake from the record stream to reports: ingest the stream into
     the raw and error zones, register the raw table, write both rollups."""
     stream_ingest_job(spark, source, lake.zones("stream"), fmt=fmt)
-    landed = _zone_rows(spark, lake.raw, "text")
-    rejected = _zone_rows(spark, lake.errors, "json")
+    landed = _zone_rows(spark, lake.raw, "text", RAW_ZONE_TEXT_SCHEMA)
+    rejected = _zone_rows(spark, lake.errors, "json", ERROR_FILE_SCHEMA)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
     daily = report_job(spark, name, lake.daily, "daily")
     monthly = report_job(spark, name, lake.monthly, "monthly")

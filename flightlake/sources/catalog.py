@@ -67,7 +67,19 @@ def register_raw_table(
         if existing.tableType != "EXTERNAL":
             raise ValueError(f"{database}.{table} exists and is not an external table; not replacing it")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt)
+    try:
+        spark.catalog.createTable(f"{database}.{table}", path=path, source=fmt)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "Unable to infer schema" not in str(exc):
+            raise
+        # Nothing has landed yet, so there is nothing to infer from: declare
+        # the event fields and the partition column instead.
+        log.info("raw zone %s is empty; registering %s with the event schema", path, name)
+        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}) USING {fmt} "
+            f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'"
+        )
     _recover_partitions(spark, name)
     return f"{database}.{table}"
 
