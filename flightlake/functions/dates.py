@@ -14,9 +14,9 @@ from flightlake.functions.flights import _col
 
 # ISO calendar date with one- or two-digit month and day, optionally followed
 # by a space and a 24-hour time of day.
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Strict ISO day: exactly yyyy-MM-dd.
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

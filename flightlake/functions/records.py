@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.flights import _col
 from flightlake.schemas import EVENT_FIELDS
 
-_BASE64_SHAPE = r"^[A-Za-z0-9+/]*(=|==)?$"
+_BASE64_SHAPE = r"^[A-Za-z0-9+/]*(=|==)?\z"
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -31,7 +31,7 @@ def utf8_text(data: Column | str) -> Column:
 def is_valid_base64(text: Column | str) -> Column:
     """True when ``text`` is canonical standard-alphabet base64 (padding optional)."""
     t = _col(text)
-    body = F.regexp_replace(t, "=+$", "")
+    body = F.regexp_replace(t, r"=+\z", "")
     n_body = F.length(body)
     n_pad = F.length(t) - n_body
     ok = (

@@ -207,7 +207,7 @@ def delivery_split(responses: DataFrame) -> DataFrame:
     transform's own error type.
     """
     decoded = utf8_text(F.unbase64(F.col("data_out")))
-    line = F.regexp_replace(decoded, "\n$", "")
+    line = F.regexp_replace(decoded, r"\n\z", "")
     ok = F.col("result") == F.lit(OK)
     return responses.withColumn("line", F.when(ok, line)).withColumn(
         "delivery_error",
