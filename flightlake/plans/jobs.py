@@ -35,7 +35,7 @@ from flightlake.sources.json_files import (
     write_json_array_files,
     write_json_records,
 )
-from flightlake.sources.reports import PARTITION_KEYS, write_partitioned_parquet
+from flightlake.sources.reports import PARTITION_KEYS, spread_by_key, write_partitioned_parquet
 from flightlake.streaming.ingest import ZonePaths, await_all, read_record_stream, start_landing
 
 log = logging.getLogger("flightlake.jobs")
@@ -352,8 +352,9 @@ def report_job(
     log.info("report %s: table %s -> %s", grain, name, output_path)
     spark.table(name).printSchema()
     events, read = _counter(scan_raw_table(spark, name), "read")
-    result, aggregated = _counter(rollup(events, grain, sort=False), "aggregated")
-    write_partitioned_parquet(result, output_path, PARTITION_KEYS[grain], mode, one_row_per_key=True)
+    key = PARTITION_KEYS[grain]
+    result, aggregated = _counter(spread_by_key(rollup(events, grain, sort=False), key), "aggregated")
+    write_partitioned_parquet(result, output_path, key, mode)
     run = ReportRun(
         _rows(read), _rows(aggregated), output_path,
         order_by_period(rollup(scan_raw_table(spark, name), grain, sort=False), PARTITION_KEYS[grain]),
