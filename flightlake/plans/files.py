@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.plans.jobs import ingest_job, publish_events_job, read_raw_zone, Lake
+from flightlake.plans.jobs import Lake, ingest_job, publish_events_job, read_messages, read_raw_zone
 from flightlake.schemas import EVENT_FIELDS, EXTRACT_SCHEMA, SOURCE_SCHEMA
 from flightlake.session import run_dir
 from flightlake.sources.json_files import (
@@ -53,8 +53,15 @@ def published_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every extract row object as a keyed message; returns one row
     per message with its file, position, key and event fields."""
     lake = Lake(run_dir(spark, "publish"))
-    run = publish_events_job(spark, read_table(spark, data_dir, "extract_files"), lake.stream)
-    return run.messages.select("file_id", "position", "key", *EVENT_FIELDS)
+    publish_events_job(spark, read_table(spark, data_dir, "extract_files"), lake.stream)
+    published = read_messages(spark, lake.stream)
+    ids = F.split(F.col("message_id"), ":")
+    return published.select(
+        ids.getItem(0).cast("bigint").alias("file_id"),
+        ids.getItem(1).cast("int").alias("position"),
+        "key",
+        *EVENT_FIELDS,
+    )
 
 
 def ingested_events(

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from flightlake.functions import event_to_json, format_day, parse_date_or_null
 from flightlake.operators.filters import DEFAULT_END, DEFAULT_START, _day
@@ -30,6 +31,7 @@ from flightlake.schemas import EVENT_FIELDS, RAW_SCHEMA, SOURCE_SCHEMA
 from flightlake.sources.catalog import register_raw_table, scan_raw_table
 from flightlake.sources.csv import scan_csv
 from flightlake.sources.json_files import (
+    checked_arrays,
     element_objects,
     read_whole_files,
     write_json_array_files,
@@ -164,14 +166,15 @@ def extract_job(
 # --- publish ------------------------------------------------------------------
 
 
-def extract_messages(files: DataFrame, *, id_col: str = "file_id") -> DataFrame:
+def extract_messages(checked: DataFrame, *, id_col: str = "file_id") -> DataFrame:
     """Every element of every valid extract array as one keyed message.
 
-    Columns: ``id_col``, ``position``, ``key`` (the flight date), the 14 event
-    fields and ``value`` (the event as one JSON object in field order, nulls
-    kept). A missing source key fails the job, naming it.
+    ``checked`` comes from :func:`checked_arrays`. Columns: ``id_col``,
+    ``position``, ``key`` (the flight date), the 14 event fields and ``value``
+    (the event as one JSON object in field order, nulls kept). A missing
+    source key fails the job, naming it.
     """
-    objs = element_objects(files, id_col=id_col)
+    objs = element_objects(checked, id_col=id_col)
     events = objs.select(F.col(id_col), "position", *events_from_source_object(F.col("object")))
     return events.select(
         F.col(id_col), "position", F.col("flight_date").alias("key"), *EVENT_FIELDS,
@@ -179,17 +182,8 @@ def extract_messages(files: DataFrame, *, id_col: str = "file_id") -> DataFrame:
     )
 
 
-def invalid_extract_files(files: DataFrame, *, id_col: str = "file_id") -> DataFrame:
-    """Files whose content is not one valid JSON array of objects."""
-    from flightlake.sources.json_files import parse_json_arrays
-
-    _, invalid = parse_json_arrays(files, T.StructType([]), id_col=id_col)
-    return invalid
-
-
 @dataclass
 class PublishRun:
-    messages: DataFrame
     sent: int
     rejected_files: int
     target: str
@@ -199,29 +193,40 @@ def publish_events_job(
     spark: SparkSession, files: DataFrame, target: str, *, id_col: str = "file_id"
 ) -> PublishRun:
     """Append one keyed message per extract row object to the stream folder
-    ``target`` as JSON lines of ``message_id``, ``key`` and ``value``.
+    ``target`` as JSON lines of ``message_id`` (file id and position),
+    ``key`` and ``value``.
 
-    Files that are not valid JSON arrays publish nothing; their ids are
-    written to ``target``'s sibling ``_rejected_files`` folder and counted.
+    Each file is parsed once; the parsed files are kept (memory, spilling to
+    disk) for the two writes and released afterwards. Files that are not
+    valid JSON arrays publish nothing; their ids are written to the sibling
+    folder ``<target>_rejected_files`` and counted.
     """
-    messages = extract_messages(files, id_col=id_col)
-    out, sent = _counter(
-        messages.select(
+    checked = checked_arrays(files, id_col=id_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        messages = extract_messages(checked, id_col=id_col).select(
             F.concat_ws(":", F.col(id_col).cast("string"), F.col("position").cast("string")).alias("message_id"),
             "key",
             "value",
-        ),
-        "sent",
-    )
-    out.write.mode("append").json(target)
-    bad, rejected = _counter(invalid_extract_files(files, id_col=id_col), "rejected")
-    bad.write.mode("append").json(f"{target.rstrip('/')}_rejected_files")
-    run = PublishRun(messages, _rows(sent), _rows(rejected), target)
+        )
+        out, sent = _counter(messages, "sent")
+        out.write.mode("append").json(target)
+        bad, rejected = _counter(checked.where(~F.col("valid")).select(id_col), "rejected")
+        bad.write.mode("append").json(f"{target.rstrip('/')}_rejected_files")
+    finally:
+        checked.unpersist()
+    run = PublishRun(_rows(sent), _rows(rejected), target)
     log.info("publish: %d messages sent to %s; %d files were not valid JSON arrays",
              run.sent, target, run.rejected_files)
     return run
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Published messages read back: ``message_id``, ``key``, the 14 event
+    fields parsed from ``value``."""
+    msgs = spark.read.schema(MESSAGE_FILE_SCHEMA).json(path)
+    return msgs.select("message_id", "key", *parse_events(F.col("value")))
+
+
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """Extract files as ``(file_id, content)`` with the file path as id."""
     return read_whole_files(spark, path).withColumnRenamed("file_path", "file_id")
