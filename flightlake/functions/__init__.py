@@ -9,6 +9,7 @@ from flightlake.functions.dates import (
     is_iso_day,
     month_key,
     parse_date_or_null,
+    processing_date,
     utc_day,
 )
 from flightlake.functions.flights import flight_label, operated_flag
@@ -40,6 +41,7 @@ __all__ = [
     "one_line",
     "operated_flag",
     "parse_date_or_null",
+    "processing_date",
     "strict_json_valid",
     "utc_day",
     "utf8_text",

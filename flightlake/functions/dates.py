@@ -21,16 +21,20 @@ _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_date_or_null(c: Column | str) -> Column:
+def parse_date_or_null(c: Column | str, fmt: str | None = None) -> Column:
     """Flight-date text to ``TIMESTAMP_NTZ``, NULL for anything unreadable.
 
-    Surrounding blanks are trimmed. Accepted: ``yyyy-M-d`` naming a real day,
-    optionally followed by `` HH:mm:ss``; the time defaults to midnight.
-    Other layouts (``M/D/YYYY``, ``yyyyMMdd``, junk, empty) give NULL and
-    nothing raises, even under ANSI mode. A column that is already a date or
-    timestamp is converted directly.
+    Surrounding blanks are trimmed. By default the accepted text is
+    ``yyyy-M-d`` naming a real day, optionally followed by `` HH:mm:ss``; the
+    time defaults to midnight. Other layouts (``M/D/YYYY``, ``yyyyMMdd``,
+    junk, empty) give NULL and nothing raises, even under ANSI mode. With
+    ``fmt`` (a Spark datetime pattern such as ``M/d/yyyy``) that layout is
+    read instead. A column that is already a date or timestamp is converted
+    directly.
     """
     text = F.trim(_col(c).cast("string"))
+    if fmt is not None:
+        return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(text.rlike(_ISO_DATE_TIME), text.try_cast("timestamp_ntz"))
 
 
@@ -59,3 +63,9 @@ def utc_day(instant: Column | str) -> Column:
     micros = F.unix_micros(_col(instant))
     days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days).cast("string")
+
+
+def processing_date(clock: Column | None = None) -> Column:
+    """The landing day stamp: the UTC day of ``clock`` (an instant column or
+    literal), by default of the current time, as ``yyyy-MM-dd``."""
+    return utc_day(F.current_timestamp() if clock is None else clock)

@@ -100,12 +100,13 @@ def base64_text(data: Column | str) -> Column:
     return F.regexp_replace(F.base64(_col(data)), "[\r\n]", "")
 
 
-def frame_record(text: Column | str) -> Column:
+def frame_record(text: Column | str, encode: bool = True) -> Column:
     """Frame JSON text for delivery: one line plus a trailing newline, encoded
-    as UTF-8 and then as base64. Key order, number spelling and escapes of the
-    original text are kept."""
+    as UTF-8 and then as base64 (``encode=False`` returns the framed text
+    itself). Key order, number spelling and escapes of the original text are
+    kept."""
     line = F.concat(one_line(text), F.lit("\n"))
-    return base64_text(F.encode(line, "UTF-8"))
+    return base64_text(F.encode(line, "UTF-8")) if encode else line
 
 
 def event_to_json(*cols: Column | str) -> Column:

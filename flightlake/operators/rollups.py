@@ -27,14 +27,34 @@ DAILY_PERCENT = "porcentaje_promedio"
 MONTHLY_PERCENT = "porcentaje_cancelados"
 
 
+def cancelled_flights(cancelled: str = "cancelled") -> Column:
+    """``vuelos_cancelados``: the sum of the non-NULL flags."""
+    return F.sum(F.col(cancelled)).alias("vuelos_cancelados")
+
+
+def operated_flights(cancelled: str = "cancelled") -> Column:
+    """``vuelos_realizados``: flights whose flag equals 0 (a sum, so a group
+    of NULL flags gives NULL rather than 0)."""
+    return F.sum(operated_flag(F.col(cancelled))).cast("bigint").alias("vuelos_realizados")
+
+
+def total_flights() -> Column:
+    """``vuelos_totales``: all rows, NULL flags included."""
+    return F.count(F.lit(1)).alias("vuelos_totales")
+
+
+def cancellation_percent(cancelled: str = "cancelled", name: str = MONTHLY_PERCENT) -> Column:
+    """100 times the mean of the non-NULL flags, in that order, unrounded."""
+    return (F.avg(F.col(cancelled)) * F.lit(100)).alias(name)
+
+
 def cancellation_measures(cancelled: str = "cancelled", percent_name: str = MONTHLY_PERCENT) -> list[Column]:
     """The four rollup measures over a cancelled-flag column."""
-    c = F.col(cancelled)
     return [
-        F.sum(c).alias("vuelos_cancelados"),
-        F.sum(operated_flag(c)).cast("bigint").alias("vuelos_realizados"),
-        F.count(F.lit(1)).alias("vuelos_totales"),
-        (F.avg(c) * F.lit(100)).alias(percent_name),
+        cancelled_flights(cancelled),
+        operated_flights(cancelled),
+        total_flights(),
+        cancellation_percent(cancelled, percent_name),
     ]
 
 

@@ -392,6 +392,12 @@ def _zone_rows(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -
         raise
 
 
+def stage_counts_frame(spark: SparkSession, run: LakeRun) -> DataFrame:
+    """The audit table of one lake run: ``stage`` and ``rows`` per stage."""
+    rows = [(stage, int(run.stage_rows[stage])) for stage in STAGES if stage in run.stage_rows]
+    return spark.createDataFrame(rows, "stage string, rows bigint")
+
+
 def lake_refresh_job(
     spark: SparkSession,
     csv_path: str | list[str],

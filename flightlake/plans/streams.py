@@ -24,7 +24,13 @@ from flightlake.plans.jobs import (
 )
 from flightlake.session import run_dir
 from flightlake.sources.tables import read_table, stream_path, table_path
-from flightlake.streaming.ingest import await_all, event_stream_view, read_record_stream, trigger_options
+from flightlake.streaming.ingest import (
+    event_stream_view,
+    read_record_stream,
+    trigger_options,
+    write_error_zone,
+    write_raw_zone,
+)
 from flightlake.streaming.rollups import error_counts, start_complete_sink, streaming_rollup
 
 
@@ -98,17 +104,13 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(run_dir(spark, "delivery"))
     responses = delivery_split(transform_records(read_table(spark, data_dir, "transform_batches")))
     landed = responses.where(F.col("delivery_error").isNull())
-    (
-        landed.select(F.col("line").alias("value"), "processing_date")
-        .write.partitionBy("processing_date")
-        .text(lake.raw)
-    )
+    write_raw_zone(landed.select(F.col("line").alias("value"), "processing_date"), lake.raw)
     failed = responses.where(F.col("delivery_error").isNotNull()).select(
         F.col("recordId").alias("record_id"),
         F.col("data_out").alias("raw_data"),
         "processing_date",
         F.col("delivery_error").alias("error_type"),
     )
-    failed.write.partitionBy("error_type").option("ignoreNullFields", False).json(lake.errors)
+    write_error_zone(failed, lake.errors)
     back = spark.read.schema("value string, processing_date string").text(lake.raw)
     return back.select("processing_date", F.col("value").alias("line"))

@@ -29,14 +29,18 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def infer_raw_schema(spark: SparkSession, path: str, *, fmt: str = "json") -> DataFrame:
+def infer_raw_schema(
+    spark: SparkSession, path: str, *, fmt: str = "json", sampling_ratio: float = 1.0
+) -> DataFrame:
     """Columns and types of the raw zone, as the table will have them.
 
     One row per column: ``col_name``, ``data_type`` (upper case, e.g. BIGINT,
     DOUBLE, STRING, DATE) and ``is_partition``. Inference is one distributed
-    pass over every line; the result is one row per column.
+    pass over every line (``sampling_ratio`` below 1 reads a fraction of
+    them, at the risk of missing rare keys); the result is one row per
+    column.
     """
-    schema = spark.read.format(fmt).load(path).schema
+    schema = spark.read.format(fmt).option("samplingRatio", sampling_ratio).load(path).schema
     partitions = {
         c for c in spark.read.format("text").load(path).columns if c != "value"
     }
@@ -95,14 +99,27 @@ def _recover_partitions(spark: SparkSession, name: str) -> None:
         log.info("table %s has no catalog partitions to recover", name)
 
 
-def refresh_raw_table(spark: SparkSession, name: str, path: str, *, fmt: str = "json") -> None:
+def refresh_raw_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    *,
+    fmt: str = "json",
+    new_paths: list[str] | None = None,
+) -> None:
     """Make partitions and fields that landed after registration visible.
 
     New partition folders are registered, new top-level keys found in the
-    data are added as columns, and cached file listings are refreshed.
+    data are added as columns, and cached file listings are refreshed. New
+    keys are looked for in ``new_paths`` (the folders landed since the last
+    refresh) when given, else in the whole zone under ``path``.
     """
     current = {f.name for f in spark.table(name).schema.fields}
-    inferred = spark.read.format(fmt).load(path).schema
+    reader = spark.read.format(fmt)
+    if new_paths:
+        inferred = reader.option("basePath", path).load(new_paths).schema
+    else:
+        inferred = reader.load(path).schema
     new = [f for f in inferred.fields if f.name not in current]
     if new:
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in new)

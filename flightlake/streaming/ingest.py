@@ -39,15 +39,38 @@ def read_record_stream(
     fmt: str = "parquet",
     schema: T.StructType = STREAM_RECORD_SCHEMA,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream raw records (sequence number, shard, key, arrival time, bytes)
-    from record files landing under ``source`` (a folder or glob)."""
+    from record files landing under ``source`` (a folder or glob).
+
+    A micro-batch can be bounded by file count or by bytes (the delivery
+    buffer's size limit); Spark accepts one of the two, not both.
+    """
+    if max_files_per_trigger and max_bytes_per_trigger:
+        raise ValueError("bound a micro-batch by files or by bytes, not both")
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(source)
 
 
+def read_event_stream(spark: SparkSession, source: str, **options) -> DataFrame:
+    """The keyed record stream as ``sequence_number``, ``key``, ``value``
+    (UTF-8 text or NULL) and ``arrival_ts``."""
+    return event_stream_view(read_record_stream(spark, source, **options))
+
+
+def transform_stream(records: DataFrame, transform=None) -> DataFrame:
+    """Apply a stateless record transform to a stream (by default the record
+    validation and landing-day stamp), the hook a delivery service offers."""
+    from flightlake.operators.validation import classify_records
+
+    return records.transform(transform or classify_records)
+
+
 def event_stream_view(records: DataFrame) -> DataFrame:
     """Records as key and value text: value is NULL when the bytes are not
     well-formed UTF-8 (never replacement characters)."""
@@ -108,6 +131,18 @@ def start_landing(
     return [raw, errors]
 
 
+def write_raw_zone(lines: DataFrame, path: str, *, mode: str = "append") -> None:
+    """Batch counterpart of the raw-zone sink: ``value`` text lines under
+    ``processing_date=yyyy-MM-dd/``, uncompressed."""
+    lines.select("value", "processing_date").write.mode(mode).partitionBy("processing_date").text(path)
+
+
+def write_error_zone(errors: DataFrame, path: str, *, mode: str = "append") -> None:
+    """Batch counterpart of the error-zone sink: JSON rows under
+    ``error_type=.../``, null fields kept."""
+    errors.write.mode(mode).partitionBy("error_type").option("ignoreNullFields", False).json(path)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to finish (used with ``availableNow``)."""
     for q in queries:

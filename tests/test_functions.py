@@ -178,3 +178,22 @@ def test_event_to_json_keeps_order_and_nulls(spark):
 def test_integral_bigint(spark):
     df = _one_col(spark, ["1234", "1234.0", "1234.5", "abc", None, "1e3", "-7"])
     assert [r[0] for r in df.select(integral_bigint("v")).collect()] == [1234, 1234, None, None, None, 1000, -7]
+
+
+def test_parse_date_with_explicit_format(spark):
+    df = _one_col(spark, ["4/1/2020", " 12/31/2021 ", "2020-04-01", "13/1/2020"])
+    got = [r[0] for r in df.select(parse_date_or_null("v", "M/d/yyyy")).collect()]
+    assert got == [dt.datetime(2020, 4, 1), dt.datetime(2021, 12, 31), None, None]
+
+
+def test_frame_record_without_encoding(spark):
+    assert _one_col(spark, ['{"a":\r\n1}']).select(frame_record("v", encode=False)).first()[0] == '{"a":  1}\n'
+
+
+def test_processing_date_of_a_fixed_clock(spark):
+    from flightlake.functions import processing_date
+
+    clock = F.lit(dt.datetime(2025, 1, 2, 0, 0, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
+    assert spark.range(1).select(processing_date(clock)).first()[0] == "2025-01-02"
+    today = dt.datetime.now(dt.timezone.utc).date().isoformat()
+    assert spark.range(1).select(processing_date()).first()[0] in {today, (dt.date.fromisoformat(today) + dt.timedelta(days=1)).isoformat()}

@@ -139,3 +139,15 @@ def test_project_flight_event_names_missing_column(spark):
     df = spark.createDataFrame([("2020-04-01", "A")], "FL_DATE string, AIRLINE string")
     with pytest.raises(MissingColumnError, match="AIRLINE_CODE"):
         project_flight_event(df)
+
+
+def test_nested_envelope_equals_flat_responses(spark, odd_dir):
+    from flightlake.operators.validation import transform_envelope
+
+    batches = spark.read.parquet(f"{odd_dir}/transform_batches.parquet")
+    flat = {(r.invocation_id, r.position): r for r in records.transform_responses(spark, odd_dir).collect()}
+    for inv in transform_envelope(batches).collect():
+        for i, resp in enumerate(inv.records):
+            f = flat[(inv.invocation_id, i)]
+            assert (resp.recordId, resp.result, resp.data) == (f.recordId, f.result, f.data_out)
+            assert resp.metadata.partitionKeys == {"processing_date": f.processing_date}

@@ -78,3 +78,31 @@ def test_error_counts_and_event_stream(spark, small_dir):
 
 def test_stream_path_matches_one_file():
     assert stream_path("/data/stream_records.parquet") == "/data/stream_records.parque[t]"
+
+
+def test_transform_stream_defaults_to_validation(spark, small_dir):
+    from flightlake.streaming.ingest import read_event_stream, transform_stream
+
+    stream = read_record_stream(spark, stream_path(table_path(small_dir, "stream_records")))
+    assert {"text", "error_type", "processing_date"} <= set(transform_stream(stream).columns)
+    assert read_event_stream(spark, stream_path(table_path(small_dir, "stream_records"))).columns == [
+        "sequence_number", "key", "value", "arrival_ts"]
+
+
+def test_envelope_delivery_accounts_for_every_record(spark, odd_dir):
+    import json
+
+    from tests.test_records import python_decode, python_verdict
+
+    lines = streams.delivered_lines(spark, odd_dir).collect()
+    batches = spark.read.parquet(table_path(odd_dir, "transform_batches")).collect()
+    expected = []
+    for inv in batches:
+        day = inv.invoked_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
+        for rec in inv.records:
+            text, err = python_decode(rec.data)
+            if err is None and python_verdict(text.encode("utf-8"))[0] is None:
+                expected.append((day, text.replace("\r", " ").replace("\n", " ")))
+    assert sorted((r.processing_date, r.line) for r in lines) == sorted(expected)
+    for r in lines:
+        assert isinstance(json.loads(r.line), dict)
