@@ -106,3 +106,9 @@ def test_envelope_delivery_accounts_for_every_record(spark, odd_dir):
     assert sorted((r.processing_date, r.line) for r in lines) == sorted(expected)
     for r in lines:
         assert isinstance(json.loads(r.line), dict)
+
+
+def test_stream_to_reports_equals_streaming_rollup(spark, small_dir):
+    written = streams.stream_reports(spark, small_dir)
+    running = streams.streaming_daily_cancellations(spark, small_dir)
+    assert normalized(spark_rows(written)) == normalized(spark_rows(running))
