@@ -15,20 +15,21 @@ from flightlake.functions.dates import (
 from flightlake.functions.flights import flight_label, operated_flag
 from flightlake.functions.records import (
     base64_text,
-    decode_base64_utf8,
+    decode_record,
     event_to_json,
     frame_record,
     integral_bigint,
     is_valid_base64,
     json_kind,
     one_line,
+    parse_record,
     strict_json_valid,
     utf8_text,
 )
 
 __all__ = [
     "base64_text",
-    "decode_base64_utf8",
+    "decode_record",
     "event_to_json",
     "flight_label",
     "format_day",
@@ -41,6 +42,7 @@ __all__ = [
     "one_line",
     "operated_flag",
     "parse_date_or_null",
+    "parse_record",
     "processing_date",
     "strict_json_valid",
     "utc_day",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlake.functions.flights import _col
+from flightlake.functions.flights import as_column
 
 # ISO calendar date with one- or two-digit month and day, optionally followed
 # by a space and a 24-hour time of day.
@@ -32,7 +32,7 @@ def parse_date_or_null(c: Column | str, fmt: str | None = None) -> Column:
     read instead. A column that is already a date or timestamp is converted
     directly.
     """
-    text = F.trim(_col(c).cast("string"))
+    text = F.trim(as_column(c).cast("string"))
     if fmt is not None:
         return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(text.rlike(_ISO_DATE_TIME), text.try_cast("timestamp_ntz"))
@@ -40,18 +40,18 @@ def parse_date_or_null(c: Column | str, fmt: str | None = None) -> Column:
 
 def is_iso_day(c: Column | str) -> Column:
     """True when text is exactly ``yyyy-MM-dd`` and names a real calendar day."""
-    text = _col(c)
+    text = as_column(c)
     return F.coalesce(text.rlike(_ISO_DAY) & text.try_cast("date").isNotNull(), F.lit(False))
 
 
 def format_day(c: Column | str) -> Column:
     """A timestamp (without zone) or date as ``yyyy-MM-dd`` text, time dropped."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    return F.date_format(as_column(c), "yyyy-MM-dd")
 
 
 def month_key(c: Column | str) -> Column:
     """The month key ``mes``: the first seven characters, not validated."""
-    return F.substring(_col(c), 1, 7)
+    return F.substring(as_column(c), 1, 7)
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -60,7 +60,7 @@ def utc_day(instant: Column | str) -> Column:
     Computed from epoch microseconds, so the session time zone never shifts
     the day: 2025-01-02T00:00:01Z is 2025-01-02 in every zone.
     """
-    micros = F.unix_micros(_col(instant))
+    micros = F.unix_micros(as_column(instant))
     days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days).cast("string")
 

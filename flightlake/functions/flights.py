@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
+    """A column name or Column as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -16,7 +17,7 @@ def operated_flag(cancelled: Column | str) -> Column:
     Summing it counts operated flights; a NULL flag counts toward neither the
     operated nor the cancelled flights. Diverted flights are operated.
     """
-    return (_col(cancelled) == F.lit(0)).cast("int")
+    return (as_column(cancelled) == F.lit(0)).cast("int")
 
 
 def flight_label(
@@ -27,10 +28,10 @@ def flight_label(
 ) -> Column:
     """Readable label such as ``AL101 AAA->BBB``; NULL when any part is NULL."""
     return F.concat(
-        _col(code),
-        _col(number).cast("string"),
+        as_column(code),
+        as_column(number).cast("string"),
         F.lit(" "),
-        _col(origin),
+        as_column(origin),
         F.lit("->"),
-        _col(destination),
+        as_column(destination),
     )

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flightlake.functions.flights import _col
+from flightlake.functions.flights import as_column
 from flightlake.schemas import EVENT_FIELDS
 
 _BASE64_SHAPE = r"^[A-Za-z0-9+/]*(=|==)?\z"
@@ -25,12 +26,12 @@ _BASE64_SHAPE = r"^[A-Za-z0-9+/]*(=|==)?\z"
 
 def utf8_text(data: Column | str) -> Column:
     """Bytes as UTF-8 text; NULL when the bytes are not well-formed UTF-8."""
-    return F.try_validate_utf8(_col(data).cast("string"))
+    return F.try_validate_utf8(as_column(data).cast("string"))
 
 
 def is_valid_base64(text: Column | str) -> Column:
     """True when ``text`` is canonical standard-alphabet base64 (padding optional)."""
-    t = _col(text)
+    t = as_column(text)
     body = F.regexp_replace(t, r"=+\z", "")
     n_body = F.length(body)
     n_pad = F.length(t) - n_body
@@ -42,13 +43,13 @@ def is_valid_base64(text: Column | str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def decode_base64_utf8(text: Column | str) -> Column:
+def decode_record(text: Column | str) -> Column:
     """Decode base64 text to UTF-8 text.
 
     Returns ``struct<text: string, error_type: string>``: the decoded text and
     NULL, or NULL and ``invalid_base64`` / ``invalid_utf8``.
     """
-    t = _col(text)
+    t = as_column(text)
     valid = is_valid_base64(t)
     decoded = F.when(valid, utf8_text(F.unbase64(t)))
     error = (
@@ -68,12 +69,25 @@ def strict_json_valid(text: Column | str) -> Column:
     a ``,`` followed by anything breaks one or the other. Duplicate keys,
     ``NaN`` and single quotes are rejected by the parser itself.
     """
-    t = _col(text)
+    t = as_column(text)
     as_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
     return F.coalesce(as_array.isNotNull() & as_member.isNotNull(), F.lit(False))
 
 
+def parse_record(text: Column | str, schema: T.DataType | str | None = None) -> Column:
+    """Parse text holding exactly one JSON value; NULL for malformed text.
+
+    Without ``schema`` the value comes back as a VARIANT of any kind (object,
+    array, scalar or JSON null). With ``schema`` it is read into that type by
+    field name, as :func:`pyspark.sql.functions.from_json` does. Text that
+    :func:`strict_json_valid` rejects is NULL either way.
+    """
+    t = as_column(text)
+    parsed = F.try_parse_json(t) if schema is None else F.from_json(t, schema)
+    return F.when(strict_json_valid(t), parsed)
+
+
 # First non-blank character of valid JSON text -> its top-level kind; any
 # other first character starts a number.
 _KIND_BY_FIRST_CHAR = (
@@ -85,19 +99,19 @@ _KIND_BY_FIRST_CHAR = (
 def json_kind(text: Column | str) -> Column:
     """The top-level kind of valid JSON text: object, array, string, number,
     boolean or null (decided by its first non-blank character)."""
-    first = F.substring(F.regexp_replace(_col(text), r"^[ \t\r\n]+", ""), 1, 1)
+    first = F.substring(F.regexp_replace(as_column(text), r"^[ \t\r\n]+", ""), 1, 1)
     kinds = F.create_map(*[F.lit(x) for pair in _KIND_BY_FIRST_CHAR for x in pair])
     return F.when(first.isNotNull(), F.coalesce(F.try_element_at(kinds, first), F.lit("number")))
 
 
 def one_line(text: Column | str) -> Column:
     """The text with every CR and every LF replaced by one space."""
-    return F.translate(_col(text), "\r\n", "  ")
+    return F.translate(as_column(text), "\r\n", "  ")
 
 
 def base64_text(data: Column | str) -> Column:
     """Standard padded base64 of bytes, without the line breaks Spark may insert."""
-    return F.regexp_replace(F.base64(_col(data)), "[\r\n]", "")
+    return F.regexp_replace(F.base64(as_column(data)), "[\r\n]", "")
 
 
 def frame_record(text: Column | str, encode: bool = True) -> Column:
@@ -112,13 +126,13 @@ def frame_record(text: Column | str, encode: bool = True) -> Column:
 def event_to_json(*cols: Column | str) -> Column:
     """One-line JSON object of the event fields in field order, nulls kept."""
     fields = cols or EVENT_FIELDS
-    return F.to_json(F.struct(*[_col(c) for c in fields]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[as_column(c) for c in fields]), {"ignoreNullFields": "false"})
 
 
 def integral_bigint(number_text: Column | str) -> Column:
     """Number text to BIGINT, accepting integral values written as floats
     (``1234.0``); NULL for fractions, text that is not a number, or NULL."""
-    t = _col(number_text)
+    t = as_column(number_text)
     as_decimal = t.try_cast("decimal(38,9)")
     return F.coalesce(
         t.try_cast("bigint"),

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from flightlake.functions.dates import utc_day
 from flightlake.functions.records import (
     base64_text,
-    decode_base64_utf8,
+    decode_record,
     frame_record,
     json_kind,
     one_line,
@@ -124,7 +124,7 @@ def _with_response(requests: DataFrame, data: str) -> DataFrame:
     Each step reads the previous step's column, so the decoded text is
     computed once per record rather than once per use.
     """
-    decoded = decode_base64_utf8(F.col(data))
+    decoded = decode_record(F.col(data))
     return (
         requests.withColumn("__decoded", decoded)
         .withColumn("text", F.col("__decoded.text"))
@@ -182,7 +182,7 @@ def transform_envelope(invocations: DataFrame, clock: str = "invoked_at") -> Dat
 
     def respond(rec: Column) -> Column:
         data = rec.getField("data")
-        decoded = decode_base64_utf8(data)
+        decoded = decode_record(data)
         text = decoded.getField("text")
         error = F.coalesce(
             decoded.getField("error_type"), F.when(~strict_json_valid(text), F.lit(INVALID_JSON))

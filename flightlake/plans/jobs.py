@@ -23,13 +23,13 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from flightlake.functions import event_to_json, format_day, parse_date_or_null
-from flightlake.operators.filters import DEFAULT_END, DEFAULT_START, _day
+from flightlake.operators.filters import DEFAULT_END, DEFAULT_START, checked_day
 from flightlake.operators.projection import events_from_source_object, require_columns
 from flightlake.operators.rollups import order_by_period, rollup
-from flightlake.operators.validation import accepted_events, classify_messages, classify_records, parse_events
-from flightlake.schemas import EVENT_FIELDS, RAW_SCHEMA, SOURCE_SCHEMA
+from flightlake.operators.validation import classify_messages, classify_records, parse_events
+from flightlake.schemas import SOURCE_SCHEMA
 from flightlake.sources.catalog import register_raw_table, scan_raw_table
-from flightlake.sources.csv import scan_csv
+from flightlake.sources.csv import scan_csv, typed_column
 from flightlake.sources.json_files import (
     checked_arrays,
     element_objects,
@@ -105,12 +105,10 @@ def _rows(obs: Observation) -> int:
 
 def type_known_columns(raw: DataFrame, schema: T.StructType = SOURCE_SCHEMA) -> DataFrame:
     """Convert the columns of ``schema`` that are present; keep the rest as text."""
-    from flightlake.sources.csv import _typed
-
     types = {f.name: f.dataType for f in schema.fields}
     return raw.select(
         *[
-            (_typed(F.col(f"`{c}`"), types[c]) if c in types else F.col(f"`{c}`")).alias(c)
+            (typed_column(F.col(f"`{c}`"), types[c]) if c in types else F.col(f"`{c}`")).alias(c)
             for c in raw.columns
         ]
     )
@@ -121,8 +119,8 @@ def extract_range(source: DataFrame, start: str = DEFAULT_START, end: str = DEFA
     every column kept and FL_DATE rewritten as ``yyyy-MM-dd``."""
     require_columns(source, ["FL_DATE"])
     ts = parse_date_or_null(F.col("FL_DATE"))
-    lo = F.lit(_day(start)).cast("timestamp_ntz")
-    hi = F.lit(_day(end)).cast("timestamp_ntz")
+    lo = F.lit(checked_day(start)).cast("timestamp_ntz")
+    hi = F.lit(checked_day(end)).cast("timestamp_ntz")
     return (
         source.withColumn("__ts", ts)
         .where((F.col("__ts") >= lo) & (F.col("__ts") <= hi))
@@ -166,20 +164,34 @@ def extract_job(
 # --- publish ------------------------------------------------------------------
 
 
-def extract_messages(checked: DataFrame, *, id_col: str = "file_id") -> DataFrame:
-    """Every element of every valid extract array as one keyed message.
+def extract_events(checked: DataFrame, *, id_col: str = "file_id") -> DataFrame:
+    """Every element of every valid extract array as one flight event.
 
     ``checked`` comes from :func:`checked_arrays`. Columns: ``id_col``,
-    ``position``, ``key`` (the flight date), the 14 event fields and ``value``
-    (the event as one JSON object in field order, nulls kept). A missing
-    source key fails the job, naming it.
+    ``position`` and the 14 event fields. A missing source key fails the job,
+    naming it.
     """
     objs = element_objects(checked, id_col=id_col)
-    events = objs.select(F.col(id_col), "position", *events_from_source_object(F.col("object")))
-    return events.select(
-        F.col(id_col), "position", F.col("flight_date").alias("key"), *EVENT_FIELDS,
-        event_to_json().alias("value"),
+    return objs.select(F.col(id_col), "position", *events_from_source_object(F.col("object")))
+
+
+def publish_events(
+    events: DataFrame, target: str, key: str = "flight_date", *, message_id: Column | None = None
+) -> int:
+    """Append one keyed message per event row to the stream folder ``target``.
+
+    Messages are JSON lines of ``message_id`` (when given), ``key`` (the
+    ``key`` column as text; the flight date by default) and ``value`` (the 14
+    event fields as one JSON object in field order, nulls kept). Returns the
+    number of messages sent, counted during the write itself.
+    """
+    mid = message_id if message_id is not None else F.lit(None).cast("string")
+    messages = events.select(
+        mid.alias("message_id"), F.col(key).cast("string").alias("key"), event_to_json().alias("value")
     )
+    out, sent = _counter(messages, "sent")
+    out.write.mode("append").json(target)
+    return _rows(sent)
 
 
 @dataclass
@@ -193,8 +205,7 @@ def publish_events_job(
     spark: SparkSession, files: DataFrame, target: str, *, id_col: str = "file_id"
 ) -> PublishRun:
     """Append one keyed message per extract row object to the stream folder
-    ``target`` as JSON lines of ``message_id`` (file id and position),
-    ``key`` and ``value``.
+    ``target``; ``message_id`` is the file id and the position in the file.
 
     Each file is parsed once; the parsed files are kept (memory, spilling to
     disk) for the two writes and released afterwards. Files that are not
@@ -203,18 +214,16 @@ def publish_events_job(
     """
     checked = checked_arrays(files, id_col=id_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        messages = extract_messages(checked, id_col=id_col).select(
-            F.concat_ws(":", F.col(id_col).cast("string"), F.col("position").cast("string")).alias("message_id"),
-            "key",
-            "value",
+        sent = publish_events(
+            extract_events(checked, id_col=id_col),
+            target,
+            message_id=F.concat_ws(":", F.col(id_col).cast("string"), F.col("position").cast("string")),
         )
-        out, sent = _counter(messages, "sent")
-        out.write.mode("append").json(target)
         bad, rejected = _counter(checked.where(~F.col("valid")).select(id_col), "rejected")
         bad.write.mode("append").json(f"{target.rstrip('/')}_rejected_files")
     finally:
         checked.unpersist()
-    run = PublishRun(_rows(sent), _rows(rejected), target)
+    run = PublishRun(sent, _rows(rejected), target)
     log.info("publish: %d messages sent to %s; %d files were not valid JSON arrays",
              run.sent, target, run.rejected_files)
     return run
@@ -392,7 +401,7 @@ def _zone_rows(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -
         raise
 
 
-def stage_counts_frame(spark: SparkSession, run: LakeRun) -> DataFrame:
+def stage_row_counts(spark: SparkSession, run: LakeRun) -> DataFrame:
     """The audit table of one lake run: ``stage`` and ``rows`` per stage."""
     rows = [(stage, int(run.stage_rows[stage])) for stage in STAGES if stage in run.stage_rows]
     return spark.createDataFrame(rows, "stage string, rows bigint")

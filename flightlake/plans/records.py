@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions import (
-    decode_base64_utf8,
+    decode_record,
     format_day,
     frame_record,
     parse_date_or_null,
@@ -68,7 +68,7 @@ def source_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transform request record decoded from base64 to UTF-8 text."""
     reqs = _request_records(spark, data_dir)
-    d = decode_base64_utf8(F.col("data"))
+    d = decode_record(F.col("data"))
     return reqs.select(
         "invocation_id", "position", "recordId",
         d.getField("text").alias("text"), d.getField("error_type").alias("error_type"),
@@ -78,7 +78,7 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def framed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request records whose payload is valid JSON, framed for delivery."""
     reqs = _request_records(spark, data_dir)
-    text = decode_base64_utf8(F.col("data")).getField("text")
+    text = decode_record(F.col("data")).getField("text")
     return reqs.where(strict_json_valid(text)).select(
         "invocation_id", "position", "recordId", frame_record(text).alias("framed")
     )

@@ -7,7 +7,6 @@ landed flight event, the 14 event fields plus ``processing_date``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlake.functions import flight_label as label_expr
 from flightlake.functions import month_key as month_expr

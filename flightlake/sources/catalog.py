@@ -155,3 +155,8 @@ def cast_to_raw_schema(df: DataFrame, schema: T.StructType = RAW_SCHEMA) -> Data
 def scan_raw_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name as the 14 event fields plus processing_date."""
     return cast_to_raw_schema(spark.table(name))
+
+
+def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Read ``database.table`` whole, as the 14 event fields plus processing_date."""
+    return scan_raw_table(spark, f"{_quote(database)}.{_quote(table)}")

@@ -15,12 +15,13 @@ from flightlake.plans.jobs import (
     Lake,
     extract_job,
     lake_refresh_job,
+    publish_events,
+    read_messages,
     read_raw_zone,
     register_raw_table_job,
     report_job,
 )
-from flightlake.schemas import SOURCE_SCHEMA
-from flightlake.sources.catalog import infer_raw_schema, refresh_raw_table, scan_raw_table
+from flightlake.sources.catalog import infer_raw_schema, refresh_raw_table, scan_raw_table, scan_table
 from flightlake.sources.reports import read_report
 
 from tests.golden import GOLDEN_DAILY, GOLDEN_MONTHLY, write_golden_csv
@@ -58,6 +59,9 @@ def test_register_infer_scan_and_refresh(spark, workdir):
     assert [r.cancelled for r in events if r.flight_date is None] == [None]
     assert {r.origin_city for r in events} == {"Zürich", None}
     assert {r.processing_date for r in events} == {"2025-01-10", "2025-01-11"}
+    assert sorted(map(tuple, scan_table(spark, "flights_db", "t_refresh").collect()), key=repr) == sorted(
+        map(tuple, events), key=repr
+    )
     _write_zone(spark, LATE, raw)
     refresh_raw_table(spark, name, raw)
     t = spark.table(name)
@@ -108,3 +112,17 @@ def test_report_queries_match_rollups(spark, small_dir):
     assert normalized(spark_rows(warehouse.daily_report(spark, small_dir))) == expected
     twice = warehouse.daily_report_appended_twice(spark, small_dir)
     assert twice.count() == 2 * len(expected)
+
+
+def test_publish_events_appends_keyed_messages(spark, small_dir, workdir):
+    events = spark.read.parquet(f"{small_dir}/landed_flights.parquet").drop("processing_date")
+    target = f"{workdir}/stream"
+    sent = publish_events(events, target, message_id=F.monotonically_increasing_id().cast("string"))
+    assert sent == events.count()
+    assert publish_events(events.limit(3), target) == 3
+    back = read_messages(spark, target)
+    assert back.count() == sent + 3
+    assert back.where(F.col("message_id").isNull()).count() == 3
+    assert back.where(~F.col("key").eqNullSafe(F.col("flight_date"))).count() == 0
+    assert normalized(spark_rows(back.where(F.col("message_id").isNotNull()).drop("message_id", "key"))) == \
+        normalized(spark_rows(events))

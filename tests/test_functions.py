@@ -6,11 +6,10 @@ import base64
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from flightlake.functions import (
-    decode_base64_utf8,
+    decode_record,
     event_to_json,
     flight_label,
     format_day,
@@ -22,6 +21,7 @@ from flightlake.functions import (
     month_key,
     operated_flag,
     parse_date_or_null,
+    parse_record,
     strict_json_valid,
     utc_day,
 )
@@ -130,6 +130,20 @@ def test_strict_json_valid_and_kind(spark):
             assert r.k == expected, r.v
 
 
+def test_parse_record_rejects_what_strict_validation_rejects(spark):
+    df = _one_col(spark, list(JSON_CASES)).select(
+        "v",
+        parse_record("v").isNotNull().alias("any"),
+        F.to_json(parse_record("v", "a int")).alias("typed"),
+    )
+    for r in df.collect():
+        assert r.any == (JSON_CASES[r.v] is not None), r.v
+        if JSON_CASES[r.v] is None:
+            assert r.typed is None, r.v
+    typed = _one_col(spark, ['{"a": 7, "b": 1}', '{"a": 7} x']).select(parse_record("v", "a int").alias("p"))
+    assert [r.p.a if r.p else None for r in typed.collect()] == [7, None]
+
+
 def _b64(s: bytes) -> str:
     return base64.b64encode(s).decode()
 
@@ -149,7 +163,7 @@ def test_base64_decoding_flags_bad_base64_and_bad_utf8(spark):
         "e": (None, "invalid_base64"),
         "e30\n": (None, "invalid_base64"),
     }
-    df = _one_col(spark, list(cases)).select("v", decode_base64_utf8("v").alias("d"), is_valid_base64("v").alias("ok"))
+    df = _one_col(spark, list(cases)).select("v", decode_record("v").alias("d"), is_valid_base64("v").alias("ok"))
     for r in df.collect():
         assert (r.d.text, r.d.error_type) == cases[r.v], r.v
         assert r.ok == (cases[r.v][1] != "invalid_base64")

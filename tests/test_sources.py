@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import glob
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from flightlake.plans import files
 from flightlake.schemas import EXTRACT_SCHEMA, SOURCE_SCHEMA
@@ -16,6 +14,7 @@ from flightlake.sources.json_files import (
     parse_json_arrays,
     read_json_array_files,
     read_json_records,
+    scan_json_array,
     write_json_array_files,
     write_json_records,
 )
@@ -107,6 +106,40 @@ def test_parse_json_arrays_cases(spark):
     assert sorted(r[0] for r in invalid.collect()) == [3, 4, 5, 6]
 
 
+def test_scan_json_array_reads_each_file_whole(spark, workdir):
+    # Made-up extract files: one valid, one cut short, one empty array.
+    texts = {
+        "a.json": '[\n    {"FL_DATE": "2020-04-01", "FL_NUMBER": 7.0, "ORIGIN_CITY": "A, B"},\n'
+                  '    {"FL_DATE": "2020-04-02", "FL_NUMBER": null}\n]',
+        "b.json": '[{"FL_DATE": "2020-04-03"',
+        "c.json": "[]",
+    }
+    for name, text in texts.items():
+        with open(f"{workdir}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = scan_json_array(spark, f"{workdir}/*.json", EXTRACT_SCHEMA)
+    got = sorted(
+        (r.file_path.rsplit("/", 1)[-1], r.position, r.FL_DATE, r.FL_NUMBER, r.ORIGIN_CITY) for r in rows.collect()
+    )
+    assert got == [("a.json", 0, "2020-04-01", 7, "A, B"), ("a.json", 1, "2020-04-02", None, None)]
+
+
+def test_invalid_extract_files_match_python_parse(spark, odd_dir):
+    import pyarrow.parquet as pq
+
+    expected = []
+    for f in pq.read_table(f"{odd_dir}/extract_files.parquet").to_pylist():
+        try:
+            arr = json.loads(f["content"])
+        except ValueError:
+            expected.append(f["file_id"])
+            continue
+        if not isinstance(arr, list) or not all(isinstance(o, dict) for o in arr):
+            expected.append(f["file_id"])
+    got = [r.file_id for r in files.invalid_extract_file_ids(spark, odd_dir).collect()]
+    assert sorted(got) == sorted(expected)
+
+
 def test_extract_files_match_python_parse(spark, odd_dir):
     import pyarrow.parquet as pq
 
