@@ -3,8 +3,8 @@
 Jobs that land files, keep streaming checkpoints or cut lineage need a folder
 every executor can reach. The cluster names one in ``spark.checkpoint.dir``;
 each run takes a fresh, uniquely named sub-folder of it, so concurrent runs
-never share state. Only when the setting is absent (a local session, as in
-tests) is a private folder created and installed as the checkpoint dir.
+never share state. Only a local-mode session without the setting (as in
+tests) gets a private folder, installed as the checkpoint dir.
 """
 
 from __future__ import annotations
@@ -18,15 +18,20 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, installing a local one if unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Return the shared checkpoint folder.
+
+    A local-mode session without the setting gets a private folder; on a
+    cluster the setting is required, since a folder on one machine is not
+    reachable from the executors.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="flightlake-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
