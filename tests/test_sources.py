@@ -84,6 +84,21 @@ def test_json_array_files_are_bounded_and_standalone(spark, workdir):
     assert normalized(spark_rows(back)) == normalized(rows)
 
 
+def test_json_array_files_are_bounded_by_bytes(spark, workdir):
+    rows = ODD_ROWS * 40
+    src = spark.createDataFrame(rows, SOURCE_SCHEMA).repartition(3)
+    write_json_array_files(src, f"{workdir}/b", max_objects=1000, max_bytes=2000)
+    texts = [open(f, encoding="utf-8").read() for f in glob.glob(f"{workdir}/b/part-*")]
+    arrays = [json.loads(t) for t in texts]
+    longest = max(len(json.dumps(o, ensure_ascii=False, indent=8).encode()) for a in arrays for o in a)
+    assert len(texts) > 3
+    for t, arr in zip(texts, arrays):
+        assert len(t.encode()) <= 2000 + longest + 8 or len(arr) == 1
+    assert sum(map(len, arrays)) == len(rows)
+    back = read_json_array_files(spark, f"{workdir}/b", SOURCE_SCHEMA)
+    assert normalized(spark_rows(back)) == normalized(rows)
+
+
 def test_parse_json_arrays_cases(spark):
     # Made-up extract contents, some deliberately broken.
     contents = [
