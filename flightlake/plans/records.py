@@ -119,7 +119,7 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.groupBy("processing_date").agg(*counts)
 
 
-# --- reference SQL over the same tables -------------------------------------
+# --- the same results as plain SQL over the same tables -----------------------
 
 PROCESSING_DATES_SQL = """
 SELECT sequence_number,

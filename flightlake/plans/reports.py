@@ -91,7 +91,7 @@ def events_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.select(*EVENT_FIELDS, event_json_expr().alias("value"))
 
 
-# --- reference SQL over the same tables -------------------------------------
+# --- the same results as plain SQL over the same tables -----------------------
 
 DAILY_CANCELLATIONS_SQL = """
 SELECT flight_date,

@@ -1,4 +1,4 @@
-"""Cancellation rollups: golden rows, NULL rules, and the reference SQL."""
+"""Cancellation rollups: golden rows, NULL rules, and the same results in plain SQL."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_reports_match_reference_sql(spark, test_data_dir, folder, query, sql, ordered):
+def test_reports_match_plain_sql(spark, test_data_dir, folder, query, sql, ordered):
     data_dir = f"{test_data_dir}/{folder}"
     got = spark_rows(query(spark, data_dir))
     expected = sql_rows(duck(data_dir), sql)
