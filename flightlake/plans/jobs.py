@@ -28,6 +28,7 @@ from flightlake.operators.projection import events_from_source_object, require_c
 from flightlake.operators.rollups import order_by_period, rollup
 from flightlake.operators.validation import classify_messages, classify_records, parse_events
 from flightlake.schemas import SOURCE_SCHEMA
+from flightlake.session import materialize
 from flightlake.sources.catalog import register_raw_table, scan_raw_table
 from flightlake.sources.csv import scan_csv, typed_column
 from flightlake.sources.json_files import (
@@ -357,9 +358,12 @@ def report_job(
     Snappy Parquet partitioned by ``flight_date`` or ``mes``.
 
     Prints the input schema and logs rows read and rows aggregated, both
-    observed during the single write. The global sort of the returned result
-    is left out of the write: partitioned output has no order, and skipping
-    it saves a range shuffle. ``mode="overwrite"`` replaces only the
+    observed while the job runs. The table is scanned once: the rollup (one
+    row per day or month, so bounded by the calendar rather than the data)
+    is checkpointed to the shared checkpoint folder, then written and
+    returned from there. The global sort of the returned result is left out
+    of the write: partitioned output has no order, and skipping it saves a
+    range shuffle. ``mode="overwrite"`` replaces only the
     partitions written; ``mode="append"`` adds rows next to earlier runs.
     """
     name = f"{database}.{table}" if database else table
@@ -367,12 +371,10 @@ def report_job(
     spark.table(name).printSchema()
     events, read = _counter(scan_raw_table(spark, name), "read")
     key = PARTITION_KEYS[grain]
-    result, aggregated = _counter(spread_by_key(rollup(events, grain, sort=False), key), "aggregated")
+    periods = materialize(rollup(events, grain, sort=False))
+    result, aggregated = _counter(spread_by_key(periods, key), "aggregated")
     write_partitioned_parquet(result, output_path, key, mode)
-    run = ReportRun(
-        _rows(read), _rows(aggregated), output_path,
-        order_by_period(rollup(scan_raw_table(spark, name), grain, sort=False), PARTITION_KEYS[grain]),
-    )
+    run = ReportRun(_rows(read), _rows(aggregated), output_path, order_by_period(periods, key))
     log.info("report %s: %d rows read, %d rows aggregated", grain, run.rows_read, run.rows_aggregated)
     return run
 
