@@ -39,7 +39,7 @@ from flightlake.sources.json_files import (
     write_json_records,
 )
 from flightlake.sources.reports import PARTITION_KEYS, spread_by_key, write_partitioned_parquet
-from flightlake.streaming.ingest import ZonePaths, await_all, read_record_stream, start_landing
+from flightlake.streaming.ingest import DEFAULT_INTERVAL, ZonePaths, await_all, read_record_stream, start_landing
 
 log = logging.getLogger("flightlake.jobs")
 
@@ -287,13 +287,22 @@ def stream_ingest_job(
     *,
     fmt: str = "parquet",
     available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
     """Consume the record stream, validate each record, stamp the UTC day of
     its arrival, land accepted records and quarantine the rest. Restarting on
-    the same checkpoint picks up exactly the records not yet landed."""
-    stream = read_record_stream(spark, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
-    queries = start_landing(classify_records(stream), zones, available_now=available_now)
+    the same checkpoint picks up exactly the records not yet landed.
+
+    Delivery buffering: a continuous run (``available_now=False``) flushes
+    every ``interval``; a micro-batch can also be bounded by files or bytes
+    of input."""
+    stream = read_record_stream(
+        spark, source, fmt=fmt,
+        max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger,
+    )
+    queries = start_landing(classify_records(stream), zones, available_now=available_now, interval=interval)
     if available_now:
         await_all(queries)
 

@@ -98,6 +98,7 @@ def start_landing(
     record_id: str = "sequence_number",
     data: str = "data",
     available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Start the two sinks of an ingest over classified records.
 
@@ -106,9 +107,10 @@ def start_landing(
     under ``error_type=.../``. Each sink has its own checkpoint. The landing
     day is a partition column of the writer, not a shuffle key: every task
     writes its own file per day, so a day holding a whole batch never funnels
-    into one task.
+    into one task. ``interval`` is the flush period of a continuously
+    running ingest (``available_now=False``).
     """
-    trigger = trigger_options(available_now)
+    trigger = trigger_options(available_now, interval)
     raw = (
         raw_zone_lines(classified)
         .writeStream.format("text")

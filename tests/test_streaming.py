@@ -67,6 +67,19 @@ def test_streaming_rollup_is_the_same_for_any_trigger_size(spark, small_dir, wor
     assert normalized(spark_rows(got)) == normalized(spark_rows(rollups.daily_cancellations(_batch_accepted(spark, small_dir))))
 
 
+def test_byte_bounded_micro_batches_give_the_same_rollup(spark, small_dir, workdir):
+    records = spark.read.parquet(table_path(small_dir, "stream_records"))
+    source = f"{workdir}/source"
+    records.repartition(4).write.parquet(source)
+    events = accepted_events(classify_records(read_record_stream(spark, source, max_bytes_per_trigger=1)))
+    q = start_complete_sink(streaming_rollup(events, "monthly"), f"{workdir}/out", f"{workdir}/ck")
+    q.awaitTermination()
+    assert sum(1 for p in q.recentProgress if p.numInputRows > 0) == 4
+    got = spark.read.parquet(f"{workdir}/out")
+    expected = rollups.monthly_cancellations(_batch_accepted(spark, small_dir))
+    assert normalized(spark_rows(got)) == normalized(spark_rows(expected))
+
+
 def test_error_counts_and_event_stream(spark, small_dir):
     recs = spark.read.parquet(table_path(small_dir, "stream_records"))
     batch = classify_records(recs).where("error_type IS NOT NULL").groupBy("error_type").count()
