@@ -18,6 +18,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -39,7 +40,16 @@ from flightlake.sources.json_files import (
     write_json_records,
 )
 from flightlake.sources.reports import PARTITION_KEYS, spread_by_key, write_partitioned_parquet
-from flightlake.streaming.ingest import DEFAULT_INTERVAL, ZonePaths, await_all, read_record_stream, start_landing
+from flightlake.streaming.ingest import (
+    DEFAULT_INTERVAL,
+    LANDED,
+    REJECTED,
+    ZonePaths,
+    await_all,
+    observed_rows,
+    read_record_stream,
+    start_landing,
+)
 
 log = logging.getLogger("flightlake.jobs")
 
@@ -263,6 +273,25 @@ def clock_column(clock: dt.datetime | None) -> Column:
     return F.lit(clock).cast("timestamp")
 
 
+@dataclass
+class IngestRun:
+    """The landing queries of one ingest and, once they have finished, the
+    rows they landed and rejected (None while running, or when Spark no
+    longer holds every progress update of the run)."""
+
+    queries: list[StreamingQuery]
+    landed: int | None = None
+    rejected: int | None = None
+
+
+def _finish(spark: SparkSession, queries: list[StreamingQuery], available_now: bool) -> IngestRun:
+    if not available_now:
+        return IngestRun(queries)
+    await_all(queries)
+    raw, errors = queries
+    return IngestRun(queries, observed_rows(spark, raw, LANDED), observed_rows(spark, errors, REJECTED))
+
+
 def ingest_job(
     spark: SparkSession,
     messages_path: str,
@@ -270,14 +299,13 @@ def ingest_job(
     *,
     clock: dt.datetime | None = None,
     available_now: bool = True,
-) -> None:
+) -> IngestRun:
     """Consume published messages as a stream, validate and stamp each, land
     accepted events in the raw zone and quarantine the rest by error type."""
     stream = spark.readStream.schema(MESSAGE_FILE_SCHEMA).json(messages_path)
     classified = classify_messages(stream, clock_column(clock))
     queries = start_landing(classified, zones, record_id="message_id", data="value", available_now=available_now)
-    if available_now:
-        await_all(queries)
+    return _finish(spark, queries, available_now)
 
 
 def stream_ingest_job(
@@ -290,7 +318,7 @@ def stream_ingest_job(
     interval: str = DEFAULT_INTERVAL,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
-) -> None:
+) -> IngestRun:
     """Consume the record stream, validate each record, stamp the UTC day of
     its arrival, land accepted records and quarantine the rest. Restarting on
     the same checkpoint picks up exactly the records not yet landed.
@@ -303,8 +331,7 @@ def stream_ingest_job(
         max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger,
     )
     queries = start_landing(classify_records(stream), zones, available_now=available_now, interval=interval)
-    if available_now:
-        await_all(queries)
+    return _finish(spark, queries, available_now)
 
 
 RAW_ZONE_TEXT_SCHEMA = T.StructType(
@@ -412,6 +439,16 @@ def _zone_rows(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -
         raise
 
 
+def _landing_counts(spark: SparkSession, run: IngestRun, lake: Lake) -> tuple[int, int]:
+    """Rows landed and rejected by an ingest run: counted while it ran, or by
+    reading the zones back when the counts are not complete."""
+    landed = run.landed if run.landed is not None else _zone_rows(spark, lake.raw, "text", RAW_ZONE_TEXT_SCHEMA)
+    rejected = (
+        run.rejected if run.rejected is not None else _zone_rows(spark, lake.errors, "json", ERROR_FILE_SCHEMA)
+    )
+    return landed, rejected
+
+
 def stage_row_counts(spark: SparkSession, run: LakeRun) -> DataFrame:
     """The audit table of one lake run: ``stage`` and ``rows`` per stage."""
     rows = [(stage, int(run.stage_rows[stage])) for stage in STAGES if stage in run.stage_rows]
@@ -435,9 +472,7 @@ def lake_refresh_job(
     Logs the row count of every stage."""
     ex = extract_job(spark, csv_path, lake.extract, start, end, as_array=True)
     pub = publish_events_job(spark, read_extract_files(spark, lake.extract), lake.stream)
-    ingest_job(spark, lake.stream, lake.zones(), clock=clock)
-    landed = _zone_rows(spark, lake.raw, "text", RAW_ZONE_TEXT_SCHEMA)
-    rejected = _zone_rows(spark, lake.errors, "json", ERROR_FILE_SCHEMA)
+    landed, rejected = _landing_counts(spark, ingest_job(spark, lake.stream, lake.zones(), clock=clock), lake)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
     daily = report_job(spark, name, lake.daily, "daily")
     monthly = report_job(spark, name, lake.monthly, "monthly")
@@ -459,9 +494,7 @@ def stream_to_reports_job(
 ) -> LakeRun:
     """Run the lake from the record stream to reports: ingest the stream into
     the raw and error zones, register the raw table, write both rollups."""
-    stream_ingest_job(spark, source, lake.zones("stream"), fmt=fmt)
-    landed = _zone_rows(spark, lake.raw, "text", RAW_ZONE_TEXT_SCHEMA)
-    rejected = _zone_rows(spark, lake.errors, "json", ERROR_FILE_SCHEMA)
+    landed, rejected = _landing_counts(spark, stream_ingest_job(spark, source, lake.zones("stream"), fmt=fmt), lake)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
     daily = report_job(spark, name, lake.daily, "daily")
     monthly = report_job(spark, name, lake.monthly, "monthly")

@@ -91,6 +91,11 @@ class ZonePaths:
     checkpoints: str
 
 
+# Names of the row counts the landing sinks observe per micro-batch.
+LANDED = "landed"
+REJECTED = "rejected"
+
+
 def start_landing(
     classified: DataFrame,
     zones: ZonePaths,
@@ -108,11 +113,14 @@ def start_landing(
     day is a partition column of the writer, not a shuffle key: every task
     writes its own file per day, so a day holding a whole batch never funnels
     into one task. ``interval`` is the flush period of a continuously
-    running ingest (``available_now=False``).
+    running ingest (``available_now=False``). Each sink counts the rows it
+    writes per micro-batch (observations ``landed`` and ``rejected``; see
+    :func:`observed_rows`).
     """
     trigger = trigger_options(available_now, interval)
     raw = (
         raw_zone_lines(classified)
+        .observe(LANDED, F.count(F.lit(1)).alias("rows"))
         .writeStream.format("text")
         .partitionBy("processing_date")
         .option("checkpointLocation", f"{zones.checkpoints}/raw")
@@ -122,6 +130,7 @@ def start_landing(
     )
     errors = (
         error_rows(classified, record_id=record_id, data=data)
+        .observe(REJECTED, F.count(F.lit(1)).alias("rows"))
         .writeStream.format("json")
         .partitionBy("error_type")
         .option("ignoreNullFields", False)
@@ -149,3 +158,24 @@ def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to finish (used with ``availableNow``)."""
     for q in queries:
         q.awaitTermination()
+
+
+def observed_rows(spark: SparkSession, query: StreamingQuery, name: str) -> int | None:
+    """Rows counted by observation ``name`` over the micro-batches of this
+    run of ``query``, read from its progress updates.
+
+    Spark keeps only the most recent progress updates
+    (``spark.sql.streaming.numRecentProgressUpdates``); when the run has
+    filled that window some may have been dropped, and None is returned so
+    that the caller counts another way.
+    """
+    limit = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
+    progress = query.recentProgress
+    if len(progress) >= limit:
+        return None
+    per_batch = {}
+    for update in progress:
+        metrics = update.observedMetrics.get(name)
+        if metrics is not None:
+            per_batch[update.batchId] = int(metrics["rows"])
+    return sum(per_batch.values())

@@ -37,16 +37,21 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, workdir):
     source, lake = f"{workdir}/source", Lake(f"{workdir}/lake")
     cutoff = F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
     records.where(F.col("approximate_arrival_ts") < cutoff).write.parquet(source)
-    stream_ingest_job(spark, source, lake.zones())
+    runs = [stream_ingest_job(spark, source, lake.zones())]
     first = read_raw_zone(spark, lake.raw).count()
     records.where(F.col("approximate_arrival_ts") >= cutoff).write.mode("append").parquet(source)
-    stream_ingest_job(spark, source, lake.zones(), max_files_per_trigger=1)
-    stream_ingest_job(spark, source, lake.zones())
+    runs.append(stream_ingest_job(spark, source, lake.zones(), max_files_per_trigger=1))
+    runs.append(stream_ingest_job(spark, source, lake.zones()))
     landed = read_raw_zone(spark, lake.raw)
     assert 0 < first < landed.count()
     assert normalized(spark_rows(landed)) == normalized(spark_rows(_batch_accepted(spark, small_dir)))
     errors = read_error_zone(spark, lake.errors)
     assert landed.count() + errors.count() == records.count()
+    # Each run counts only what it landed itself; the last one found nothing new.
+    assert runs[0].landed == first
+    assert runs[2].landed == 0 and runs[2].rejected == 0
+    assert sum(r.landed for r in runs) == landed.count()
+    assert sum(r.rejected for r in runs) == errors.count()
 
 
 def test_streaming_rollups_equal_batch_rollups(spark, small_dir):
