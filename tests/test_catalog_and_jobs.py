@@ -21,7 +21,13 @@ from flightlake.plans.jobs import (
     register_raw_table_job,
     report_job,
 )
-from flightlake.sources.catalog import infer_raw_schema, refresh_raw_table, scan_raw_table, scan_table
+from flightlake.sources.catalog import (
+    infer_raw_schema,
+    refresh_raw_table,
+    scan_raw_table,
+    scan_table,
+    schema_checked_at,
+)
 from flightlake.sources.reports import read_report
 
 from tests.golden import GOLDEN_DAILY, GOLDEN_MONTHLY, write_golden_csv
@@ -63,9 +69,14 @@ def test_register_infer_scan_and_refresh(spark, workdir):
         map(tuple, events), key=repr
     )
     _write_zone(spark, LATE, raw)
+    # Files older than the given time are not read for new fields.
+    refresh_raw_table(spark, name, raw, since=dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1))
+    assert "tail_number" not in spark.table(name).columns and spark.table(name).count() == 5
+    # By default the files landed since the last check (less the clock slack) are read.
     refresh_raw_table(spark, name, raw)
     t = spark.table(name)
     assert t.count() == 5 and t.where(F.col("tail_number").isNotNull()).count() == 1
+    assert schema_checked_at(spark, name) > dt.datetime.now(dt.timezone.utc) - dt.timedelta(minutes=5)
 
 
 def test_report_job_writes_partitions_and_reruns(spark, workdir):
