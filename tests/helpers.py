@@ -8,6 +8,8 @@ import os
 
 import duckdb
 
+from flightlake.schemas import RAW_SCHEMA
+
 
 def duck(data_dir: str):
     """A DuckDB connection with every table of ``data_dir`` as a view."""
@@ -34,3 +36,14 @@ def sql_rows(con, sql: str) -> list[tuple]:
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def flag_rows(spark, pairs):
+    """Raw flight rows of (flight_date, cancelled), every other field NULL."""
+    names = RAW_SCHEMA.fieldNames()
+    rows = []
+    for date, flag in pairs:
+        r = [None] * len(names)
+        r[names.index("flight_date")], r[names.index("cancelled")] = date, flag
+        rows.append(tuple(r))
+    return spark.createDataFrame(rows, RAW_SCHEMA)

@@ -8,7 +8,7 @@ from flightlake.operators import rollups
 from flightlake.plans import reports
 from flightlake.schemas import RAW_SCHEMA
 
-from tests.helpers import duck, normalized, spark_rows, sql_rows
+from tests.helpers import duck, flag_rows, normalized, spark_rows, sql_rows
 
 
 def _events(spark, rows):
@@ -16,18 +16,8 @@ def _events(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-def _flags(spark, pairs):
-    """Rows of (flight_date, cancelled) with other fields NULL."""
-    rows = []
-    for date, flag in pairs:
-        r = [None] * len(RAW_SCHEMA.fields)
-        r[0], r[11] = date, flag
-        rows.append(tuple(r))
-    return spark.createDataFrame(rows, RAW_SCHEMA)
-
-
 def test_daily_rules(spark):
-    ev = _flags(spark, [
+    ev = flag_rows(spark, [
         ("2020-04-01", 0.0), ("2020-04-01", 1.0), ("2020-04-01", 0.0),
         ("2020-04-02", 1.0), ("2020-04-02", 1.0), ("2020-04-02", None),
         ("2020-04-03", None), ("", 0.0), (None, 1.0), (None, 1.0),
@@ -43,7 +33,7 @@ def test_daily_rules(spark):
 
 
 def test_monthly_is_weighted_by_flight(spark):
-    ev = _flags(spark, [
+    ev = flag_rows(spark, [
         ("2020-04-01", 0.0), ("2020-04-01", 1.0), ("2020-04-01", 0.0),
         ("2020-04-02", 1.0), ("2020-04-02", 1.0), ("2020-04-02", None),
         ("2020-04-03", None), ("2020-04-15", 0.0),
@@ -53,7 +43,7 @@ def test_monthly_is_weighted_by_flight(spark):
 
 
 def test_reconciliation_matches_everywhere(spark):
-    ev = _flags(spark, [("2020-04-01", 1.0), ("2020-05-01", None), (None, 0.0), ("", 1.0), ("2020-04-09", 0.0)])
+    ev = flag_rows(spark, [("2020-04-01", 1.0), ("2020-05-01", None), (None, 0.0), ("", 1.0), ("2020-04-09", 0.0)])
     rows = rollups.daily_monthly_reconciliation(ev).collect()
     assert len(rows) == 4 and all(r.matches for r in rows)
 
