@@ -1,19 +1,25 @@
-"""Strict JSON validation against Python's parser over generated texts.
+"""Record checks against plain Python over generated texts, all made up
+for the test.
 
-Hypothesis builds JSON values and damages their text the ways a message
-stream does: cut short, trailing text, a second value, single quotes, a
-repeated key, NaN. Every verdict must equal Python's strict parse (repeated
-keys and non-finite numbers rejected). All texts are made up for the test.
+Strict JSON validation: Hypothesis builds JSON values and damages their
+text the ways a message stream does (cut short, trailing text, a second
+value, single quotes, a repeated key, NaN); every verdict must equal
+Python's strict parse, with repeated keys and non-finite numbers rejected.
+
+Flight-date parsing: generated date texts in several layouts must read
+exactly as the ``yyyy-M-d[ HH:mm:ss]`` rule says, written out in Python.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from flightlake.functions import json_kind, strict_json_valid
+from flightlake.functions import json_kind, parse_date_or_null, strict_json_valid
 
 TEXT = st.text(alphabet=st.sampled_from(list("ab Zé中\"\\/\t")), max_size=6)
 SCALARS = st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(allow_nan=False, allow_infinity=False) | TEXT
@@ -81,3 +87,48 @@ def test_strict_json_valid_equals_python(spark, cases):
         assert row.ok == valid, row.v
         if valid:
             assert row.kind == _kind(json.loads(row.v)), row.v
+
+
+# Generated flight-date texts: digits of every width, impossible days and
+# times, padding blanks, and the slash and compact layouts the source uses.
+YEARS = st.integers(1, 9999)
+MONTHS = st.integers(0, 13)
+DAYS = st.integers(0, 32)
+TIMES = st.none() | st.tuples(st.integers(0, 25), st.integers(0, 61), st.integers(0, 61))
+
+
+@st.composite
+def _date_texts(draw):
+    y, m, d, t = draw(YEARS), draw(MONTHS), draw(DAYS), draw(TIMES)
+    layout = draw(st.integers(0, 3))
+    if layout == 0:
+        text = f"{y:04d}-{m:0{draw(st.integers(1, 2))}d}-{d:0{draw(st.integers(1, 2))}d}"
+    elif layout == 1:
+        text = f"{m}/{d}/{y:04d}"
+    elif layout == 2:
+        text = f"{y:04d}{m:02d}{d:02d}"
+    else:
+        text = f"{y}-{m}-{d}"
+    if t is not None:
+        text += " " + ":".join(f"{v:02d}" for v in t)
+    pad = " " * draw(st.integers(0, 2))
+    return pad + text + pad
+
+
+def _python_date(text: str):
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?", text.strip(" "))
+    if not m:
+        return None
+    parts = [int(p) if p is not None else 0 for p in m.groups()]
+    try:
+        return dt.datetime(*parts)
+    except ValueError:
+        return None
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_date_texts(), min_size=1, max_size=30))
+def test_parse_date_or_null_equals_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    for row in df.select("v", parse_date_or_null("v").alias("p")).collect():
+        assert row.p == _python_date(row.v), row.v
