@@ -8,10 +8,14 @@ Python's strict parse, with repeated keys and non-finite numbers rejected.
 
 Flight-date parsing: generated date texts in several layouts must read
 exactly as the ``yyyy-M-d[ HH:mm:ss]`` rule says, written out in Python.
+
+Record decoding: generated payloads as base64, whole or damaged, must decode
+(or fail as bad base64 or bad UTF-8) exactly as Python's decoders say.
 """
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import json
 import re
@@ -19,7 +23,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from flightlake.functions import json_kind, parse_date_or_null, strict_json_valid
+from flightlake.functions import decode_record, json_kind, parse_date_or_null, strict_json_valid
 
 TEXT = st.text(alphabet=st.sampled_from(list("ab Zé中\"\\/\t")), max_size=6)
 SCALARS = st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(allow_nan=False, allow_infinity=False) | TEXT
@@ -132,3 +136,48 @@ def test_parse_date_or_null_equals_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     for row in df.select("v", parse_date_or_null("v").alias("p")).collect():
         assert row.p == _python_date(row.v), row.v
+
+
+# Generated record payloads: text, random bytes and the byte FF, as base64
+# that is then damaged the ways transform batches carry it.
+PAYLOADS = st.text(max_size=12).map(lambda t: t.encode("utf-8")) | st.binary(max_size=12) | st.just(b"\xff")
+
+
+@st.composite
+def _base64_texts(draw):
+    text = base64.b64encode(draw(PAYLOADS)).decode()
+    how = draw(st.integers(0, 4))
+    if how == 1:
+        text = text.rstrip("=")
+    elif how == 2:
+        text = "!!!" + text
+    elif how == 3:
+        at = draw(st.integers(0, len(text)))
+        text = text[:at] + "!" + text[at:]
+    elif how == 4:
+        text = text[: draw(st.integers(0, len(text)))]
+    return text
+
+
+def _python_decode(text: str) -> tuple[str | None, str | None]:
+    body = text.rstrip("=")
+    padded = len(text) - len(body)
+    if (
+        not re.fullmatch(r"[A-Za-z0-9+/]*(=|==)?", text)
+        or len(body) % 4 == 1
+        or (padded and len(text) % 4)
+    ):
+        return None, "invalid_base64"
+    raw = base64.b64decode(body + "=" * (-len(body) % 4))
+    try:
+        return raw.decode("utf-8"), None
+    except UnicodeDecodeError:
+        return None, "invalid_utf8"
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_base64_texts(), min_size=1, max_size=30))
+def test_decode_record_equals_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    for row in df.select("v", decode_record("v").alias("d")).collect():
+        assert (row.d.text, row.d.error_type) == _python_decode(row.v), row.v
