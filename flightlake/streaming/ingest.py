@@ -57,6 +57,25 @@ def read_record_stream(
     return reader.load(source)
 
 
+def records_from_kafka(messages: DataFrame) -> DataFrame:
+    """Messages of Spark's Kafka source as stream records.
+
+    ``shard_id`` is ``topic:partition``; ``sequence_number`` is the offset,
+    zero-padded to 20 digits so that text order is offset order within a
+    shard; ``partition_key`` is the message key as UTF-8 text (NULL if it is
+    not UTF-8); ``approximate_arrival_ts`` is the broker timestamp and
+    ``data`` the value bytes. Works on streams and batches alike, e.g.
+    ``records_from_kafka(spark.readStream.format("kafka").option(...).load())``.
+    """
+    return messages.select(
+        F.lpad(F.col("offset").cast("string"), 20, "0").alias("sequence_number"),
+        F.concat_ws(":", F.col("topic"), F.col("partition").cast("string")).alias("shard_id"),
+        utf8_text(F.col("key")).alias("partition_key"),
+        F.col("timestamp").alias("approximate_arrival_ts"),
+        F.col("value").alias("data"),
+    )
+
+
 def read_event_stream(spark: SparkSession, source: str, **options) -> DataFrame:
     """The keyed record stream as ``sequence_number``, ``key``, ``value``
     (UTF-8 text or NULL) and ``arrival_ts``."""

@@ -11,7 +11,7 @@ from flightlake.operators.validation import accepted_events, classify_records
 from flightlake.plans import streams
 from flightlake.plans.jobs import Lake, read_error_zone, read_raw_zone, stream_ingest_job
 from flightlake.sources.tables import stream_path, table_path
-from flightlake.streaming.ingest import read_record_stream
+from flightlake.streaming.ingest import STREAM_RECORD_SCHEMA, read_record_stream, records_from_kafka
 from flightlake.streaming.rollups import start_complete_sink, streaming_rollup
 
 from tests.helpers import normalized, spark_rows
@@ -130,3 +130,26 @@ def test_stream_to_reports_equals_streaming_rollup(spark, small_dir):
     written = streams.stream_reports(spark, small_dir)
     running = streams.streaming_daily_cancellations(spark, small_dir)
     assert normalized(spark_rows(written)) == normalized(spark_rows(running))
+
+
+def test_kafka_messages_map_onto_stream_records(spark):
+    # Made-up messages in the layout of Spark's Kafka source.
+    when = dt.datetime(2025, 1, 2, 23, 59, 59, tzinfo=dt.timezone.utc)
+    messages = spark.createDataFrame(
+        [
+            (b"2020-04-01", b'{"flight_date": "2020-04-01", "cancelled": 0.0}', "flights", 3, 7, when, 0),
+            (b"\xff", b"[1]", "flights", 0, 12345678901, when, 0),
+            (None, b"\xff", "flights", 0, 12345678902, when, 0),
+        ],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    records = records_from_kafka(messages)
+    assert [(f.name, f.dataType) for f in records.schema] == [(f.name, f.dataType) for f in STREAM_RECORD_SCHEMA]
+    got = classify_records(records).select(
+        "sequence_number", "shard_id", "partition_key", "error_type", "processing_date"
+    ).collect()
+    assert [tuple(r) for r in got] == [
+        ("00000000000000000007", "flights:3", "2020-04-01", None, "2025-01-02"),
+        ("00000000012345678901", "flights:0", None, "not_object", "2025-01-02"),
+        ("00000000012345678902", "flights:0", None, "invalid_utf8", "2025-01-02"),
+    ]
