@@ -33,6 +33,7 @@ from flightlake.session import materialize
 from flightlake.sources.catalog import register_raw_table, scan_raw_table
 from flightlake.sources.csv import scan_csv, typed_column
 from flightlake.sources.json_files import (
+    MAX_ARRAY_BYTES,
     checked_arrays,
     element_objects,
     read_whole_files,
@@ -156,14 +157,20 @@ def extract_job(
     *,
     as_array: bool = False,
     max_objects: int = 100_000,
+    max_bytes: int = MAX_ARRAY_BYTES,
+    multi_line: bool = True,
 ) -> ExtractRun:
     """Cut ``[start, end]`` out of the source CSV and write the survivors as
     JSON records (lines by default, bounded array files with ``as_array``),
-    null fields kept and non-ASCII unescaped. Logs the extracted row count."""
-    source, seen = _counter(type_known_columns(scan_csv(spark, csv_path)), "source")
+    null fields kept and non-ASCII unescaped. Logs the extracted row count.
+
+    ``multi_line=False`` reads a source without quoted line breaks as
+    splittable files, so one large file is read by many tasks; with the
+    default, fields may span lines and each file is read by one task."""
+    source, seen = _counter(type_known_columns(scan_csv(spark, csv_path, multi_line=multi_line)), "source")
     kept, extracted = _counter(extract_range(source, start, end), "extracted")
     if as_array:
-        write_json_array_files(kept, out_path, max_objects)
+        write_json_array_files(kept, out_path, max_objects, max_bytes=max_bytes)
     else:
         write_json_records(kept, out_path)
     run = ExtractRun(_rows(seen), _rows(extracted), out_path)

@@ -105,6 +105,11 @@ def test_extract_job_golden_rows(spark, workdir):
     back = spark.read.json(f"{workdir}/out").collect()
     assert sorted({r.FL_DATE for r in back}) == ["2020-04-01", "2020-04-02", "2020-04-03", "2020-04-15"]
     assert all("EXTRA" in r.asDict() for r in back)
+    # The golden file has no quoted line breaks, so a splittable read agrees.
+    split = extract_job(spark, csv, f"{workdir}/out-split", multi_line=False, as_array=True, max_bytes=500)
+    assert (split.source_rows, split.extracted_rows) == (12, 8)
+    arrays = spark.read.option("multiLine", True).json(f"{workdir}/out-split").collect()
+    assert normalized(map(tuple, arrays)) == normalized(map(tuple, back))
 
 
 def test_lake_refresh_job_reproduces_golden_rollups(spark, workdir):
