@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from flightlake.plans import records, reports
+from flightlake.sources.json_files import json_array_texts
 
 
 def _plan(df) -> str:
@@ -42,3 +43,9 @@ def test_no_python_evaluation_in_any_query(spark, small_dir):
     for q in queries:
         plan = _plan(q(spark, small_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, q.__name__
+
+
+def test_json_array_files_are_built_without_a_shuffle(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/flight_rows.parquet")
+    plan = _plan(json_array_texts(rows, 1000))
+    assert "MapInArrow" in plan and "Exchange" not in plan
