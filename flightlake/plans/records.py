@@ -19,6 +19,7 @@ from flightlake.functions import (
     utc_day,
     utf8_text,
 )
+from flightlake.operators.fields import field_kinds
 from flightlake.operators.projection import project_flight_event
 from flightlake.operators.validation import (
     ERROR_TYPES,
@@ -106,6 +107,12 @@ def processing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select("sequence_number", utc_day("approximate_arrival_ts").alias("processing_date"))
 
 
+def raw_field_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-zone lines per landing day, field and kind of JSON value: where
+    flags start arriving as text and where new fields appear."""
+    return field_kinds(read_table(spark, data_dir, "raw_zone_lines"), "line", "processing_date")
+
+
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: records arrived, accepted, and quarantined per reason.
 

@@ -38,7 +38,7 @@ def test_no_python_evaluation_in_any_query(spark, small_dir):
         reports.daily_cancellations, reports.monthly_cancellations, reports.flight_labels,
         reports.events_as_json, records.record_verdicts, records.transform_responses,
         records.decoded_records, records.framed_records, records.ingest_reconciliation,
-        records.parsed_flight_dates,
+        records.parsed_flight_dates, records.raw_field_kinds,
     ]
     for q in queries:
         plan = _plan(q(spark, small_dir))

@@ -151,3 +151,42 @@ def test_nested_envelope_equals_flat_responses(spark, odd_dir):
             f = flat[(inv.invocation_id, i)]
             assert (resp.recordId, resp.result, resp.data) == (f.recordId, f.result, f.data_out)
             assert resp.metadata.partitionKeys == {"processing_date": f.processing_date}
+
+
+def _kind(value) -> str:
+    return {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(
+        type(value), "number"
+    )
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_raw_field_kinds_match_python(spark, test_data_dir, folder):
+    data_dir = f"{test_data_dir}/{folder}"
+    expected: dict = {}
+    for row in pq.read_table(f"{data_dir}/raw_zone_lines.parquet").to_pylist():
+        verdict, _ = python_verdict(row["line"].encode("utf-8"))
+        if verdict is not None:
+            continue
+        for key, value in json.loads(row["line"]).items():
+            k = (row["processing_date"], key, _kind(value))
+            expected[k] = expected.get(k, 0) + 1
+    got = {(r.processing_date, r.field, r.kind): r.lines for r in records.raw_field_kinds(spark, data_dir).collect()}
+    assert got == expected
+    # The drift the audit exists for: some flags arrive as text.
+    assert any(f == "cancelled" and k == "string" for _, f, k in got)
+
+
+def test_field_kinds_skip_what_is_not_one_object(spark):
+    from flightlake.operators.fields import field_kinds
+
+    # Made-up lines, some deliberately broken.
+    lines = spark.createDataFrame(
+        [("d1", '{"a": 1, "b": "x", "c": null}'), ("d1", '{"a": "1"}'), ("d1", "[1]"),
+         ("d2", '{"a": 1} x'), ("d2", '{"a": 1, "a": 2}'), ("d2", None), ("d2", '{"t": true, "o": {}}')],
+        "processing_date string, line string",
+    )
+    got = sorted(tuple(r) for r in field_kinds(lines).collect())
+    assert got == [
+        ("d1", "a", "number", 1), ("d1", "a", "string", 1), ("d1", "b", "string", 1), ("d1", "c", "null", 1),
+        ("d2", "o", "object", 1), ("d2", "t", "boolean", 1),
+    ]
