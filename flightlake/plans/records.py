@@ -157,3 +157,13 @@ SELECT DISTINCT FL_DATE AS fl_date,
                      THEN try_strptime(trim(FL_DATE), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END, '%Y-%m-%d') AS day
 FROM flight_rows
 """
+
+RAW_FIELD_KINDS_SQL = """
+SELECT processing_date, k AS field,
+       CASE json_type(line, '$."' || k || '"')
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS kind,
+       count(*) AS lines
+FROM raw_zone_lines, unnest(json_keys(line)) AS t(k)
+GROUP BY ALL
+"""

@@ -11,6 +11,8 @@ import pytest
 
 from flightlake.plans import records
 
+from tests.helpers import duck, normalized, spark_rows, sql_rows
+
 
 class _Invalid(Exception):
     pass
@@ -111,7 +113,6 @@ def test_transform_records(spark, test_data_dir, folder):
 
 
 def test_processing_date_stamp_matches_sql(spark, small_dir):
-    from tests.helpers import duck, normalized, spark_rows, sql_rows
 
     got = spark_rows(records.processing_dates(spark, small_dir))
     assert normalized(got) == normalized(sql_rows(duck(small_dir), records.PROCESSING_DATES_SQL))
@@ -127,7 +128,6 @@ def test_processing_date_stamp_matches_sql(spark, small_dir):
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_source_queries_match_sql(spark, test_data_dir, folder, query, sql):
-    from tests.helpers import duck, normalized, spark_rows, sql_rows
 
     data_dir = f"{test_data_dir}/{folder}"
     assert normalized(spark_rows(query(spark, data_dir))) == normalized(sql_rows(duck(data_dir), sql))
@@ -172,6 +172,10 @@ def test_raw_field_kinds_match_python(spark, test_data_dir, folder):
             expected[k] = expected.get(k, 0) + 1
     got = {(r.processing_date, r.field, r.kind): r.lines for r in records.raw_field_kinds(spark, data_dir).collect()}
     assert got == expected
+    # The zone holds only well-formed lines, so plain SQL over its keys agrees.
+    assert normalized(got.items()) == normalized(
+        ((pd, f, k), n) for pd, f, k, n in sql_rows(duck(data_dir), records.RAW_FIELD_KINDS_SQL)
+    )
     # The drift the audit exists for: some flags arrive as text.
     assert any(f == "cancelled" and k == "string" for _, f, k in got)
 
