@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -159,6 +160,7 @@ def extract_job(
     max_objects: int = 100_000,
     max_bytes: int = MAX_ARRAY_BYTES,
     multi_line: bool = True,
+    null_tokens: Sequence[str] = (),
 ) -> ExtractRun:
     """Cut ``[start, end]`` out of the source CSV and write the survivors as
     JSON records (lines by default, bounded array files with ``as_array``),
@@ -166,8 +168,11 @@ def extract_job(
 
     ``multi_line=False`` reads a source without quoted line breaks as
     splittable files, so one large file is read by many tasks; with the
-    default, fields may span lines and each file is read by one task."""
-    source, seen = _counter(type_known_columns(scan_csv(spark, csv_path, multi_line=multi_line)), "source")
+    default, fields may span lines and each file is read by one task.
+    ``null_tokens`` lists source texts that mean "missing" (see
+    :func:`scan_csv`)."""
+    scanned = scan_csv(spark, csv_path, multi_line=multi_line, null_tokens=null_tokens)
+    source, seen = _counter(type_known_columns(scanned), "source")
     kept, extracted = _counter(extract_range(source, start, end), "extracted")
     if as_array:
         write_json_array_files(kept, out_path, max_objects, max_bytes=max_bytes)

@@ -47,6 +47,20 @@ def test_scan_csv_reads_header_by_name_and_keeps_text(spark, workdir):
     assert normalized(got) == normalized(expected)
 
 
+def test_scan_csv_reads_listed_tokens_as_null(spark, workdir):
+    src = spark.createDataFrame(ODD_ROWS, SOURCE_SCHEMA)
+    out = f"{workdir}/csv"
+    (src.coalesce(1).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
+    back = scan_csv(spark, out, SOURCE_SCHEMA, null_tokens=["N/A", "NA"])
+    missing = {"N/A", "NA", ""}
+    expected = [tuple(None if v in missing else v for v in r) for r in ODD_ROWS]
+    got = [tuple(None if v == "" else v for v in r) for r in spark_rows(back)]
+    assert normalized(got) == normalized(expected)
+    kept = scan_csv(spark, out, SOURCE_SCHEMA)
+    assert kept.where("FL_DATE = 'N/A' OR AIRLINE_CODE = 'NA'").count() == 2
+
+
 def test_scan_csv_golden_file_and_missing_column(spark, workdir):
     path = write_golden_csv(workdir)
     rows = scan_csv(spark, path).collect()
