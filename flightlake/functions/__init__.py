@@ -5,6 +5,7 @@ code generation and work unchanged on batch and streaming DataFrames.
 """
 
 from flightlake.functions.dates import (
+    clock_day,
     format_day,
     is_iso_day,
     month_key,
@@ -29,6 +30,7 @@ from flightlake.functions.records import (
 
 __all__ = [
     "base64_text",
+    "clock_day",
     "decode_record",
     "event_to_json",
     "flight_label",

@@ -7,8 +7,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlake.functions.flights import as_column
 
@@ -65,6 +66,18 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(days).cast("string")
 
 
+def clock_day(df: DataFrame, name: str) -> Column:
+    """The UTC day of clock column ``name`` of ``df`` as ``yyyy-MM-dd``.
+
+    An instant (``TIMESTAMP``) goes through :func:`utc_day`. A
+    ``TIMESTAMP_NTZ`` clock is a wall clock already read in UTC and is only
+    formatted: converting it through the session time zone would shift it.
+    """
+    if isinstance(df.schema[name].dataType, T.TimestampNTZType):
+        return F.date_format(F.col(name), "yyyy-MM-dd")
+    return utc_day(F.col(name))
+
+
 def processing_date(clock: Column | None = None) -> Column:
     """The landing day stamp: the UTC day of ``clock`` (an instant column or
     literal), by default of the current time, as ``yyyy-MM-dd``."""

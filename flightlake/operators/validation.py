@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlake.functions.dates import utc_day
+from flightlake.functions.dates import clock_day, utc_day
 from flightlake.functions.records import (
     base64_text,
     decode_record,
@@ -64,7 +64,7 @@ def classify_records(
     return (
         records.withColumn("text", utf8_text(F.col(data)))
         .withColumn("error_type", text_error_type(F.col("text")))
-        .withColumn("processing_date", utc_day(F.col(arrival)))
+        .withColumn("processing_date", clock_day(records, arrival))
     )
 
 
@@ -155,7 +155,7 @@ def transform_records(invocations: DataFrame, clock: str = "invoked_at") -> Data
     """
     exploded = invocations.select(
         "invocation_id",
-        utc_day(F.col(clock)).alias("processing_date"),
+        clock_day(invocations, clock).alias("processing_date"),
         F.posexplode("records").alias("position", "record"),
     ).select(
         "invocation_id",
@@ -178,7 +178,7 @@ def transform_envelope(invocations: DataFrame, clock: str = "invoked_at") -> Dat
     explode, shuffle or regrouping is needed; :func:`transform_records` gives
     the same responses as flat rows.
     """
-    day = utc_day(F.col(clock))
+    day = clock_day(invocations, clock)
 
     def respond(rec: Column) -> Column:
         data = rec.getField("data")

@@ -9,6 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from flightlake.functions import (
+    clock_day,
     decode_record,
     event_to_json,
     flight_label,
@@ -80,6 +81,24 @@ def test_utc_day_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+def test_clock_day_takes_a_wall_clock_as_it_is(spark):
+    from flightlake.operators.validation import classify_records
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql(
+            "SELECT timestamp_ntz'2025-01-02 23:30:00' AS wall, "
+            "to_timestamp('2025-01-02 23:30:00+00:00') AS instant, CAST('{}' AS BINARY) AS data"
+        )
+        got = df.select(clock_day(df, "wall"), clock_day(df, "instant")).first()
+        assert tuple(got) == ("2025-01-02", "2025-01-02")
+        stamped = classify_records(df, arrival="wall").select("processing_date").first()[0]
+        assert stamped == "2025-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_operated_flag(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (None,), (0.5,)], "c double")
     assert [r[0] for r in df.select(operated_flag("c")).collect()] == [1, 0, None, 0]
