@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from flightlake.plans import records, reports
+from flightlake.plans import files, records, reports
 from flightlake.sources.json_files import json_array_texts
 
 
@@ -38,7 +38,8 @@ def test_no_python_evaluation_in_any_query(spark, small_dir):
         reports.daily_cancellations, reports.monthly_cancellations, reports.flight_labels,
         reports.events_as_json, records.record_verdicts, records.transform_responses,
         records.decoded_records, records.framed_records, records.ingest_reconciliation,
-        records.parsed_flight_dates, records.raw_field_kinds,
+        records.parsed_flight_dates, records.raw_field_kinds, records.record_kinds,
+        files.extract_file_rows, files.invalid_extract_file_ids,
     ]
     for q in queries:
         plan = _plan(q(spark, small_dir))
