@@ -55,3 +55,14 @@ def test_monthly_rollup_equals_python(spark, pairs):
 def test_totals_equal_python(spark, pairs):
     got = rollups.cancellation_totals(flag_rows(spark, pairs))
     assert normalized(spark_rows(got)) == normalized([_measures([f for _, f in pairs])])
+
+
+def test_a_hot_day_holding_a_third_of_all_flights(spark):
+    # Made-up flights: one day holds a third of them, spread over all tasks.
+    pairs = [("2020-04-01" if i % 3 == 0 else f"2020-04-{2 + i % 20:02d}", [0.0, 1.0, None][i % 7 % 3])
+             for i in range(3000)]
+    flights = flag_rows(spark, pairs).repartition(8)
+    got = rollups.daily_cancellations(flights)
+    assert normalized(spark_rows(got)) == normalized(_brute(pairs, lambda d: d))
+    hot = [r for r in got.collect() if r.flight_date == "2020-04-01"][0]
+    assert hot.vuelos_totales == 1000
