@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Text that is encoded at a time.
+ENCODED_BYTES = 1 << 22
 #: Words whose ids a process keeps; beyond that it starts anew.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 250_000
 
 
 class Encoded(NamedTuple):
@@ -132,13 +134,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
     """The encoder of a SentencePiece model, loaded once per process."""
     return PieceEncoder(path)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordBpeEncoder:
     """The encoder of a word-end BPE, loaded once per process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

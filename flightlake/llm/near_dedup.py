@@ -211,16 +211,16 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80) -> DataFrame:
         signatures.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*set_key).agg(F.min("doc_id").alias("class_id")), "classes"
     )
     members = signatures.join(classes, [*set_key]).where("doc_id = class_id").dropDuplicates(["doc_id"])
-    in_bands = members.select("doc_id", "registers", F.explode("bands").alias("band"))
+    in_bands = members.select("doc_id", F.explode("bands").alias("band"))
     crowded = in_bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    buckets = stored(in_bands.join(crowded.select("band", "a"), "band").select("band", "a", F.col("doc_id").alias("b"), "registers"), "buckets")
+    buckets = stored(in_bands.join(crowded.select("band", "a"), "band").select("a", F.col("doc_id").alias("b")).distinct(), "buckets")
 
-    wanted = buckets.groupBy(F.col("b").alias("doc_id")).agg(F.first("registers").alias("registers"))
+    wanted = members.select("doc_id", "registers").join(buckets.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
     sets = stored(
         texts.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, shingles binary, registers binary").dropDuplicates(["doc_id"]),
         "shingle-sets",
     )
-    to_centre = _with_sets(buckets.where("a < b").select("a", "b").distinct(), sets)
+    to_centre = _with_sets(buckets.where("a < b"), sets)
     stars = stored(
         to_centre.mapInPandas(_compared(percent), "a bigint, b bigint, similar boolean, reach bigint, difference array<bigint>"), "stars"
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlake.llm.encoders import tokenizer_path, word_encoder
+from flightlake.llm.encoders import ENCODED_BYTES, tokenizer_path, word_encoder
 from flightlake.llm.storage import stored
 from flightlake.llm.text_arrays import blocks
 from flightlake.sources.tables import read_table
@@ -39,7 +39,7 @@ def _tokenized(path: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         for batch in batches:
-            for block in blocks(batch.column("text"), 1 << 23):
+            for block in blocks(batch.column("text"), ENCODED_BYTES):
                 own = batch.slice(block.first, block.count)
                 encoded = encoder.encode(own.column("text"))
                 sizes, crcs, rests = [], [], []

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm.encoders import Encoded, piece_encoder, tokenizer_path
+from flightlake.llm.encoders import ENCODED_BYTES, Encoded, piece_encoder, tokenizer_path
 from flightlake.llm.storage import stored
 from flightlake.llm.text_arrays import IS_SEPARATOR, SHINGLE_WORDS, TextBlock, blocks, mix, range_hashes, shingles, words
 from flightlake.sources.tables import read_table
@@ -109,7 +109,7 @@ def _measured(path: str):
         is_byte = np.array([encoder.model.is_byte(k) for k in range(encoder.model.get_piece_size())])
         is_byte[encoder.model.piece_to_id("<0x0A>")] = False  # line feeds have no other piece
         for batch in batches:
-            for block in blocks(batch.column("text"), 1 << 23):
+            for block in blocks(batch.column("text"), ENCODED_BYTES):
                 own = batch.slice(block.first, block.count)
                 counts = text_counts(block)
                 chars = _per_document(block.data & 0xC0 != 0x80, block.bounds)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm.encoders import piece_encoder, tokenizer_path
+from flightlake.llm.encoders import ENCODED_BYTES, piece_encoder, tokenizer_path
 from flightlake.llm.storage import stored
 from flightlake.llm.text_arrays import blocks
 from flightlake.session import run_dir
@@ -27,7 +27,7 @@ def _counted(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(path)
         for batch in batches:
-            for block in blocks(batch.column("text"), 1 << 23):
+            for block in blocks(batch.column("text"), ENCODED_BYTES):
                 own = batch.slice(block.first, block.count)
                 n = np.diff(encoder.encode(own.column("text")).bounds)
                 yield pa.RecordBatch.from_arrays([own.column("digest"), pa.array(n)], ["digest", "n_tokens"])
