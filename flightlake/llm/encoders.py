@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text that is encoded at a time.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 21
 #: Words whose ids a process keeps; beyond that it starts anew.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 200_000
 
 
 class Encoded(NamedTuple):

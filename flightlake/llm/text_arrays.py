@@ -86,7 +86,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges ``[start, end)``; equal bytes hash equally wherever they lie."""
-    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
+    size = max(BLOCK_BYTES, 1 << max(len(data) - 1, 0).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
     return mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, size)[np.minimum(start, size - 1)] + (end - start).astype(np.uint64))
