@@ -33,6 +33,8 @@ RULES = (Rule("net/", "block"), Rule("example.net/en/", "allow"), Rule("example.
 #: Words that mark a host as unwanted when the model is trained: gambling, adult content, drugs and link farms.
 UNWANTED_WORDS = ("adult", "ads", "bet", "bets", "casino", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
 LONGEST_WORD = 20
+#: Words added to each class's count, spread as in all addresses, so that a rare word speaks for neither class by its rarity.
+SMOOTHING = 10
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -125,8 +127,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     labelled = tokens.join(unwanted, "host", "left")
     per_class = [F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias(c) for c, own in (("block", F.col("unwanted")), ("allow", F.col("unwanted").isNull()))]
     counts = stored(labelled.groupBy("place", "word").agg(*per_class), "word-classes")
-    size, block, allow = counts.agg(F.count("*"), F.coalesce(F.sum("block"), F.lit(0)), F.coalesce(F.sum("allow"), F.lit(0))).first()
-    odds = F.log((F.col("block") + 1) / (block + size + 1)) - F.log((F.col("allow") + 1) / (allow + size + 1))
+    block, allow = counts.agg(F.coalesce(F.sum("block"), F.lit(0)), F.coalesce(F.sum("allow"), F.lit(0))).first()
+    usual = SMOOTHING * (F.col("block") + F.col("allow")) / max(block + allow, 1)
+    odds = F.log((F.col("block") + usual) / (block + SMOOTHING)) - F.log((F.col("allow") + usual) / (allow + SMOOTHING))
     n_block, n_all = addresses.join(unwanted, "host", "left").agg(F.coalesce(F.sum(F.when(F.col("unwanted"), F.col("n"))), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     prior = math.log((n_block + 1) / (n_all - n_block + 1))
 
