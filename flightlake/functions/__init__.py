@@ -20,6 +20,7 @@ from flightlake.functions.records import (
     event_to_json,
     frame_record,
     integral_bigint,
+    plain_double,
     is_valid_base64,
     json_kind,
     one_line,
@@ -37,6 +38,7 @@ __all__ = [
     "format_day",
     "frame_record",
     "integral_bigint",
+    "plain_double",
     "is_iso_day",
     "is_valid_base64",
     "json_kind",

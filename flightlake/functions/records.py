@@ -131,10 +131,15 @@ def event_to_json(*cols: Column | str) -> Column:
 
 def integral_bigint(number_text: Column | str) -> Column:
     """Number text to BIGINT, accepting integral values written as floats
-    (``1234.0``); NULL for fractions, text that is not a number, or NULL."""
-    t = as_column(number_text)
-    as_decimal = t.try_cast("decimal(38,9)")
-    return F.coalesce(
-        t.try_cast("bigint"),
-        F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint")),
-    )
+    (``1234.0``, ``1e3``); NULL for any fraction, text that is not a number, or NULL."""
+    t = F.trim(as_column(number_text))
+    digits = F.when(t.rlike(r"^[+-]?[0-9]+([.]0*)?$"), F.regexp_extract(t, r"^[+-]?[0-9]+", 0)).try_cast("bigint")
+    scaled = F.when(t.rlike("[eE]"), plain_double(t))
+    return F.coalesce(digits, F.when((scaled == F.floor(scaled)) & (F.abs(scaled) < 2**53), scaled.try_cast("bigint")))
+
+
+def plain_double(number_text: Column | str) -> Column:
+    """Number text to DOUBLE; NULL for anything but digits with an optional
+    sign, fraction and exponent, such as ``NaN``, ``Infinity`` or ``1d``."""
+    t = F.trim(as_column(number_text))
+    return F.when(t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,6 +49,7 @@ from flightlake.streaming.ingest import (
     REJECTED,
     ZonePaths,
     await_all,
+    keep_all_progress,
     observed_rows,
     read_record_stream,
     start_landing,
@@ -288,20 +290,20 @@ def clock_column(clock: dt.datetime | None) -> Column:
 @dataclass
 class IngestRun:
     """The landing queries of one ingest and, once they have finished, the
-    rows they landed and rejected (None while running, or when Spark no
-    longer holds every progress update of the run)."""
+    rows they landed and rejected (None while running)."""
 
     queries: list[StreamingQuery]
     landed: int | None = None
     rejected: int | None = None
 
 
-def _finish(spark: SparkSession, queries: list[StreamingQuery], available_now: bool) -> IngestRun:
+def _land(spark: SparkSession, classified: DataFrame, zones: ZonePaths, *, available_now: bool, **options) -> IngestRun:
     if not available_now:
-        return IngestRun(queries)
-    await_all(queries)
-    raw, errors = queries
-    return IngestRun(queries, observed_rows(spark, raw, LANDED), observed_rows(spark, errors, REJECTED))
+        return IngestRun(start_landing(classified, zones, available_now=False, **options))
+    with keep_all_progress(spark):
+        raw, errors = queries = start_landing(classified, zones, **options)
+        await_all(queries)
+        return IngestRun(queries, observed_rows(raw, LANDED), observed_rows(errors, REJECTED))
 
 
 def ingest_job(
@@ -316,8 +318,7 @@ def ingest_job(
     accepted events in the raw zone and quarantine the rest by error type."""
     stream = spark.readStream.schema(MESSAGE_FILE_SCHEMA).json(messages_path)
     classified = classify_messages(stream, clock_column(clock))
-    queries = start_landing(classified, zones, record_id="message_id", data="value", available_now=available_now)
-    return _finish(spark, queries, available_now)
+    return _land(spark, classified, zones, available_now=available_now, record_id="message_id", data="value")
 
 
 def stream_ingest_job(
@@ -330,6 +331,7 @@ def stream_ingest_job(
     interval: str = DEFAULT_INTERVAL,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> IngestRun:
     """Consume the record stream, validate each record, stamp the UTC day of
     its arrival, land accepted records and quarantine the rest. Restarting on
@@ -337,13 +339,13 @@ def stream_ingest_job(
 
     Delivery buffering: a continuous run (``available_now=False``) flushes
     every ``interval``; a micro-batch can also be bounded by files or bytes
-    of input."""
+    of input. ``transform`` takes the place of the validation: it adds
+    ``text``, ``error_type`` and ``processing_date`` to the records it keeps."""
     stream = read_record_stream(
         spark, source, fmt=fmt,
         max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger,
     )
-    queries = start_landing(classify_records(stream), zones, available_now=available_now, interval=interval)
-    return _finish(spark, queries, available_now)
+    return _land(spark, (transform or classify_records)(stream), zones, available_now=available_now, interval=interval)
 
 
 RAW_ZONE_TEXT_SCHEMA = T.StructType(
@@ -441,26 +443,6 @@ class LakeRun:
     monthly: ReportRun
 
 
-def _zone_rows(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> int:
-    """Rows landed in a zone (0 when nothing has landed yet)."""
-    try:
-        return spark.read.schema(schema).format(fmt).load(path).count()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return 0
-        raise
-
-
-def _landing_counts(spark: SparkSession, run: IngestRun, lake: Lake) -> tuple[int, int]:
-    """Rows landed and rejected by an ingest run: counted while it ran, or by
-    reading the zones back when the counts are not complete."""
-    landed = run.landed if run.landed is not None else _zone_rows(spark, lake.raw, "text", RAW_ZONE_TEXT_SCHEMA)
-    rejected = (
-        run.rejected if run.rejected is not None else _zone_rows(spark, lake.errors, "json", ERROR_FILE_SCHEMA)
-    )
-    return landed, rejected
-
-
 def stage_row_counts(spark: SparkSession, run: LakeRun) -> DataFrame:
     """The audit table of one lake run: ``stage`` and ``rows`` per stage."""
     rows = [(stage, int(run.stage_rows[stage])) for stage in STAGES if stage in run.stage_rows]
@@ -481,14 +463,16 @@ def lake_refresh_job(
     """Run the lake from source CSV to reports: extract the range as JSON
     array files, publish keyed messages, ingest them into the raw and error
     zones, register the raw table and write the daily and monthly rollups.
-    Logs the row count of every stage."""
-    ex = extract_job(spark, csv_path, lake.extract, start, end, as_array=True)
-    pub = publish_events_job(spark, read_extract_files(spark, lake.extract), lake.stream)
-    landed, rejected = _landing_counts(spark, ingest_job(spark, lake.stream, lake.zones(), clock=clock), lake)
+    Logs the row count of every stage. Each run keeps its extract in a folder
+    of its own and publishes only that, so runs can follow one another."""
+    extract = f"{lake.extract}/{start}_{end}_{uuid.uuid4().hex}"
+    ex = extract_job(spark, csv_path, extract, start, end, as_array=True)
+    pub = publish_events_job(spark, read_extract_files(spark, extract), lake.stream)
+    ingest = ingest_job(spark, lake.stream, lake.zones(), clock=clock)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
     daily = report_job(spark, name, lake.daily, "daily")
     monthly = report_job(spark, name, lake.monthly, "monthly")
-    counts = dict(zip(STAGES, (ex.source_rows, ex.extracted_rows, pub.sent, landed, rejected,
+    counts = dict(zip(STAGES, (ex.source_rows, ex.extracted_rows, pub.sent, ingest.landed, ingest.rejected,
                                daily.rows_read, daily.rows_aggregated, monthly.rows_aggregated)))
     for stage, rows in counts.items():
         log.info("stage %-9s %d rows", stage, rows)
@@ -506,11 +490,11 @@ def stream_to_reports_job(
 ) -> LakeRun:
     """Run the lake from the record stream to reports: ingest the stream into
     the raw and error zones, register the raw table, write both rollups."""
-    landed, rejected = _landing_counts(spark, stream_ingest_job(spark, source, lake.zones("stream"), fmt=fmt), lake)
+    ingest = stream_ingest_job(spark, source, lake.zones("stream"), fmt=fmt)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
     daily = report_job(spark, name, lake.daily, "daily")
     monthly = report_job(spark, name, lake.monthly, "monthly")
-    counts = {"landed": landed, "rejected": rejected, "read": daily.rows_read,
+    counts = {"landed": ingest.landed, "rejected": ingest.rejected, "read": daily.rows_read,
               "daily": daily.rows_aggregated, "monthly": monthly.rows_aggregated}
     for stage, rows in counts.items():
         log.info("stage %-9s %d rows", stage, rows)

@@ -49,18 +49,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Give a narrow input at least one partition per task slot.
-
-    For inputs that are small on disk but costly per row (whole JSON files
-    held as text), a single split would leave one task doing all the
-    parsing. Inputs that already have as many partitions as task slots (any
-    large input) are left as they are, so this adds a shuffle only where the
-    data is small.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

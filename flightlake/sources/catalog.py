@@ -11,43 +11,40 @@ of the wrong type.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlake.functions.records import integral_bigint
+from flightlake.functions.records import integral_bigint, plain_double
 from flightlake.schemas import RAW_SCHEMA
 
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMN = "processing_date"
 
-# Table property holding when the columns were last matched against the files.
-SCHEMA_CHECKED_AT = "flightlake.schema_checked_at"
-# Files modified this long before the last check are read again on refresh.
-CLOCK_SLACK = dt.timedelta(hours=1)
-_STAMP = "%Y-%m-%dT%H:%M:%S"
-
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def infer_raw_schema(
-    spark: SparkSession, path: str, *, fmt: str = "json", sampling_ratio: float = 1.0
+    spark: SparkSession, path: str, *, fmt: str = "json"
 ) -> DataFrame:
     """Columns and types of the raw zone, as the table will have them.
 
     One row per column: ``col_name``, ``data_type`` (upper case, e.g. BIGINT,
     DOUBLE, STRING, DATE) and ``is_partition``. Inference is one distributed
-    pass over every line (``sampling_ratio`` below 1 reads a fraction of
-    them, at the risk of missing rare keys); the result is one row per
-    column.
+    pass over every line, and keys that differ only in case are columns of
+    their own; the result is one row per column.
     """
-    schema = spark.read.format(fmt).option("samplingRatio", sampling_ratio).load(path).schema
+    exact = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        schema = spark.read.format(fmt).load(path).schema
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", exact)
     partitions = {
         c for c in spark.read.format("text").load(path).columns if c != "value"
     }
@@ -70,7 +67,6 @@ def register_raw_table(
     the table is external). Every partition folder present is registered.
     Returns the qualified table name.
     """
-    checked = dt.datetime.now(dt.timezone.utc)
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{location}")
     name = f"{_quote(database)}.{_quote(table)}"
@@ -93,7 +89,6 @@ def register_raw_table(
             f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'"
         )
     _recover_partitions(spark, name)
-    _mark_schema_checked(spark, name, checked)
     return f"{database}.{table}"
 
 
@@ -108,63 +103,14 @@ def _recover_partitions(spark: SparkSession, name: str) -> None:
         log.info("table %s has no catalog partitions to recover", name)
 
 
-def _mark_schema_checked(spark: SparkSession, name: str, at: dt.datetime) -> None:
-    stamp = at.astimezone(dt.timezone.utc).strftime(_STAMP)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SCHEMA_CHECKED_AT}' = '{stamp}')")
-
-
-def schema_checked_at(spark: SparkSession, name: str) -> dt.datetime | None:
-    """When the table's columns were last matched against its files (UTC),
-    or None if never recorded."""
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    stamp = props.get(SCHEMA_CHECKED_AT)
-    if not stamp:
-        return None
-    return dt.datetime.strptime(stamp, _STAMP).replace(tzinfo=dt.timezone.utc)
+def refresh_raw_table(spark: SparkSession, name: str, path: str, *, fmt: str = "json") -> None:
+    """Make partitions, fields and wider types that landed after registration visible in ``name`` (``database.table``).
 
-
-def refresh_raw_table(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    *,
-    fmt: str = "json",
-    new_paths: list[str] | None = None,
-    since: dt.datetime | None = None,
-) -> None:
-    """Make partitions and fields that landed after registration visible.
-
-    New partition folders are registered, new top-level keys found in the
-    data are added as columns, and cached file listings are refreshed. New
-    keys are looked for in ``new_paths`` (the folders landed since the last
-    refresh) when given; otherwise in the files modified after ``since``,
-    which defaults to the table's last schema check less
-    :data:`CLOCK_SLACK` (storage and driver clocks may differ). Only when
-    no check was ever recorded is the whole zone read. Keys only ever
-    arrive in new files, so each refresh reads what landed since the last
-    one rather than the whole zone.
+    The columns are inferred from all lines again, so the table equals a newly
+    registered one whatever the files' times of change are: a column that was
+    numeric turns to text once text has landed in it.
     """
-    checked = dt.datetime.now(dt.timezone.utc)
-    current = {f.name for f in spark.table(name).schema.fields}
-    reader = spark.read.format(fmt).option("basePath", path)
-    target: str | list[str] = new_paths or path
-    if not new_paths:
-        since = since or schema_checked_at(spark, name)
-        if since is not None:
-            start = (since.astimezone(dt.timezone.utc) - CLOCK_SLACK).strftime(_STAMP)
-            reader = reader.option("modifiedAfter", start).option("timeZone", "UTC")
-    try:
-        inferred = reader.load(target).schema
-    except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        inferred = T.StructType([])
-    new = [f for f in inferred.fields if f.name not in current]
-    if new:
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-    _recover_partitions(spark, name)
-    _mark_schema_checked(spark, name, checked)
+    register_raw_table(spark, *name.split(".", 1), path, fmt=fmt)
     spark.catalog.refreshTable(name)
 
 
@@ -175,6 +121,8 @@ def _convert(c: Column, src: T.DataType, dst: T.DataType) -> Column:
         return c.cast("string")
     if isinstance(dst, T.LongType):
         return integral_bigint(c.cast("string"))
+    if isinstance(dst, T.DoubleType) and isinstance(src, T.StringType):
+        return plain_double(c)
     return c.try_cast(dst)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,22 +181,24 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def observed_rows(spark: SparkSession, query: StreamingQuery, name: str) -> int | None:
-    """Rows counted by observation ``name`` over the micro-batches of this
-    run of ``query``, read from its progress updates.
-
-    Spark keeps only the most recent progress updates
-    (``spark.sql.streaming.numRecentProgressUpdates``); when the run has
-    filled that window some may have been dropped, and None is returned so
-    that the caller counts another way.
-    """
-    limit = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
-    progress = query.recentProgress
-    if len(progress) >= limit:
-        return None
+def observed_rows(query: StreamingQuery, name: str) -> int:
+    """Rows counted by observation ``name`` over all micro-batches of this run
+    of ``query``; see :func:`keep_all_progress`."""
     per_batch = {}
-    for update in progress:
+    for update in query.recentProgress:
         metrics = update.observedMetrics.get(name)
         if metrics is not None:
             per_batch[update.batchId] = int(metrics["rows"])
     return sum(per_batch.values())
+
+
+@contextmanager
+def keep_all_progress(spark: SparkSession) -> Iterator[None]:
+    """Have queries keep the progress update of every micro-batch, a few kilobytes each, not just the latest 100."""
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)

@@ -26,8 +26,8 @@ from flightlake.sources.catalog import (
     refresh_raw_table,
     scan_raw_table,
     scan_table,
-    schema_checked_at,
 )
+from flightlake.schemas import EVENT_FIELD_SOURCES
 from flightlake.sources.reports import read_report
 
 from tests.golden import GOLDEN_DAILY, GOLDEN_MONTHLY, write_golden_csv
@@ -69,14 +69,39 @@ def test_register_infer_scan_and_refresh(spark, workdir):
         map(tuple, events), key=repr
     )
     _write_zone(spark, LATE, raw)
-    # Files older than the given time are not read for new fields.
-    refresh_raw_table(spark, name, raw, since=dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=1))
-    assert "tail_number" not in spark.table(name).columns and spark.table(name).count() == 5
-    # By default the files landed since the last check (less the clock slack) are read.
+    for folder, _, files in os.walk(raw):
+        for file in files:
+            os.utime(f"{folder}/{file}", (0, 0))  # as copied with their old times of change
     refresh_raw_table(spark, name, raw)
     t = spark.table(name)
     assert t.count() == 5 and t.where(F.col("tail_number").isNotNull()).count() == 1
-    assert schema_checked_at(spark, name) > dt.datetime.now(dt.timezone.utc) - dt.timedelta(minutes=5)
+
+
+def test_refresh_reads_text_flags_that_landed_after_numbers(spark, workdir):
+    raw = f"{workdir}/raw"
+    _write_zone(spark, [('{"flight_date": "2020-04-01", "cancelled": 0.0}', "2025-01-10")], raw)
+    name = register_raw_table_job(spark, "flights_db", "t_widened", raw, database_location=f"{workdir}/db")
+    _write_zone(spark, [('{"flight_date": "2020-04-01", "cancelled": "1.0"}', "2025-01-11"), ('{"cancelled": "NaN"}', "2025-01-11")], raw)
+    refresh_raw_table(spark, name, raw)
+    assert sorted((r.flight_date or "", r.cancelled) for r in scan_raw_table(spark, name).collect()) == [("", None), ("2020-04-01", 0.0), ("2020-04-01", 1.0)]
+
+
+def test_infer_tells_keys_of_different_case_apart(spark, workdir):
+    _write_zone(spark, [('{"cancelled": 1, "Cancelled": "x"}', "2025-01-10")], f"{workdir}/raw")
+    found = {r.col_name: r.data_type for r in infer_raw_schema(spark, f"{workdir}/raw").collect()}
+    assert (found["cancelled"], found["Cancelled"]) == ("BIGINT", "STRING")
+
+
+def test_lake_refresh_runs_follow_one_another(spark, workdir):
+    source = f"{workdir}/source"
+    names = [name for name, _ in EVENT_FIELD_SOURCES]
+    rows = [tuple({"FL_DATE": f"2020-04-{day:02d}", "CANCELLED": str(day % 2)}.get(n) for n in names) for day in (1, 2, 2, 9)]
+    spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).write.option("header", True).csv(source)
+    lake = Lake(f"{workdir}/lake")
+    first = lake_refresh_job(spark, source, lake, "2020-04-01", "2020-04-07", table="t_runs")
+    second = lake_refresh_job(spark, source, lake, "2020-04-08", "2020-04-15", table="t_runs")
+    assert [r.stage_rows["landed"] for r in (first, second)] == [3, 1]
+    assert [(r.flight_date, r.vuelos_totales) for r in second.daily.result.collect()] == [("2020-04-01", 1), ("2020-04-02", 2), ("2020-04-09", 1)]
 
 
 def test_report_job_writes_partitions_and_reruns(spark, workdir):

@@ -16,6 +16,7 @@ from flightlake.functions import (
     format_day,
     frame_record,
     integral_bigint,
+    plain_double,
     is_iso_day,
     is_valid_base64,
     json_kind,
@@ -230,3 +231,11 @@ def test_processing_date_of_a_fixed_clock(spark):
     assert spark.range(1).select(processing_date(clock)).first()[0] == "2025-01-02"
     today = dt.datetime.now(dt.timezone.utc).date().isoformat()
     assert spark.range(1).select(processing_date()).first()[0] in {today, (dt.date.fromisoformat(today) + dt.timedelta(days=1)).isoformat()}
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    texts = ["1", " -2.5 ", "1e2", ".5", "NaN", "Infinity", "1d", "1f", "", "0x1", "1.2.3", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert [r[0] for r in df.select(plain_double("v")).collect()] == [1.0, -2.5, 100.0, 0.5, *[None] * 8]
+    df = spark.createDataFrame([("1234.0000000001",), ("1234.000",), ("9223372036854775807",)], "v string")
+    assert [r[0] for r in df.select(integral_bigint("v")).collect()] == [None, 1234, 2**63 - 1]
