@@ -58,14 +58,14 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column("text")):
             start, anchor = _anchors(block)
             cuts = np.searchsorted(start, block.bounds)
-            for k in range(block.count):
-                at = start[cuts[k] : cuts[k + 1]]
-                at = at[np.isin(anchor[cuts[k] : cuts[k + 1]], shared[block.first + k].values.to_numpy().view(np.uint64))]
-                keys = [pa.repeat(batch.column(c)[block.first + k], len(at)) for c in ("doc_id", "text_hash")]
-                string = range_hashes(block.data, at, at + SPAN_BYTES).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(string), *keys, pa.array((at - block.bounds[k]).astype(np.int32))], ["string", "doc_id", "text_hash", "at"]
-                )
+            own = [shared[block.first + k].values.to_numpy().view(np.uint64) for k in range(block.count)]
+            meets = np.concatenate([np.isin(anchor[i:j], keys) for i, j, keys in zip(cuts[:-1], cuts[1:], own, strict=True)])
+            at = start[meets]
+            document = np.searchsorted(block.bounds, at, "right") - 1
+            string = pa.array(range_hashes(block.data, at, at + SPAN_BYTES).view(np.int64))
+            keys = [batch.column(c).take(pa.array(document + block.first)) for c in ("doc_id", "text_hash")]
+            place = pa.array((at - block.bounds[document]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([string, *keys, place], ["string", "doc_id", "text_hash", "at"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
