@@ -135,13 +135,17 @@ def tokenizer_path(name: str) -> str:
 
 
 @lru_cache(maxsize=1)
+def _encoder(kind: type[WordwiseEncoder], path: str) -> WordwiseEncoder:
+    """A process keeps one encoder at a time, with the words it knows."""
+    return kind(path)
+
+
 def piece_encoder(path: str) -> PieceEncoder:
-    """The encoder of a SentencePiece model, loaded once per process."""
-    return PieceEncoder(path)
+    """The encoder of a SentencePiece model, loaded once for a stage's tasks."""
+    return _encoder(PieceEncoder, path)
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordBpeEncoder:
-    """The encoder of a word-end BPE, loaded once per process."""
+    """The encoder of a word-end BPE, loaded once for a stage's tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordBpeEncoder(path)
+    return _encoder(WordBpeEncoder, path)
