@@ -52,8 +52,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     u = (size_a / (size_a + size_b))[:, None]
     v = 1 - u
     j = np.linspace(0, 1, 101)[None, :] * np.minimum(u / v, v / u)
-    differ = lambda x: -np.log1p(-np.maximum(x, 0) * (BASE - 1) / BASE) / math.log(BASE)
-    p, q = differ(u - v * j), differ(v - u * j)
+    p, q = (-np.log1p(-np.maximum(x, 0) * (BASE - 1) / BASE) / math.log(BASE) for x in (u - v * j, v - u * j))
     likelihood = sum(n * np.log(np.maximum(x, 1e-12)) for n, x in ((above, p), (below, q), (same, 1 - p - q)))
     return np.take_along_axis(j, likelihood.argmax(1)[:, None], 1)[:, 0]
 
@@ -166,6 +165,21 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
+def _buckets(in_bands: DataFrame) -> DataFrame:
+    """Members ``b`` of all buckets with two or more, under their centre ``a``.
+
+    The centre is the member that shares its bands with most others. In a
+    group of edited copies that is the least edited one, so the others differ
+    from it by their own edits and not all by the same ones.
+    """
+    crowded = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    placed = stored(in_bands.join(crowded, "band"), "crowded-bands")
+    company = placed.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    ranked = placed.select("band", "doc_id").join(company, "doc_id")
+    centres = ranked.groupBy("band").agg(F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("a"))
+    return placed.join(centres, "band").select("a", F.col("doc_id").alias("b")).distinct()
+
+
 def _pairs_within(stars: DataFrame) -> DataFrame:
     """Candidate pairs among the sets compared with one centre.
 
@@ -194,7 +208,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80) -> DataFrame:
     and ``kept`` (whether that is its own).
 
     Texts with equal sets are one class and are sketched against others once.
-    In each bucket of a band every class is compared with the smallest one;
+    In each bucket of a band every class is compared with the most typical one;
     what sets the classes apart from it then tells which of them can be
     similar to each other. So no link between components is lost, and a group
     of thousands of near copies does not lead to comparing all its pairs.
@@ -211,16 +225,14 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80) -> DataFrame:
         signatures.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*set_key).agg(F.min("doc_id").alias("class_id")), "classes"
     )
     members = signatures.join(classes, [*set_key]).where("doc_id = class_id").dropDuplicates(["doc_id"])
-    in_bands = members.select("doc_id", F.explode("bands").alias("band"))
-    crowded = in_bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    buckets = stored(in_bands.join(crowded.select("band", "a"), "band").select("a", F.col("doc_id").alias("b")).distinct(), "buckets")
+    buckets = stored(_buckets(members.select("doc_id", F.explode("bands").alias("band"))), "buckets")
 
     wanted = members.select("doc_id", "registers").join(buckets.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
     sets = stored(
         texts.join(wanted, "doc_id").mapInArrow(_shingle_sets, "doc_id bigint, shingles binary, registers binary").dropDuplicates(["doc_id"]),
         "shingle-sets",
     )
-    to_centre = _with_sets(buckets.where("a < b"), sets)
+    to_centre = _with_sets(buckets.where("a <> b"), sets)
     stars = stored(
         to_centre.mapInPandas(_compared(percent), "a bigint, b bigint, similar boolean, reach bigint, difference array<bigint>"), "stars"
     )
