@@ -44,10 +44,8 @@ def _fingerprints(weights: DataFrame) -> DataFrame:
     """SimHash of each passage from its weighted shingles, as an array of blocks."""
     bits = BLOCKS * BLOCK_BITS
     signs = [F.sum(F.when(F.getbit("shingle", F.lit(k)) == 1, F.col("weight")).otherwise(-F.col("weight"))).alias(f"bit_{k}") for k in range(bits)]
-    block = lambda b: sum(
-        (F.when(F.col(f"bit_{b * BLOCK_BITS + k}") > 0, 1 << k).otherwise(0) for k in range(BLOCK_BITS)), F.lit(0)
-    )
-    return weights.groupBy("passage").agg(*signs).select("passage", F.array(*map(block, range(BLOCKS))).alias("blocks"))
+    blocks = [sum((F.when(F.col(f"bit_{b + k}") > 0, 1 << k).otherwise(0) for k in range(BLOCK_BITS)), F.lit(0)) for b in range(0, bits, BLOCK_BITS)]
+    return weights.groupBy("passage").agg(*signs).select("passage", F.array(*blocks).alias("blocks"))
 
 
 def _indexed(fingerprints: DataFrame) -> DataFrame:
@@ -63,14 +61,17 @@ def _similar_items(windows: DataFrame, items: DataFrame) -> DataFrame:
     weights = stored(_shingled(passages).groupBy("passage", "shingle").agg(F.count("*").alias("weight")), "passage-shingles")
     fingerprints = stored(_fingerprints(weights), "fingerprints")
 
-    side = lambda rows, name: _indexed(fingerprints.join(rows.distinct(), "passage")).select(
-        F.col("passage").alias(name), F.col("blocks").alias(f"{name}_blocks"), "block", "value"
-    )
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        indexed = _indexed(fingerprints.join(rows.distinct(), "passage"))
+        return indexed.select(F.col("passage").alias(name), F.col("blocks").alias(f"{name}_blocks"), "block", "value")
+
+    def of(rows: DataFrame, name: str, value: str) -> DataFrame:
+        return rows.withColumnRenamed("passage", name).withColumnRenamed(value, f"{name}_{value}")
+
     distance = F.aggregate(F.zip_with("window_blocks", "item_blocks", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
     near = side(windows, "window").join(side(items, "item"), ["block", "value"]).where(distance <= RADIUS).select("window", "item").distinct()
 
     total = weights.groupBy("passage").agg(F.sum("weight").alias("total"))
-    of = lambda rows, name, value: rows.withColumnRenamed("passage", name).withColumnRenamed(value, f"{name}_{value}")
     shared = (
         near.join(of(weights, "window", "weight"), "window")
         .join(of(weights, "item", "weight"), ["item", "shingle"])

@@ -159,6 +159,10 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
     return found.select(*((clean if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+
 def personal_data_report(documents: DataFrame) -> DataFrame:
     """Count and locate the personal data of every document; see ``find_personal_data``.
 
@@ -166,11 +170,9 @@ def personal_data_report(documents: DataFrame) -> DataFrame:
     commas, ``spans`` lists all spans that way.
     """
     found = find_personal_data(documents)
-    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
     base = F.filter("spans", lambda x: x.kind != TERM)
-    of = lambda name: F.size("spans") - F.size(F.array_remove(F.col("spans.kind"), name))
-    counts = [of(kind.name).cast("bigint").alias(f"n_{kind.name}") for kind in KINDS]
-    return found.select("row.doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    counts = [(F.size("spans") - F.size(F.array_remove(F.col("spans.kind"), kind.name))).cast("bigint").alias(f"n_{kind.name}") for kind in KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

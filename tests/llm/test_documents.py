@@ -179,8 +179,7 @@ def test_languages_of_unseen_texts(spark):
     """Made-up words from the syllables of three languages."""
     parts = {"en": ["the", "ing", "sh", "ow"], "de": ["sch", "ung", "ein", "ü"], "fr": ["eau", "tre", "ê", "ou"]}
     rng = random.Random(3)
-    make = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(40))
-    rows = [(k, make(lang), lang) for k, lang in enumerate(list(parts) * 40)]
+    rows = [(k, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(40)), lang) for k, lang in enumerate(list(parts) * 40)]
     docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !", None)], "doc_id bigint, text string, lang string")
     model = fit_language_model(docs.where("doc_id < 60"))
     found = {r.doc_id: (r.lang_pred, 0 <= r.score <= 1) for r in identify_languages(docs, model).collect()}
