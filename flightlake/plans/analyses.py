@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.operators import analyses
 from flightlake.sources.tables import read_table
 
-_MEASURES = """sum(cancelled) AS vuelos_cancelados, sum(CASE WHEN cancelled = 0 THEN 1 WHEN cancelled IS NOT NULL THEN 0 END)::BIGINT AS vuelos_realizados,
+MEASURES_SQL = """sum(cancelled) AS vuelos_cancelados, sum(CASE WHEN cancelled = 0 THEN 1 WHEN cancelled IS NOT NULL THEN 0 END)::BIGINT AS vuelos_realizados,
     count(*) AS vuelos_totales, avg(cancelled) * 100"""
 _REAL_DAY = "regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(flight_date AS DATE) IS NOT NULL"
 
 DAILY_ROUTE_CANCELLATIONS_SQL = f"""
-SELECT flight_date, origin, destination, {_MEASURES} AS porcentaje_promedio FROM landed_flights GROUP BY ALL"""
+SELECT flight_date, origin, destination, {MEASURES_SQL} AS porcentaje_promedio FROM landed_flights GROUP BY ALL"""
 
 CARRIER_MONTHLY_CANCELLATIONS_SQL = f"""
-SELECT substr(flight_date, 1, 7) AS mes, airline_code, {_MEASURES} AS porcentaje_cancelados FROM landed_flights GROUP BY ALL"""
+SELECT substr(flight_date, 1, 7) AS mes, airline_code, {MEASURES_SQL} AS porcentaje_cancelados FROM landed_flights GROUP BY ALL"""
 
 CANCELLATION_REASONS_SQL = """
 SELECT flight_date, cancellation_code, sum(cancelled) AS vuelos_cancelados,
