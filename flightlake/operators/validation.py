@@ -23,12 +23,13 @@ from flightlake.functions.records import (
     base64_text,
     decode_record,
     frame_record,
+    integral_bigint,
     json_kind,
     one_line,
     strict_json_valid,
     utf8_text,
 )
-from flightlake.schemas import EVENT_FIELDS, EVENT_SCHEMA
+from flightlake.schemas import EVENT_SCHEMA
 
 INVALID_BASE64 = "invalid_base64"
 INVALID_UTF8 = "invalid_utf8"
@@ -78,10 +79,23 @@ def classify_messages(messages: DataFrame, clock: Column, value: str = "value")
     )
 
 
+def _fitting(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.DoubleType):
+        return value
+    is_text = F.schema_of_variant(value) == "STRING"
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(is_text, text) if isinstance(dtype, T.StringType) else F.when(~is_text, integral_bigint(text))
+
+
 def parse_events(text: Column) -> list[Column]:
-    """The 14 event fields read from JSON object text (exact key names)."""
-    parsed = F.from_json(text, EVENT_SCHEMA)
-    return [parsed.getField(name).alias(name) for name in EVENT_FIELDS]
+    """The 14 event fields read from JSON object text (exact key names).
+
+    A value of another JSON kind than its field's is NULL, such as a number
+    for the airline or the text ``NaN`` for a flag; ``1234.0`` is an integer.
+    """
+    kinds = ", ".join(f"{f.name} {'double' if isinstance(f.dataType, T.DoubleType) else 'variant'}" for f in EVENT_SCHEMA.fields)
+    parsed = F.from_json(text, kinds, {"allowNonNumericNumbers": "false"})
+    return [_fitting(parsed.getField(f.name), f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields]
 
 
 def accepted_events(classified: DataFrame, text: str = "text") -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from flightlake.functions import event_to_json, format_day, parse_date_or_null
 from flightlake.operators.filters import DEFAULT_END, DEFAULT_START, checked_day
@@ -163,6 +162,7 @@ def extract_job(
     max_bytes: int = MAX_ARRAY_BYTES,
     multi_line: bool = True,
     null_tokens: Sequence[str] = (),
+    same_header: bool = False,
 ) -> ExtractRun:
     """Cut ``[start, end]`` out of the source CSV and write the survivors as
     JSON records (lines by default, bounded array files with ``as_array``),
@@ -171,9 +171,10 @@ def extract_job(
     ``multi_line=False`` reads a source without quoted line breaks as
     splittable files, so one large file is read by many tasks; with the
     default, fields may span lines and each file is read by one task.
-    ``null_tokens`` lists source texts that mean "missing" (see
-    :func:`scan_csv`)."""
-    scanned = scan_csv(spark, csv_path, multi_line=multi_line, null_tokens=null_tokens)
+    ``null_tokens`` lists source texts that mean "missing", and
+    ``same_header`` saves the pass that looks for different column orders
+    (see :func:`scan_csv`)."""
+    scanned = scan_csv(spark, csv_path, multi_line=multi_line, null_tokens=null_tokens, same_header=same_header)
     source, seen = _counter(type_known_columns(scanned), "source")
     kept, extracted = _counter(extract_range(source, start, end), "extracted")
     if as_array:
@@ -189,15 +190,17 @@ def extract_job(
 # --- publish ------------------------------------------------------------------
 
 
-def extract_events(checked: DataFrame, *, id_col: str = "file_id") -> DataFrame:
-    """Every element of every valid extract array as one flight event.
+#: What became of a message or extract file; the stream folder is partitioned by it.
+SENT = "sent"
 
-    ``checked`` comes from :func:`checked_arrays`. Columns: ``id_col``,
-    ``position`` and the 14 event fields. A missing source key fails the job,
-    naming it.
-    """
-    objs = element_objects(checked, id_col=id_col)
-    return objs.select(F.col(id_col), "position", *events_from_source_object(F.col("object")))
+
+def _publish(messages: DataFrame, target: str) -> tuple[int, int]:
+    """Append messages to the stream folder; returns how many were sent and how many rejected."""
+    seen = Observation("published")
+    sent = F.col("outcome") == SENT
+    counted = messages.observe(seen, F.count_if(sent).alias("sent"), F.count_if(~sent).alias("rejected"))
+    counted.write.mode("append").partitionBy("outcome").json(target)
+    return int(seen.get.get("sent", 0)), int(seen.get.get("rejected", 0))
 
 
 def publish_events(
@@ -212,11 +215,9 @@ def publish_events(
     """
     mid = message_id if message_id is not None else F.lit(None).cast("string")
     messages = events.select(
-        mid.alias("message_id"), F.col(key).cast("string").alias("key"), event_to_json().alias("value")
+        mid.alias("message_id"), F.col(key).cast("string").alias("key"), event_to_json().alias("value"), F.lit(SENT).alias("outcome")
     )
-    out, sent = _counter(messages, "sent")
-    out.write.mode("append").json(target)
-    return _rows(sent)
+    return _publish(messages, target)[0]
 
 
 @dataclass
@@ -232,23 +233,22 @@ def publish_events_job(
     """Append one keyed message per extract row object to the stream folder
     ``target``; ``message_id`` is the file id and the position in the file.
 
-    Each file is parsed once; the parsed files are kept (memory, spilling to
-    disk) for the two writes and released afterwards. Files that are not
-    valid JSON arrays publish nothing; their ids are written to the sibling
-    folder ``<target>_rejected_files`` and counted.
+    Files that are not valid JSON arrays publish nothing. The same write puts
+    their ids, as ``message_id``, into the partition ``outcome=rejected``,
+    which readers of the stream leave out. A source key missing from an object
+    fails the job, naming it.
     """
-    checked = checked_arrays(files, id_col=id_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sent = publish_events(
-            extract_events(checked, id_col=id_col),
-            target,
-            message_id=F.concat_ws(":", F.col(id_col).cast("string"), F.col("position").cast("string")),
-        )
-        bad, rejected = _counter(checked.where(~F.col("valid")).select(id_col), "rejected")
-        bad.write.mode("append").json(f"{target.rstrip('/')}_rejected_files")
-    finally:
-        checked.unpersist()
-    run = PublishRun(sent, _rows(rejected), target)
+    elements = element_objects(checked_arrays(files, id_col=id_col), id_col=id_col, with_invalid=True)
+    rejected = F.col("object").isNull()
+    events = elements.select(id_col, F.when(~rejected, F.col("position")).alias("position"), rejected.alias("rejected"),
+                             *events_from_source_object(F.col("object")))
+    messages = events.select(
+        F.concat_ws(":", F.col(id_col).cast("string"), F.col("position").cast("string")).alias("message_id"),
+        F.col("flight_date").alias("key"),
+        F.when(~F.col("rejected"), event_to_json()).alias("value"),
+        F.when(F.col("rejected"), REJECTED).otherwise(SENT).alias("outcome"),
+    )
+    run = PublishRun(*_publish(messages, target), target)
     log.info("publish: %d messages sent to %s; %d files were not valid JSON arrays",
              run.sent, target, run.rejected_files)
     return run
@@ -257,7 +257,7 @@ def publish_events_job(
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Published messages read back: ``message_id``, ``key``, the 14 event
     fields parsed from ``value``."""
-    msgs = spark.read.schema(MESSAGE_FILE_SCHEMA).json(path)
+    msgs = spark.read.schema(MESSAGE_FILE_SCHEMA).json(path).where(F.col("outcome") == SENT)
     return msgs.select("message_id", "key", *parse_events(F.col("value")))
 
 
@@ -273,6 +273,7 @@ MESSAGE_FILE_SCHEMA = T.StructType(
         T.StructField("message_id", T.StringType()),
         T.StructField("key", T.StringType()),
         T.StructField("value", T.StringType()),
+        T.StructField("outcome", T.StringType()),
     ]
 )
 
@@ -316,7 +317,7 @@ def ingest_job(
 ) -> IngestRun:
     """Consume published messages as a stream, validate and stamp each, land
     accepted events in the raw zone and quarantine the rest by error type."""
-    stream = spark.readStream.schema(MESSAGE_FILE_SCHEMA).json(messages_path)
+    stream = spark.readStream.schema(MESSAGE_FILE_SCHEMA).json(messages_path).where(F.col("outcome") == SENT)
     classified = classify_messages(stream, clock_column(clock))
     return _land(spark, classified, zones, available_now=available_now, record_id="message_id", data="value")
 

@@ -77,21 +77,6 @@ EXTRACT_SCHEMA = T.StructType(
     [f for f in SOURCE_SCHEMA.fields if f.name not in ("DEP_DELAY", "ARR_DELAY")]
 )
 
-# A message on the keyed stream: the flight date as key, the event JSON as value.
-MESSAGE_SCHEMA = T.StructType([T.StructField("key", _S), T.StructField("value", _S)])
-
-# A quarantined record in the error zone.
-ERROR_SCHEMA = T.StructType(
-    [
-        T.StructField("record_id", _S),
-        T.StructField("raw_data", _S),
-        T.StructField("processing_date", _S),
-        T.StructField("error_type", _S),
-    ]
-)
-
-ROLLUP_FIELDS = ("vuelos_cancelados", "vuelos_realizados", "vuelos_totales")
-
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("flight_date", _S),
@@ -118,12 +103,3 @@ DAILY_READBACK_SCHEMA = T.StructType(
     DAILY_SCHEMA.fields[1:] + [T.StructField("flight_date", T.DateType())]
 )
 MONTHLY_READBACK_SCHEMA = T.StructType(MONTHLY_SCHEMA.fields[1:] + [T.StructField("mes", _S)])
-
-# Records of one transform invocation, as the delivery service sends them.
-TRANSFORM_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("recordId", _S),
-        T.StructField("approximateArrivalTimestamp", _L),
-        T.StructField("data", _S),
-    ]
-)

@@ -46,6 +46,12 @@ def test_no_python_evaluation_in_any_query(spark, small_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, q.__name__
 
 
+def test_extract_files_are_parsed_once_and_not_shuffled(spark, small_dir):
+    for query in (files.extract_file_rows, files.invalid_extract_file_ids):
+        above_scan = _plan(query(spark, small_dir)).split("FileScan")[0]
+        assert above_scan.count("from_json") == 1 and "Exchange" not in above_scan
+
+
 def test_json_array_files_are_built_without_a_shuffle(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/flight_rows.parquet")
     plan = _plan(json_array_texts(rows, 1000))

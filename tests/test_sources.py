@@ -6,6 +6,8 @@ import glob
 import json
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlake.plans import files
 from flightlake.schemas import EXTRACT_SCHEMA, SOURCE_SCHEMA
@@ -61,6 +63,25 @@ def test_scan_csv_reads_listed_tokens_as_null(spark, workdir):
     assert kept.where("FL_DATE = 'N/A' OR AIRLINE_CODE = 'NA'").count() == 2
 
 
+def test_scan_csv_binds_columns_by_name_in_every_file(spark, workdir):
+    # Made-up files whose headers differ in order, and one that lacks a column.
+    for name, text in {"a b+c": "X,Y\n1,2\n", "b": "Y,X\n4,3\n", "c": "X\n5\n"}.items():
+        with open(f"{workdir}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = scan_csv(spark, f"{workdir}/*.csv")
+    assert sorted((r.X, r.Y) for r in rows.collect()) == [("1", "2"), ("3", "4"), ("5", None)]
+    with pytest.raises(Exception, match="(?i)header"):
+        scan_csv(spark, [f"{workdir}/a b+c.csv", f"{workdir}/b.csv"], same_header=True).collect()
+
+
+def test_large_extract_files_are_read(spark, workdir):
+    # A made-up array of 135 objects of one megabyte each.
+    with open(f"{workdir}/large.json", "w", encoding="utf-8") as file:
+        file.write("[" + ",".join(['{"a":"' + "x" * 1_000_000 + '"}'] * 135) + "]")
+    rows = scan_json_array(spark, f"{workdir}/large.json", T.StructType().add("a", "string"))
+    assert tuple(rows.agg(F.count("*"), F.sum(F.length("a"))).first()) == (135, 135_000_000)
+
+
 def test_scan_csv_golden_file_and_missing_column(spark, workdir):
     path = write_golden_csv(workdir)
     rows = scan_csv(spark, path).collect()
@@ -123,6 +144,14 @@ def test_parse_json_arrays_cases(spark):
         (4, '[{"a":1}, 2]'),
         (5, '{"FL_DATE":"2020-04-01"}'),
         (6, '[{"a":1}] x'),
+        (7, '[{"a":1}],[{"a":2}]'),
+        (8, '[{"a":1}]]'),
+        (9, "[{'a':1}]"),
+        (10, '[{"a":NaN}]'),
+        (11, '[{"a":1,"a":2}]'),
+        (12, ""),
+        (13, None),
+        (14, ' [ ] \n'),
     ]
     df = spark.createDataFrame(contents, "file_id bigint, content string")
     rows, invalid = parse_json_arrays(df, EXTRACT_SCHEMA)
@@ -132,7 +161,7 @@ def test_parse_json_arrays_cases(spark):
         (1, 1, "2020-04-02", None, None, None),
         (1, 2, "2020-04-02", None, None, None),
     ]
-    assert sorted(r[0] for r in invalid.collect()) == [3, 4, 5, 6]
+    assert sorted(r[0] for r in invalid.collect()) == [3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13]
 
 
 def test_scan_json_array_reads_each_file_whole(spark, workdir):

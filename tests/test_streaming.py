@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from flightlake.operators import rollups
-from flightlake.operators.validation import accepted_events, classify_records
+from flightlake.operators.validation import accepted_events, classify_records, parse_events
 from flightlake.plans import streams
 from flightlake.plans.jobs import Lake, read_error_zone, read_raw_zone, stream_ingest_job
 from flightlake.sources.tables import stream_path, table_path
@@ -54,6 +54,48 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, workdir):
     assert sum(r.rejected for r in runs) == errors.count()
 
 
+def test_values_of_another_kind_are_null(spark):
+    # Made-up events: numbers as text, text as numbers, an object, NaN as text.
+    texts = [
+        '{"airline": 5, "origin": {"a": 1}, "flight_number": 1234.0, "distance": 7, "cancelled": "NaN"}',
+        '{"airline": "5", "origin": "", "flight_number": "12", "distance": "7", "cancelled": 1.0}',
+        '{"airline": null, "flight_number": 12.5, "Distance": 7, "cancelled": true}',
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(*parse_events(F.col("text")))
+    got = rows.select("airline", "origin", "flight_number", "distance", "cancelled").collect()
+    assert [tuple(r) for r in got] == [(None, None, 1234, 7.0, None), ("5", "", None, None, 1.0), (None, None, None, None, None)]
+
+
+def test_ingest_with_a_transform_of_its_own(spark, small_dir, workdir):
+    def without_text(records):
+        return classify_records(records).withColumn("text", F.when(F.col("error_type").isNull(), F.lit('{"airline": "X"}')))
+
+    lake = Lake(workdir)
+    run = stream_ingest_job(spark, stream_path(table_path(small_dir, "stream_records")), lake.zones(), transform=without_text)
+    landed = read_raw_zone(spark, lake.raw)
+    assert run.landed == landed.where("airline = 'X' AND flight_date IS NULL").count() == _batch_accepted(spark, small_dir).count()
+
+
+def test_continuous_ingest_lands_files_that_arrive_while_it_runs(spark, small_dir, workdir):
+    records = spark.read.parquet(table_path(small_dir, "stream_records"))
+    source, lake = f"{workdir}/source", Lake(f"{workdir}/lake")
+    halves = records.randomSplit([0.5, 0.5], seed=1)
+    halves[0].write.parquet(source)
+    run = stream_ingest_job(spark, source, lake.zones(), available_now=False, interval="1 second")
+    try:
+        for query in run.queries:
+            query.processAllAvailable()
+        assert read_raw_zone(spark, lake.raw).count() == accepted_events(classify_records(halves[0])).count()
+        halves[1].write.mode("append").parquet(source)
+        for query in run.queries:
+            query.processAllAvailable()
+    finally:
+        for query in run.queries:
+            query.stop()
+    assert not any(query.isActive or query.exception() for query in run.queries)
+    assert normalized(spark_rows(read_raw_zone(spark, lake.raw))) == normalized(spark_rows(_batch_accepted(spark, small_dir)))
+
+
 def test_streaming_rollups_equal_batch_rollups(spark, small_dir):
     batch = _batch_accepted(spark, small_dir)
     daily = streams.streaming_daily_cancellations(spark, small_dir)
