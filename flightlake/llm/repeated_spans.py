@@ -1,9 +1,10 @@
 """Remove long byte strings that an earlier document already has.
 
 Every string of ``SPAN_BYTES`` bytes has an anchor: the smallest hash among
-the shorter strings inside it. Equal strings have equal anchors, and one
-anchor serves many neighbouring strings. So documents first meet on their few
-anchors, and only strings whose anchor two documents share are compared.
+the shorter strings inside it. Equal strings have equal anchors, and
+neighbouring strings with one anchor form a piece. Documents first meet on
+their pieces: a piece that an earlier document has too is a repeat as a whole.
+Single strings are compared only where pieces with one anchor differ.
 """
 
 from __future__ import annotations
@@ -40,27 +41,43 @@ def _anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return start, least[start]
 
 
-def _anchors_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchor, hash and place of each piece, and the number ``n`` of strings that start in it."""
     for batch in batches:
         for block in blocks(batch.column("text")):
             start, anchor = _anchors(block)
-            cuts = np.searchsorted(start, block.bounds)
-            own = [np.unique(anchor[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-            rows = pa.array(np.repeat(np.arange(block.first, block.first + block.count), [len(x) for x in own]))
-            keys = [batch.column(c).take(rows) for c in ("doc_id", "text_hash")]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own).view(np.int64)), *keys], ["anchor", "doc_id", "text_hash"])
+            new = np.ones(len(start), bool)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (np.diff(start) > 1)
+            first = np.flatnonzero(new)
+            n, at = np.diff(np.append(first, len(start))), start[first]
+            piece = range_hashes(block.data, at, at + n + SPAN_BYTES - 1)
+            document = np.searchsorted(block.bounds, at, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(anchor[first].view(np.int64)),
+                    pa.array(piece.view(np.int64)),
+                    *(batch.column(c).take(pa.array(document + block.first)) for c in ("doc_id", "text_hash")),
+                    pa.array((at - block.bounds[document]).astype(np.int32)),
+                    pa.array(n.astype(np.int32)),
+                ],
+                ["anchor", "piece", "doc_id", "text_hash", "at", "n"],
+            )
+
+
+def _runs(pieces: pa.ListScalar, repeated: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Places and string counts of a document's pieces that are repeats, or that are not."""
+    at, n, known = (pieces.values.field(c).to_numpy(zero_copy_only=False) for c in ("at", "n", "repeated"))
+    return at[known == repeated].astype(np.int64), n[known == repeated].astype(np.int64)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of the strings whose anchor is shared."""
+    """Hash and place of the strings in pieces that are not known to be repeats."""
     for batch in batches:
-        shared = batch.column("anchors")
         for block in blocks(batch.column("text")):
-            start, anchor = _anchors(block)
-            cuts = np.searchsorted(start, block.bounds)
-            own = [shared[block.first + k].values.to_numpy().view(np.uint64) for k in range(block.count)]
-            meets = np.concatenate([np.isin(anchor[i:j], keys) for i, j, keys in zip(cuts[:-1], cuts[1:], own, strict=True)])
-            at = start[meets]
+            runs = [_runs(batch.column("pieces")[block.first + k], False) for k in range(block.count)]
+            first = np.concatenate([at + start for (at, _), start in zip(runs, block.bounds[:-1], strict=True)])
+            n = np.concatenate([n for _, n in runs])
+            at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
             document = np.searchsorted(block.bounds, at, "right") - 1
             string = pa.array(range_hashes(block.data, at, at + SPAN_BYTES).view(np.int64))
             keys = [batch.column(c).take(pa.array(document + block.first)) for c in ("doc_id", "text_hash")]
@@ -69,13 +86,16 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left of each text without the strings that start at ``starts``."""
+    """What is left of each text without its repeated pieces and the strings that start at ``starts``."""
     for batch in batches:
         rows = []
-        for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
+        for text, pieces, starts in zip(*(batch.column(c) for c in ("text", "pieces", "starts")), strict=True):
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            at = starts.values.to_numpy()
-            edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + SPAN_BYTES, minlength=len(data) + 1)
+            at, n = _runs(pieces, True)
+            if starts.is_valid:
+                own = starts.values.to_numpy()
+                at, n = np.concatenate([at, own]), np.concatenate([n, np.ones(len(own), np.int64)])
+            edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + n + SPAN_BYTES - 1, minlength=len(data) + 1)
             gone = np.cumsum(edges)[:-1] > 0
             rows.append((int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()), data[~gone].tobytes()))
         removed, spans, kept = zip(*rows, strict=True) if rows else ((), (), ())
@@ -108,16 +128,25 @@ def without_repeated_spans(documents: DataFrame) -> DataFrame:
     lost = texts.join(copies, key).dropDuplicates(key).select(*key, F.octet_length("text").cast("bigint").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"), F.lit(b"").alias("kept"))
     texts = texts.join(copies, key, "left_anti")
 
-    by_anchor = Window.partitionBy("anchor")
-    anchors = texts.mapInArrow(_anchors_by_document, "anchor bigint, doc_id bigint, text_hash bigint")
-    shared = anchors.select("*", F.min("doc_id").over(by_anchor).alias("first"), F.max("doc_id").over(by_anchor).alias("last"))
-    shared = stored(shared.where("first < last").groupBy(*key).agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
+    pieces = texts.mapInArrow(_pieces, "anchor bigint, piece bigint, doc_id bigint, text_hash bigint, at int, n int")
+    same_anchor, same_piece = Window.partitionBy("anchor"), Window.partitionBy("anchor", "piece")
+    pieces = pieces.select(
+        *key,
+        "at",
+        "n",
+        (F.col("doc_id") > F.min("doc_id").over(same_piece)).alias("repeated"),
+        (F.min("piece").over(same_anchor) < F.max("piece").over(same_anchor)).alias("differs"),
+        (F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)).alias("shared"),
+    )
+    # Of equal pieces the first document's stands for all when strings are compared.
+    pieces = pieces.where("repeated OR (differs AND shared)").groupBy(*key).agg(F.collect_list(F.struct("at", "n", "repeated")).alias("pieces"))
+    meeting = stored(texts.join(pieces, key).dropDuplicates(key), "meeting-texts")
 
-    meeting = stored(texts.join(shared, key).dropDuplicates(key), "meeting-texts")
     strings = meeting.mapInArrow(_strings, "string bigint, doc_id bigint, text_hash bigint, at int")
     first = F.min("doc_id").over(Window.partitionBy("string"))
     repeats = strings.withColumn("first", first).where("first < doc_id").groupBy(*key).agg(F.collect_list("at").alias("starts"))
-    cut = meeting.select(*key, "text").join(repeats, key).mapInArrow(_cut, "doc_id bigint, text_hash bigint, n_removed bigint, n_spans bigint, kept binary")
+    cut = meeting.join(repeats, key, "left").where("starts IS NOT NULL OR exists(pieces, piece -> piece.repeated)")
+    cut = cut.select(*key, "text", "pieces", "starts").mapInArrow(_cut, "doc_id bigint, text_hash bigint, n_removed bigint, n_spans bigint, kept binary")
     return cut.union(lost)
 
 
