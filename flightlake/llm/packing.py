@@ -6,6 +6,10 @@ credit has grown to a whole block, and what is left over carries on to the
 next window. Block ``k`` of a queue of ``n`` is therefore due after the
 fraction ``(k + 1/2) / n`` of the stream, whatever partition it lies in, so
 the turns of all queues follow from counts, without a pass over the stream.
+
+What remains of a source's documents after their full blocks is lined up and
+cut into blocks too, and what then remains of the sources once more. So short
+documents and small sources have their turns all along the stream.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ END_OF_DOCUMENT = 2
 TASK_ROWS = 50_000
 
 _SCHEMA = "doc_id bigint, source string, doc_tokens bigint, block_crcs array<bigint>, rest binary"
+_PIECE = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
 
 
 def _tokenized(path: str):
@@ -82,10 +87,24 @@ def _running(rows: DataFrame, group: list[str], part: Column, order: list[str],
     )
 
 
-def _in_turn(rows: DataFrame, due: Column, size: str, parts: int) -> DataFrame:
-    """Put rows in the order in which they are due and add where each one starts as ``position``."""
-    rows = rows.withColumn("due", due)
-    return _running(rows, [], F.floor(F.col("due") * parts), ["due", "source", "doc_id", "start", "tie"], size, "position")
+def _cut(rows: DataFrame) -> DataFrame:
+    """Cut rows of less than a block where a block of their queue ends."""
+    first = F.least(F.col("length"), BLOCK_TOKENS - F.col("place") % BLOCK_TOKENS)
+    parts = F.array(F.struct(F.lit(0).cast("bigint").alias("at"), first.alias("n")), F.struct(first.alias("at"), (F.col("length") - first).alias("n")))
+    return rows.withColumn("cut", F.explode(F.filter(parts, lambda x: x.n > 0))).select(
+        *(c for c in rows.columns if c not in ("start", "length", "place", "rest")),
+        (F.col("start") + F.col("cut.at")).alias("start"),
+        F.col("cut.n").alias("length"),
+        (F.col("place") + F.col("cut.at")).alias("place"),
+        F.expr("substring(rest, cast(4 * cut.at + 1 AS int), cast(4 * cut.n AS int))").alias("rest"),
+    )
+
+
+def _due(queue: str, blocks_in_queue: Column) -> list[Column]:
+    """Columns of a piece that is ready for its turn; a last block that is not full comes after all others."""
+    block = F.expr(f"place div {BLOCK_TOKENS}")
+    due = F.when(block < blocks_in_queue, (block + 0.5) / F.greatest(blocks_in_queue, F.lit(1))).otherwise(1.0)
+    return [*(F.col(c) for c in _PIECE), F.lit(queue).alias("queue"), "source", "place", due.alias("due")]
 
 
 def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -98,9 +117,9 @@ def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     ``length`` in the document, ``ids_crc32`` of its little-endian 32-bit ids,
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
 
-    Full blocks come first and fill sequences exactly. What remains of the
-    documents follows in the same mixture and is cut where a sequence ends, so
-    only the very last sequence is not full.
+    Any stretch of the stream holds the sources in their shares of all tokens,
+    up to a few blocks of each. Documents are cut where a block ends. Only the
+    very last sequence is not full.
     """
     columns = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.col("source").cast("string"))
     tokenized = stored(columns.mapInArrow(_tokenized(tokenizer), _SCHEMA), "tokenized")
@@ -110,38 +129,31 @@ def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     rows = tokenized.withColumn("tie", F.xxhash64("block_crcs", "rest"))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
 
-    queued = rows.drop("rest").where(F.size("block_crcs") > 0).withColumn("size", F.size("block_crcs"))
-    queued = _running(queued, ["source"], part, ["doc_id", "tie"], "size", "queue")
-    full = queued.select("*", F.posexplode("block_crcs").alias("block", "ids_crc32")).select(
-        "doc_id", "source", "doc_tokens", "ids_crc32", "tie", "queue", "queue_total", "block", (F.col("block") * BLOCK_TOKENS).cast("bigint").alias("start")
+    full = rows.drop("rest").where(F.size("block_crcs") > 0).withColumn("size", F.size("block_crcs"))
+    full = _running(full, ["source"], part, ["doc_id", "tie"], "size", "before_it")
+    full = full.select("*", F.posexplode("block_crcs").alias("block", "ids_crc32")).withColumns(
+        {
+            "start": (F.col("block") * BLOCK_TOKENS).cast("bigint"),
+            "length": F.lit(BLOCK_TOKENS).cast("bigint"),
+            "place": (F.col("before_it") + F.col("block")) * BLOCK_TOKENS,
+        }
     )
-    due = (F.col("queue") + F.col("block") + 0.5) / F.col("queue_total")
-    full = _in_turn(full.withColumn("length", F.lit(BLOCK_TOKENS).cast("bigint")), due, "length", 1 + n_blocks // TASK_ROWS)
 
     ends = rows.drop("block_crcs").where(F.octet_length("rest") > 0)
     ends = ends.withColumn("length", (F.octet_length("rest") / 4).cast("bigint")).withColumn("start", F.col("doc_tokens") - F.col("length"))
-    ends = _running(ends, ["source"], part, ["doc_id", "tie"], "length", "queue")
-    ends = _in_turn(ends, (F.col("queue") + F.col("length") / 2) / F.col("queue_total"), "length", parts)
-    ends = ends.withColumn("position", F.col("position") + n_blocks * BLOCK_TOKENS)
-    ends = ends.withColumn("room", F.lit(SEQUENCE_TOKENS) - F.col("position") % SEQUENCE_TOKENS)
-    starts = F.when(F.col("room") < F.col("length"), F.array(F.lit(0).cast("bigint"), "room")).otherwise(F.array(F.lit(0).cast("bigint")))
-    ends = ends.withColumn("at", F.explode(starts)).withColumn("n", F.when(F.col("at") > 0, F.col("length") - F.col("at")).otherwise(F.least("length", "room")))
-    pieces = ends.select(
-        "doc_id",
-        (F.col("start") + F.col("at")).alias("start"),
-        F.col("n").alias("length"),
-        F.expr("crc32(substring(rest, cast(4 * at + 1 AS int), cast(4 * n AS int)))").alias("ids_crc32"),
-        "doc_tokens",
-        (F.col("position") + F.col("at")).alias("position"),
-    )
-    return (
-        full.select(*pieces.columns)
-        .union(pieces)
-        .select(
-            *pieces.columns[:-1],
-            F.expr(f"position div {SEQUENCE_TOKENS}").alias("sequence_id"),
-            (F.col("position") % SEQUENCE_TOKENS).alias("offset"),
-        )
+    ends = _cut(_running(ends, ["source"], part, ["doc_id", "tie"], "length", "place")).withColumn("blocks", F.expr(f"place_total div {BLOCK_TOKENS}"))
+    over = F.col("place") >= F.col("blocks") * BLOCK_TOKENS
+    ends = stored(ends.withColumn("ids_crc32", F.crc32("rest")).withColumn("rest", F.when(over, F.col("rest"))).drop("place_total"), "document-ends")
+
+    last = ends.where("rest IS NOT NULL").drop("place", "blocks", "ids_crc32")
+    last = _cut(_running(last, [], part, ["doc_id", "tie", "start"], "length", "place")).withColumn("ids_crc32", F.crc32("rest"))
+
+    pieces = full.select(_due("full", F.col("before_it_total")))
+    pieces = pieces.union(ends.where("rest IS NULL").select(_due("ends", F.col("blocks"))))
+    pieces = stored(pieces.union(last.withColumn("source", F.lit(None).cast("string")).select(_due("last", F.expr(f"place_total div {BLOCK_TOKENS}")))), "pieces")
+    turns = F.floor(F.col("due") * (1 + (n_rows + n_blocks) // TASK_ROWS))
+    return _running(pieces, [], turns, ["due", "queue", "source", "place"], "length", "position").select(
+        *_PIECE, F.expr(f"position div {SEQUENCE_TOKENS}").alias("sequence_id"), (F.col("position") % SEQUENCE_TOKENS).alias("offset")
     )
 
 

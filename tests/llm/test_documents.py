@@ -17,7 +17,7 @@ from flightlake.llm.decontamination import benchmark_leaks
 from flightlake.llm.encoders import piece_encoder, tokenizer_path, word_encoder
 from flightlake.llm.language_id import UNKNOWN, fit_language_model, identify_languages
 from flightlake.llm.near_dedup import near_duplicates
-from flightlake.llm.packing import SEQUENCE_TOKENS, packed_pieces
+from flightlake.llm.packing import BLOCK_TOKENS, SEQUENCE_TOKENS, packed_pieces
 from flightlake.llm.pii import TERM, personal_data_report, without_personal_data
 from flightlake.llm.quality import quality_verdicts
 from flightlake.llm.repeated_spans import without_repeated_spans
@@ -120,6 +120,21 @@ def test_packed_pieces_hold_every_token_once(documents):
     assert all(ends[s] == SEQUENCE_TOKENS for s in range(len(ends) - 1))
 
 
+def test_sources_of_short_documents_are_packed_all_along(spark):
+    rows = [(k, " ".join(_prose(k, 2500)), "long") for k in range(12)] + [(100 + k, " ".join(_prose(k, 60)), "short") for k in range(200)]
+    rows += [(1000 + k, " ".join(_prose(k, 25)), f"small {k}") for k in range(200)]
+    source = {k: name.split()[0] for k, _, name in rows}
+    pieces = packed_pieces(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), WORDS).collect()
+    total = Counter()
+    for r in pieces:
+        total[source[r.doc_id]] += r.length
+    so_far, everything = Counter(), sum(total.values())
+    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
+        so_far[source[r.doc_id]] += r.length
+        assert all(abs(so_far[name] - total[name] * sum(so_far.values()) / everything) <= 3 * BLOCK_TOKENS for name in total)
+    assert everything > 10 * SEQUENCE_TOKENS and min(total.values()) > SEQUENCE_TOKENS
+
+
 def test_repeated_spans_equal_all_strings(documents):
     found = {r.doc_id: r for r in without_repeated_spans(documents).collect()}
     seen: set[bytes] = set()
