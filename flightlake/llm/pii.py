@@ -38,8 +38,8 @@ TERM = "term"
 
 #: Words are looked for this many characters to either side of a value.
 CONTEXT_CHARS = 60
-#: A word reveals a value if it was seen with it in at least so many different contexts ...
-MIN_CONTEXTS = 3
+#: A word reveals a value if it was seen with it in at least so many different texts ...
+MIN_TEXTS = 3
 #: ... and tells at least this share of the value's information content.
 DISCLOSURE = 0.9
 _TERMS = r"[\p{L}\p{N}]{3,}"
@@ -92,19 +92,20 @@ def personal_spans(text: Column) -> Column:
 def revealing_terms(texts: DataFrame) -> DataFrame:
     """Words of the corpus that give a value away: ``value``, ``term`` and ``disclosure``.
 
-    ``texts`` has ``text`` and its ``spans``. Equal contexts count once, so
-    copies of a document are no evidence. Words are compared in lower case.
+    ``texts`` has every ``text`` once, with its ``spans``, so copies of a
+    document are no evidence for a word and none against it. Words are
+    compared in lower case.
     """
     value = texts.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
     before = F.regexp_replace(F.expr(f"substring(text, greatest(span.start - {CONTEXT_CHARS}, 0) + 1, least(span.start, {CONTEXT_CHARS}))"), r"^\S+", "")
     after = F.regexp_replace(F.expr(f"substring(text, span.end + 1, {CONTEXT_CHARS})"), r"\S+$", "")
-    contexts = value.select(F.col("span.value").alias("value"), F.lower(F.concat(before, F.lit(" "), after)).alias("context")).distinct()
-    near = contexts.select("value", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(_TERMS), F.lit(0)))).alias("term"))
-    near = stored(near.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS), "near-terms")
+    contexts = value.select("text", F.col("span.value").alias("value"), F.lower(F.concat(before, F.lit(" "), after)).alias("context"))
+    near = contexts.select("text", "value", F.explode(F.regexp_extract_all("context", F.lit(_TERMS), F.lit(0))).alias("term")).distinct()
+    near = stored(near.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_TEXTS), "near-terms")
 
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERMS), F.lit(0)))).alias("term"))
     spread = words.join(near.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    frequency = contexts.groupBy("value").agg(F.count("*").alias("n_value"))
+    frequency = contexts.select("text", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     total = texts.agg((F.count("*") + F.lit(1)).alias("n"))
     known = near.join(spread, "term").join(frequency, "value").join(F.broadcast(total))
     n_term = F.greatest("n_term", "together")
@@ -120,16 +121,16 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     found in the same text.
     """
     texts = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("spans", personal_spans(F.col("text")))
-    revealing = stored(revealing_terms(texts.select("text", "spans")), "revealing-terms")
+    distinct = stored(texts.select("text").distinct().withColumn("spans", personal_spans(F.col("text"))), "distinct-texts")
+    revealing = stored(revealing_terms(distinct), "revealing-terms")
 
-    values = texts.where(F.size("spans") > 0).select(F.xxhash64("text").alias("text_hash"), F.explode("spans.value").alias("value"))
+    values = distinct.where(F.size("spans") > 0).select(F.xxhash64("text").alias("text_hash"), F.explode("spans.value").alias("value"))
     terms = values.join(revealing, "value").groupBy("text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
     terms = stored(terms, "terms-by-text")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
     revealed = F.when(F.col("terms").isNotNull(), _located(F.col("text"), pattern, len(KINDS), TERM)).otherwise(F.array().cast(_SPANS))
     return (
-        texts.withColumn("text_hash", F.xxhash64("text"))
+        texts.withColumns({"spans": personal_spans(F.col("text")), "text_hash": F.xxhash64("text")})
         .join(terms, "text_hash", "left")
         .select("row", "text", F.array_sort(F.concat("spans", revealed), _by_start).alias("spans"))
     )

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flightlake.llm.decontamination import benchmark_leaks
 from flightlake.llm.encoders import piece_encoder, tokenizer_path, word_encoder
@@ -180,11 +181,12 @@ def test_personal_data(spark):
     assert clean[1].text == "card [CARD] not 4111 1111 1111 1112; call [PHONE]" and clean[3].text is None and clean[1].value == "x"
 
 
-def test_words_that_reveal_a_value_are_removed(spark):
+@pytest.mark.parametrize("copies", [1, 100])
+def test_words_that_reveal_a_value_are_removed(spark, copies):
     """The phone number and the nickname are made up for the test."""
     rows = [(k, f"{' '.join(_prose(k, 6))} zorblax +1 (555) 010-7777 {' '.join(_prose(k + 50, 6))}") for k in range(5)]
     rows += [(k, " ".join(_prose(k, 60))) for k in range(100, 300)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     found = {r.doc_id: r.spans for r in personal_data_report(docs).collect()}
     assert all(f"{TERM}:" in found[k] for k in range(5)) and not any(found[k] for k in range(100, 300))
     assert not without_personal_data(docs).where("text LIKE '%zorblax%' OR text LIKE '%7777%'").count()
