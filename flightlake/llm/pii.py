@@ -1,14 +1,15 @@
 """Find and remove personal data, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. A word
-near such a value can reveal it even when the value itself is gone: if it
-appears in the corpus only where that value does. How much a word tells about
+in the same text can reveal such a value even when the value itself is gone:
+if it appears in the corpus only where that value does. How much a word tells about
 a value is their pointwise mutual information, as a share of all there is to
 tell about the value; words above ``DISCLOSURE`` are removed with it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,12 +37,12 @@ KINDS = (
 )
 TERM = "term"
 
-#: Words are looked for this many characters to either side of a value.
-CONTEXT_CHARS = 60
-#: A word reveals a value if it was seen with it in at least so many different texts ...
+#: A word reveals a value if it was seen with it in at least so many texts that are no near duplicates ...
 MIN_TEXTS = 3
 #: ... and tells at least this share of the value's information content.
 DISCLOSURE = 0.9
+#: Texts are near duplicates if they agree in one of so many bands of so many smallest shingle hashes.
+BANDS, BAND_HASHES = 8, 3
 _TERMS = r"[\p{L}\p{N}]{3,}"
 _SPANS = "array<struct<start: int, end: int, rank: int, kind: string, value: string>>"
 
@@ -89,27 +90,57 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*(_found(text, rank, kind) for rank, kind in enumerate(KINDS)))
 
 
+def _replaced(spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with ``mark`` of each span in its place; overlapping spans are replaced as one, by the first one's mark."""
+
+    def add(state: Column, span: Column) -> Column:
+        kept = F.substring("text", state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
+        return F.struct(F.greatest(state.at, span.end).alias("at"), F.concat(state.out, kept, F.when(span.start < state.at, "").otherwise(mark(span))).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, start, add, lambda state: F.concat(state.out, F.substring("text", state.at + 1, F.length("text"))))
+
+
+def _edited_copies(texts: DataFrame) -> DataFrame:
+    """Give texts that share most of their five-word shingles the same ``group``.
+
+    Such texts agree in one of ``BANDS`` bands of smallest hashes; a group is
+    named by the smallest ``text_hash`` that a text meets in its bands.
+    """
+    worded = texts.select("text_hash", F.split(F.lower("rest"), r"\s+").alias("words"))
+    places = worded.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 5, F.lit(0)))))
+    shingles = places.select("text_hash", F.xxhash64(*(F.get("words", F.col("at") + k) for k in range(5))).alias("shingle"))
+    least = shingles.groupBy("text_hash").agg(*(F.min(F.xxhash64("shingle", F.lit(k))).alias(f"least_{k}") for k in range(BANDS * BAND_HASHES)))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(F.col(f"least_{b * BAND_HASHES + k}") for k in range(BAND_HASHES))) for b in range(BANDS)))
+    placed = stored(least.select("text_hash", F.explode(bands).alias("band")), "bands-of-texts")
+    first = placed.groupBy("band").agg(F.min("text_hash").alias("first"))
+    return placed.join(first, "band").groupBy("text_hash").agg(F.min("first").alias("group"))
+
+
 def revealing_terms(texts: DataFrame) -> DataFrame:
     """Words of the corpus that give a value away: ``value``, ``term`` and ``disclosure``.
 
-    ``texts`` has every ``text`` once, with its ``spans``, so copies of a
-    document are no evidence for a word and none against it. Words are
+    ``texts`` has every text once: its ``text_hash``, its distinct ``values``
+    and, as ``rest``, what else it says. So copies of a document are no
+    evidence for a word and none against it. Edited copies share most of their
+    words whatever these mean, so a word must be seen with a value in texts
+    that are no near duplicates. A value's company is all words of its texts,
     compared in lower case.
     """
-    value = texts.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-    before = F.regexp_replace(F.expr(f"substring(text, greatest(span.start - {CONTEXT_CHARS}, 0) + 1, least(span.start, {CONTEXT_CHARS}))"), r"^\S+", "")
-    after = F.regexp_replace(F.expr(f"substring(text, span.end + 1, {CONTEXT_CHARS})"), r"\S+$", "")
-    contexts = value.select("text", F.col("span.value").alias("value"), F.lower(F.concat(before, F.lit(" "), after)).alias("context"))
-    near = contexts.select("text", "value", F.explode(F.regexp_extract_all("context", F.lit(_TERMS), F.lit(0))).alias("term")).distinct()
-    near = stored(near.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_TEXTS), "near-terms")
-
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERMS), F.lit(0)))).alias("term"))
-    spread = words.join(near.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    frequency = contexts.select("text", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+    terms = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("rest"), F.lit(_TERMS), F.lit(0)))).alias("term")
+    value = texts.where(F.size("values") > 0).select("text_hash", "rest", F.explode("values").alias("value"))
+    frequency = value.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= MIN_TEXTS)
+    frequency = stored(frequency, "frequent-values")
+    value = stored(value.join(frequency.select("value"), "value"), "texts-of-frequent-values")
+    alike = _edited_copies(value.select("text_hash", "rest").distinct())
+    near = value.join(alike, "text_hash").select("value", "group", terms).groupBy("value", "term", "group").agg(F.count("*").alias("n"))
+    near = near.groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("n_groups"))
+    near = stored(near.where(F.col("n_groups") >= MIN_TEXTS).drop("n_groups"), "near-terms")
+
+    spread = texts.select(terms).join(near.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
     total = texts.agg((F.count("*") + F.lit(1)).alias("n"))
     known = near.join(spread, "term").join(frequency, "value").join(F.broadcast(total))
-    n_term = F.greatest("n_term", "together")
-    told = F.log(F.col("together") * F.col("n") / (n_term * F.col("n_value"))) / F.log(F.col("n") / F.least("n_value", F.col("n") - 1))
+    told = F.log(F.col("together") * F.col("n") / (F.col("n_term") * F.col("n_value"))) / F.log(F.col("n") / F.least("n_value", F.col("n") - 1))
     return known.select("value", "term", told.alias("disclosure")).where(F.col("disclosure") >= DISCLOSURE)
 
 
@@ -121,10 +152,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     found in the same text.
     """
     texts = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    distinct = stored(texts.select("text").distinct().withColumn("spans", personal_spans(F.col("text"))), "distinct-texts")
+    distinct = texts.select("text").distinct().withColumn("spans", F.array_sort(personal_spans(F.col("text")), _by_start))
+    rest = F.when(F.size("spans") > 0, _replaced(F.col("spans"), lambda span: F.lit(" "))).otherwise(F.col("text"))
+    distinct = stored(distinct.select(F.xxhash64("text").alias("text_hash"), F.array_distinct("spans.value").alias("values"), rest.alias("rest")), "distinct-texts")
     revealing = stored(revealing_terms(distinct), "revealing-terms")
 
-    values = distinct.where(F.size("spans") > 0).select(F.xxhash64("text").alias("text_hash"), F.explode("spans.value").alias("value"))
+    values = distinct.where(F.size("values") > 0).select("text_hash", F.explode("values").alias("value"))
     terms = values.join(revealing, "value").groupBy("text_hash").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
     terms = stored(terms, "terms-by-text")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
@@ -149,13 +182,10 @@ def without_personal_data(documents: DataFrame) -> DataFrame:
     """
     found = find_personal_data(documents)
 
-    def add(state: Column, span: Column) -> Column:
-        kept = F.substring("text", state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
-        mark = F.when((span.start < state.at) | (span.kind == TERM), "").otherwise(F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
-        return F.struct(F.greatest(state.at, span.end).alias("at"), F.concat(state.out, kept, mark).alias("out"))
+    def mark(span: Column) -> Column:
+        return F.when(span.kind == TERM, "").otherwise(F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", start, add, lambda state: F.concat(state.out, F.substring("text", state.at + 1, F.length("text"))))
+    clean = _replaced(F.col("spans"), mark)
     clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("row.text"))
     return found.select(*((clean if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
 

@@ -192,6 +192,15 @@ def test_words_that_reveal_a_value_are_removed(spark, copies):
     assert not without_personal_data(docs).where("text LIKE '%zorblax%' OR text LIKE '%7777%'").count()
 
 
+def test_a_name_far_from_its_value_is_removed(spark):
+    """The phone numbers and the nickname are made up for the test. Edited copies of a text keep their words."""
+    rows = [(k, f"zorblax wrote: {' '.join(_prose(k, 100))} call +1 (555) 010-7777") for k in range(5)]
+    rows += [(k, f"wrote: {' '.join(_prose(k, 60))} call") for k in range(100, 300)]
+    rows += [(k, f"{' '.join(_prose(400, 100))} edited{k} +1 (555) 010-8888") for k in range(400, 405)]
+    clean = {r.doc_id: r.text for r in without_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(clean[k] == text.replace("zorblax", "").replace("+1 (555) 010-7777", "[PHONE]").replace("+1 (555) 010-8888", "[PHONE]") for k, text in rows)
+
+
 def test_languages_of_unseen_texts(spark):
     """Made-up words from the syllables of three languages."""
     parts = {"en": ["the", "ing", "sh", "ow"], "de": ["sch", "ung", "ein", "ü"], "fr": ["eau", "tre", "ê", "ou"]}
