@@ -1,8 +1,8 @@
 """Turn a raw document table into training sequences.
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, data_dir)``
-and returns the documents it keeps, with all their columns; the last one
-returns the pieces of the packed sequences.
+and returns the documents it keeps, with all their columns and a key of each
+row's own; the last one returns the pieces of the packed sequences.
 """
 
 from __future__ import annotations
@@ -20,24 +20,46 @@ from flightlake.llm.storage import stored
 from flightlake.sources.tables import read_table
 
 
+#: Column with a key of each row's own, as ids can be missing or repeated.
+ROW = "corpus_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Give every row a key, written once so that it stays the same, unless an earlier stage has."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their row's key for an id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the documents whose ids ``rejected`` lists. Rows without an id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows whose keys ``rejected`` lists as ``doc_id``."""
+    rejected = stored(rejected.select(F.col("doc_id").alias(ROW)).distinct(), "rejected")
+    return docs.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _without(docs, quality_verdicts(docs, tokenizer_path("piece_bpe_32k.model")).where("NOT kept"))
+    docs = _keyed(docs)
+    return _without(docs, quality_verdicts(_by_row(docs), tokenizer_path("piece_bpe_32k.model")).where("NOT kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep the document with the smallest id of each group of near duplicates; rows without an id come last."""
+    docs = _keyed(docs)
+    groups = near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = stored(groups.join(docs.select(ROW, F.col("doc_id").cast("bigint").alias("doc_id")), ROW), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return _without(docs, groups.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return _without(docs, benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    docs = _keyed(docs)
+    return _without(docs, benchmark_leaks(_by_row(docs), read_table(spark, data_dir, "benchmark")))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
