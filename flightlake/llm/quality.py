@@ -27,6 +27,8 @@ SYMBOLS = b"#*$%&|<>"
 FENCE = 3.0
 #: ... where the range counts as at least this share of the band's median.
 LEAST_RANGE = 0.1
+#: Documents that a band needs for its quartiles to tell what is usual.
+LEAST_DOCUMENTS = 20
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -127,6 +129,26 @@ def _inside(measure: str) -> Column:
     return F.col(measure).between(low - spread, high + spread)
 
 
+def _bands(judged: DataFrame) -> DataFrame:
+    """Quartiles to hold the documents of each ``language`` and ``size`` against.
+
+    They are those of the nearest size with enough documents in the language,
+    else in all languages together, else those of all documents.
+    """
+    passed = judged.where("NOT base_failed")
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{c}_quartiles") for c in _MEASURES]
+    enough = F.count("*") >= LEAST_DOCUMENTS
+    sets = [[F.col("language"), F.col("size")], [F.col("size")], []]
+    found = passed.groupingSets(sets, "language", "size").agg(enough.alias("enough"), F.struct(*quartiles).alias("quartiles"))
+    found = stored(found.where("enough OR size IS NULL").select(F.col("language").alias("of"), F.col("size").alias("near"), "quartiles"), "bands")
+
+    wanted = passed.select("language", "size").distinct()
+    own = wanted.join(found.where("of IS NOT NULL"), F.col("language") == F.col("of"))
+    options = own.union(wanted.crossJoin(F.broadcast(found.where("of IS NULL"))))
+    rank = F.struct(F.col("of").isNull(), F.col("near").isNull(), F.abs(F.col("near") - F.col("size")), "near")
+    return options.groupBy("language", "size").agg(F.min_by("quartiles", rank).alias("quartiles")).select("language", "size", "quartiles.*")
+
+
 def quality_verdicts(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Judge every document by its counts and by how a tokenizer splits it.
 
@@ -137,7 +159,8 @@ def quality_verdicts(documents: DataFrame, tokenizer: str) -> DataFrame:
     words in repeated five-word windows) and ``kept``.
 
     The bands come from all documents that pass the base rules, per language
-    and power of four of the token count. NULL languages form one band.
+    and power of four of the token count; a band of few documents is judged by
+    the nearest size, or by all languages. NULL languages count as one.
     NULL, empty and blank texts have no words and fail the base rules.
     """
     columns = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.col("lang").cast("string"))
@@ -149,13 +172,8 @@ def quality_verdicts(documents: DataFrame, tokenizer: str) -> DataFrame:
         F.coalesce("lang", F.lit("")).alias("language"),
         F.floor(F.log(4.0, F.greatest("n_tokens", F.lit(1)))).alias("size"),
     )
-    bands = (
-        judged.where("NOT base_failed")
-        .groupBy("language", "size")
-        .agg(*(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{c}_quartiles") for c in _MEASURES))
-    )
     usual = _inside("chars_per_token") & _inside("token_entropy") & (_inside("byte_share") | (F.col("byte_share") < 0.05))
-    return judged.join(bands, ["language", "size"], "left").select(
+    return judged.join(_bands(judged), ["language", "size"], "left").select(
         "doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), "n_tokens", *_MEASURES
     )
 

@@ -106,6 +106,15 @@ def test_quality_counts_and_token_counts(documents, spark, workdir):
     assert spark.read.parquet(f"{workdir}/cache").count() == cached
 
 
+def test_junk_in_a_band_of_its_own_is_dropped(spark):
+    """The encoded data is made up for the test: a long dump, and one in a language with no other text."""
+    rng = random.Random(8)
+    dump = [" ".join("".join(rng.choices("0123456789abcdefXYZ+/", k=60)) for _ in range(n)) for n in (3000, 20)]
+    rows = [(k, " ".join(_prose(k, 100)), "en") for k in range(60)] + [(100, dump[0], "en"), (101, dump[1], "xx"), (102, " ".join(_prose(102, 110)), "yy")]
+    kept = {r.doc_id for r in quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), PIECES).where("kept").collect()}
+    assert not kept & {100, 101} and 102 in kept and len(kept) > 55
+
+
 def test_packed_pieces_hold_every_token_once(documents):
     pieces = sorted(packed_pieces(documents, WORDS).collect(), key=lambda r: (r.doc_id, r.start))
     for k, ids in enumerate(_library_ids(WORDS, [t or "" for t in _texts()])):
