@@ -31,8 +31,10 @@ UNKNOWN = "und"
 FEATURES = 4096
 #: Labelled texts that training takes of each language, about; all of them when there are fewer.
 SAMPLE_PER_LANGUAGE = 1000
-#: Languages that training can take in, so that the sample stays bounded.
-MOST_LANGUAGES = 50
+#: Labelled texts that training takes in all, about: with many languages there are fewer of each ...
+SAMPLE_ROWS = 50_000
+#: ... but not fewer than this.
+LEAST_PER_LANGUAGE = 20
 
 _LETTERS = np.full(256, 32, np.int64)
 _LETTERS[97:123] = range(97, 123)
@@ -124,14 +126,15 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Train on a bounded sample of ``labelled`` (``text`` and ``lang``); None if no row has both.
 
-    Takes about ``SAMPLE_PER_LANGUAGE`` rows of each of the ``MOST_LANGUAGES``
-    most frequent languages.
+    Takes every language, with about ``SAMPLE_PER_LANGUAGE`` rows or an equal
+    share of ``SAMPLE_ROWS``.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return None
-    shares = {r["lang"]: min(1.0, SAMPLE_PER_LANGUAGE / r["count"]) for r in counts}
+    wanted = min(SAMPLE_PER_LANGUAGE, max(LEAST_PER_LANGUAGE, SAMPLE_ROWS / len(counts)))
+    shares = {r["lang"]: min(1.0, wanted / r["count"]) for r in counts}
     picked = F.xxhash64("text", "lang") % 1_000_000
     share = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
     sample = labelled.where(F.abs(picked) < share * 1_000_000).mapInArrow(_featured, "lang string, features binary").toPandas()

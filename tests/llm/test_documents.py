@@ -222,6 +222,12 @@ def test_languages_of_unseen_texts(spark):
     assert fit_language_model(docs.where("doc_id > 899")) is None
 
 
+def test_every_language_is_learned(spark):
+    rows = [(k, f"{chr(97 + k // 8) * 3}{chr(97 + k % 8) * 3} " * 5, f"x{k:02}") for k in range(52)]
+    docs = spark.createDataFrame(rows + rows[:51], "doc_id bigint, text string, lang string")
+    assert {c for c in fit_language_model(docs).languages} == {lang for _, _, lang in rows}
+
+
 def test_empty_tables(empty, spark, workdir):
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
     assert not [
