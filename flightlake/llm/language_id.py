@@ -127,17 +127,18 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Train on a bounded sample of ``labelled`` (``text`` and ``lang``); None if no row has both.
 
     Takes every language, with about ``SAMPLE_PER_LANGUAGE`` rows or an equal
-    share of ``SAMPLE_ROWS``.
+    share of ``SAMPLE_ROWS``. Repeated texts of a language count once.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = labelled.groupBy("lang").count().collect()
+    picked = F.xxhash64("text", "lang")
+    counts = labelled.select("lang", picked.alias("digest")).distinct().groupBy("lang").count().collect()
     if not counts:
         return None
     wanted = min(SAMPLE_PER_LANGUAGE, max(LEAST_PER_LANGUAGE, SAMPLE_ROWS / len(counts)))
     shares = {r["lang"]: min(1.0, wanted / r["count"]) for r in counts}
-    picked = F.xxhash64("text", "lang") % 1_000_000
     share = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
-    sample = labelled.where(F.abs(picked) < share * 1_000_000).mapInArrow(_featured, "lang string, features binary").toPandas()
+    sample = labelled.where(F.abs(picked % 1_000_000) < share * 1_000_000).distinct()
+    sample = sample.mapInArrow(_featured, "lang string, features binary").toPandas()
     features = np.frombuffer(b"".join(sample["features"]), np.float32).reshape(-1, FEATURES)
     labels = sample["lang"].to_numpy(object)
     family = np.array([_FAMILY_OF.get(x, x) for x in labels], object)

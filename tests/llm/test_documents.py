@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightlake.llm.decontamination import benchmark_leaks
 from flightlake.llm.encoders import piece_encoder, tokenizer_path, word_encoder
-from flightlake.llm.language_id import UNKNOWN, fit_language_model, identify_languages
+from flightlake.llm.language_id import UNKNOWN, PairwiseMachines, fit_language_model, identify_languages
 from flightlake.llm.near_dedup import near_duplicates
 from flightlake.llm.packing import BLOCK_TOKENS, SEQUENCE_TOKENS, packed_pieces
 from flightlake.llm.pii import TERM, personal_data_report, without_personal_data
@@ -222,6 +222,15 @@ def test_languages_of_unseen_texts(spark):
     assert fit_language_model(docs.where("doc_id > 899")) is None
 
 
+def test_copies_do_not_outweigh_other_texts(spark, monkeypatch):
+    fitted = []
+    fit = PairwiseMachines.fit
+    monkeypatch.setattr(PairwiseMachines, "fit", lambda features, labels: fitted.append(len(features)) or fit(features, labels))
+    rows = [(f"text {k % 3}" if k < 300 else f"other {k}", "en") for k in range(310)]
+    fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(fitted) == {13}
+
+
 def test_every_language_is_learned(spark):
     rows = [(k, f"{chr(97 + k // 8) * 3}{chr(97 + k % 8) * 3} " * 5, f"x{k:02}") for k in range(52)]
     docs = spark.createDataFrame(rows + rows[:51], "doc_id bigint, text string, lang string")
