@@ -95,7 +95,8 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     is too long for one task.
 
     A call without result, with wrong arguments or in a cycle has an ``error``
-    and no ``message``. If results repeat an identifier, the smallest content
+    and no ``message``. So has a result without call, whose turn and depth are
+    NULL. If results repeat an identifier, the smallest content
     counts. Repeated messages stay; NULL text is an empty string and a NULL
     role is ``user``.
     """
@@ -108,4 +109,7 @@ def format_tool_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     linked = linked.withColumn("written", _messages(schemas)("name", "arguments", "call_id", "content"))
     problem = F.when(F.col("depth").isNull(), "needs a call that never ends").when(F.col("content").isNull(), "no result").otherwise(F.col("written.error"))
     made = linked.select("conv_id", "turn", "depth", "call_id", problem.alias("error"), F.when(problem.isNull(), F.col("written.message")).alias("message"))
-    return said.union(made)
+    lost = answers.join(calls.select("conv_id", "call_id"), ["conv_id", "call_id"], "left_anti")
+    none = F.lit(None)
+    lost = lost.select("conv_id", none.cast("bigint").alias("turn"), none.cast("int").alias("depth"), "call_id", F.lit("no call").alias("error"), none.cast("string").alias("message"))
+    return said.union(made).union(lost)

@@ -48,7 +48,7 @@ def test_tool_chats(spark):
         (1, 1, "f", "get", '{"n": 1}', []),
     ]
     calls = spark.createDataFrame(calls, "conv_id bigint, turn bigint, call_id string, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([(1, k, f"r{k}") for k in "abcde"], "conv_id bigint, call_id string, content string")
+    results = spark.createDataFrame([(1, k, f"r{k}") for k in "abcdeg"], "conv_id bigint, call_id string, content string")
     schema = {"get": {"properties": {"n": {"type": "integer"}}, "required": ["n"]}}
     found = {r.call_id: r for r in format_tool_chats(messages, calls, results, schema).where("call_id IS NOT NULL").collect()}
     assert [(k, found[k].depth, found[k].error) for k in sorted(found)] == [
@@ -58,6 +58,7 @@ def test_tool_chats(spark):
         ("d", None, "needs a call that never ends"),
         ("e", None, "needs a call that never ends"),
         ("f", 0, "no result"),
+        ("g", None, "no call"),
     ]
     assert found["b"].message == '{"call":{"arguments":{"a":"é","n":2},"id":"b","name":"get"},"result":"rb","role":"tool"}'
     assert json.loads(found["a"].message)["result"] == "ra"
