@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from flightlake.functions.dates import month_key
 from flightlake.functions.flights import operated_flag
@@ -92,6 +93,48 @@ def rollup(events: DataFrame, grain: str, *, sort: bool = True) -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}; expected 'daily' or 'monthly'")
 
 
+def flight_sums(events: DataFrame, *keys: str) -> DataFrame:
+    """Flights per ``keys`` as sums that can be added up later, by period and across runs.
+
+    ``flights`` counts all rows, ``flagged`` those with a cancelled flag,
+    ``cancelled`` adds up the flags and ``operated`` counts those that are 0;
+    the last two are NULL for a group without flags.
+    """
+    flag = F.col("cancelled")
+    return events.groupBy(*keys).agg(
+        total_flights().alias("flights"),
+        F.count(flag).alias("flagged"),
+        F.sum(flag).alias("cancelled"),
+        F.sum(operated_flag(flag)).cast("bigint").alias("operated"),
+    )
+
+
+def summed_measures(percent_name: str = MONTHLY_PERCENT, over: WindowSpec | None = None) -> list[Column]:
+    """The four rollup measures from rows of :func:`flight_sums`, by group or ``over`` a window.
+
+    The percentage divides the sum of the flags by their number, so it is
+    weighted by flight as if computed from the flights themselves.
+    """
+    cancelled, operated, flights, flagged = (
+        F.sum(c) if over is None else F.sum(c).over(over) for c in ("cancelled", "operated", "flights", "flagged")
+    )
+    return [
+        cancelled.alias("vuelos_cancelados"),
+        operated.alias("vuelos_realizados"),
+        flights.alias("vuelos_totales"),
+        (F.try_divide(cancelled, flagged) * F.lit(100)).alias(percent_name),
+    ]
+
+
+def rollup_of_sums(sums: DataFrame, grain: str) -> DataFrame:
+    """The daily or monthly rollup from sums that hold ``flight_date``; equal to :func:`rollup` of their flights."""
+    if grain == "daily":
+        return sums.groupBy("flight_date").agg(*summed_measures(DAILY_PERCENT))
+    if grain == "monthly":
+        return sums.groupBy(month_key("flight_date").alias("mes")).agg(*summed_measures())
+    raise ValueError(f"unknown grain {grain!r}; expected 'daily' or 'monthly'")
+
+
 def daily_monthly_reconciliation(events: DataFrame) -> DataFrame:
     """Per month, compare the daily rollup summed up with the monthly rollup.
 

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from flightlake.functions import event_to_json, format_day, parse_date_or_null
 from flightlake.operators.filters import DEFAULT_END, DEFAULT_START, checked_day
 from flightlake.operators.projection import events_from_source_object, require_columns
-from flightlake.operators.rollups import order_by_period, rollup
+from flightlake.operators.rollups import flight_sums, order_by_period, rollup, rollup_of_sums
 from flightlake.operators.validation import classify_messages, classify_records, parse_events
 from flightlake.schemas import SOURCE_SCHEMA
 from flightlake.session import materialize
@@ -418,15 +418,37 @@ def report_job(
     partitions written; ``mode="append"`` adds rows next to earlier runs.
     """
     name = f"{database}.{table}" if database else table
-    log.info("report %s: table %s -> %s", grain, name, output_path)
+    events, read = _report_input(spark, name)
+    return _written_report(materialize(rollup(events, grain, sort=False)), read, output_path, grain, mode)
+
+
+def report_jobs(spark: SparkSession, table: str, lake: Lake) -> tuple[ReportRun, ReportRun]:
+    """Write the daily and the monthly report of ``lake`` from one scan of the raw table.
+
+    The scan gives sums of flights per flight date; both reports add these up,
+    so the monthly percentage is weighted by flight like that of
+    :func:`report_job`.
+    """
+    events, read = _report_input(spark, table)
+    sums = materialize(flight_sums(events, "flight_date"))
+    return (
+        _written_report(materialize(rollup_of_sums(sums, "daily")), read, lake.daily, "daily"),
+        _written_report(materialize(rollup_of_sums(sums, "monthly")), read, lake.monthly, "monthly"),
+    )
+
+
+def _report_input(spark: SparkSession, name: str) -> tuple[DataFrame, Observation]:
+    log.info("report input: table %s", name)
     spark.table(name).printSchema()
-    events, read = _counter(scan_raw_table(spark, name), "read")
+    return _counter(scan_raw_table(spark, name), "read")
+
+
+def _written_report(periods: DataFrame, read: Observation, path: str, grain: str, mode: str = "overwrite") -> ReportRun:
     key = PARTITION_KEYS[grain]
-    periods = materialize(rollup(events, grain, sort=False))
     result, aggregated = _counter(spread_by_key(periods, key), "aggregated")
-    write_partitioned_parquet(result, output_path, key, mode)
-    run = ReportRun(_rows(read), _rows(aggregated), output_path, order_by_period(periods, key))
-    log.info("report %s: %d rows read, %d rows aggregated", grain, run.rows_read, run.rows_aggregated)
+    write_partitioned_parquet(result, path, key, mode)
+    run = ReportRun(_rows(read), _rows(aggregated), path, order_by_period(periods, key))
+    log.info("report %s: %d rows read, %d rows aggregated, written to %s", grain, run.rows_read, run.rows_aggregated, path)
     return run
 
 
@@ -471,8 +493,7 @@ def lake_refresh_job(
     pub = publish_events_job(spark, read_extract_files(spark, extract), lake.stream)
     ingest = ingest_job(spark, lake.stream, lake.zones(), clock=clock)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
-    daily = report_job(spark, name, lake.daily, "daily")
-    monthly = report_job(spark, name, lake.monthly, "monthly")
+    daily, monthly = report_jobs(spark, name, lake)
     counts = dict(zip(STAGES, (ex.source_rows, ex.extracted_rows, pub.sent, ingest.landed, ingest.rejected,
                                daily.rows_read, daily.rows_aggregated, monthly.rows_aggregated)))
     for stage, rows in counts.items():
@@ -493,8 +514,7 @@ def stream_to_reports_job(
     the raw and error zones, register the raw table, write both rollups."""
     ingest = stream_ingest_job(spark, source, lake.zones("stream"), fmt=fmt)
     name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
-    daily = report_job(spark, name, lake.daily, "daily")
-    monthly = report_job(spark, name, lake.monthly, "monthly")
+    daily, monthly = report_jobs(spark, name, lake)
     counts = {"landed": ingest.landed, "rejected": ingest.rejected, "read": daily.rows_read,
               "daily": daily.rows_aggregated, "monthly": monthly.rows_aggregated}
     for stage, rows in counts.items():
