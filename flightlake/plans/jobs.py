@@ -44,12 +44,8 @@ from flightlake.sources.json_files import (
 from flightlake.sources.reports import PARTITION_KEYS, spread_by_key, write_partitioned_parquet
 from flightlake.streaming.ingest import (
     DEFAULT_INTERVAL,
-    LANDED,
-    REJECTED,
     ZonePaths,
-    await_all,
-    keep_all_progress,
-    observed_rows,
+    landed_batches,
     read_record_stream,
     start_landing,
 )
@@ -190,8 +186,8 @@ def extract_job(
 # --- publish ------------------------------------------------------------------
 
 
-#: What became of a message or extract file; the stream folder is partitioned by it.
-SENT = "sent"
+#: What became of a message or of an extract file; the stream folder is partitioned by it.
+SENT, REJECTED = "sent", "rejected"
 
 
 def _publish(messages: DataFrame, target: str) -> tuple[int, int]:
@@ -290,10 +286,10 @@ def clock_column(clock: dt.datetime | None) -> Column:
 
 @dataclass
 class IngestRun:
-    """The landing queries of one ingest and, once they have finished, the
-    rows they landed and rejected (None while running)."""
+    """The landing query of one ingest and, once it has finished, the rows it
+    landed and rejected (None while running)."""
 
-    queries: list[StreamingQuery]
+    query: StreamingQuery
     landed: int | None = None
     rejected: int | None = None
 
@@ -301,10 +297,12 @@ class IngestRun:
 def _land(spark: SparkSession, classified: DataFrame, zones: ZonePaths, *, available_now: bool, **options) -> IngestRun:
     if not available_now:
         return IngestRun(start_landing(classified, zones, available_now=False, **options))
-    with keep_all_progress(spark):
-        raw, errors = queries = start_landing(classified, zones, **options)
-        await_all(queries)
-        return IngestRun(queries, observed_rows(raw, LANDED), observed_rows(errors, REJECTED))
+    totals = [F.coalesce(F.sum(c), F.lit(0)) for c in ("landed", "rejected")]
+    before = landed_batches(spark, zones).agg(*totals).first()
+    query = start_landing(classified, zones, **options)
+    query.awaitTermination()
+    after = landed_batches(spark, zones).agg(*totals).first()
+    return IngestRun(query, after[0] - before[0], after[1] - before[1])
 
 
 def ingest_job(

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,9 +111,42 @@ class ZonePaths:
     checkpoints: str
 
 
-# Names of the row counts the landing sinks observe per micro-batch.
-LANDED = "landed"
-REJECTED = "rejected"
+#: One row per finished micro-batch: where it belongs, and the rows it put into each zone.
+BATCH_SCHEMA = "batch string, landed bigint, rejected bigint"
+
+
+def landed_batches(spark: SparkSession, zones: ZonePaths) -> DataFrame:
+    """The records of all micro-batches that are complete in both zones (see ``BATCH_SCHEMA``)."""
+    path = f"{zones.checkpoints}/batches"
+    spark.createDataFrame([], BATCH_SCHEMA).write.mode("append").parquet(path)
+    return spark.read.schema(BATCH_SCHEMA).parquet(path)
+
+
+def land_batch(classified: DataFrame, zones: ZonePaths, batch: str, *, record_id: str = "sequence_number", data: str = "data") -> None:
+    """Put one micro-batch of classified records into both zones.
+
+    Its files lie in folders ``batch=...`` of their own below the landing day
+    or error type. Landing the same batch again replaces exactly these, so a
+    batch that broke off half way can be repeated; one that has its record in
+    :func:`landed_batches` is left as it is.
+    """
+    spark = classified.sparkSession
+    if not landed_batches(spark, zones).where(F.col("batch") == batch).isEmpty():
+        return
+    failed = F.col("error_type").isNotNull()
+    held = classified.persist()
+    try:
+        counts = held.agg(F.count_if(~failed), F.count_if(failed)).first()
+        for rows, key, fmt, path in (
+            (raw_zone_lines(held), "processing_date", "text", zones.raw),
+            (error_rows(held, record_id=record_id, data=data), "error_type", "json", zones.errors),
+        ):
+            writer = rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.option("ignoreNullFields", False).partitionBy(key, "batch").format(fmt).save(path)
+    finally:
+        held.unpersist()
+    record = spark.createDataFrame([(batch, *counts)], BATCH_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{zones.checkpoints}/batches")
 
 
 def start_landing(
@@ -125,42 +157,29 @@ def start_landing(
     data: str = "data",
     available_now: bool = True,
     interval: str = DEFAULT_INTERVAL,
-) -> list[StreamingQuery]:
-    """Start the two sinks of an ingest over classified records.
+) -> StreamingQuery:
+    """Start the ingest of classified records into the raw and the error zone.
 
     Accepted records land as one-line JSON text under
-    ``processing_date=yyyy-MM-dd/`` (uncompressed); rejected ones land as JSON
-    under ``error_type=.../``. Each sink has its own checkpoint. The landing
-    day is a partition column of the writer, not a shuffle key: every task
-    writes its own file per day, so a day holding a whole batch never funnels
-    into one task. ``interval`` is the flush period of a continuously
-    running ingest (``available_now=False``). Each sink counts the rows it
-    writes per micro-batch (observations ``landed`` and ``rejected``; see
-    :func:`observed_rows`).
+    ``processing_date=yyyy-MM-dd/`` (uncompressed), rejected ones as JSON under
+    ``error_type=.../``. Each micro-batch is read and validated once for both
+    zones; :func:`land_batch` makes its repetition after a restart harmless.
+    The landing day is a partition column of the writer, not a shuffle key:
+    every task writes its own file per day, so a day holding a whole batch
+    never funnels into one task. ``interval`` is the flush period of a
+    continuously running ingest (``available_now=False``).
     """
-    trigger = trigger_options(available_now, interval)
-    raw = (
-        raw_zone_lines(classified)
-        .observe(LANDED, F.count(F.lit(1)).alias("rows"))
-        .writeStream.format("text")
-        .partitionBy("processing_date")
-        .option("checkpointLocation", f"{zones.checkpoints}/raw")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start(zones.raw)
-    )
-    errors = (
-        error_rows(classified, record_id=record_id, data=data)
-        .observe(REJECTED, F.count(F.lit(1)).alias("rows"))
-        .writeStream.format("json")
-        .partitionBy("error_type")
-        .option("ignoreNullFields", False)
-        .option("checkpointLocation", f"{zones.checkpoints}/errors")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start(zones.errors)
+    source = sha256(zones.checkpoints.encode()).hexdigest()[:12]
+
+    def land(batch: DataFrame, number: int) -> None:
+        land_batch(batch, zones, f"{source}-{number}", record_id=record_id, data=data)
+
+    return (
+        classified.writeStream.foreachBatch(land)
+        .option("checkpointLocation", f"{zones.checkpoints}/landing")
+        .trigger(**trigger_options(available_now, interval))
+        .start()
     )
-    return [raw, errors]
 
 
 def write_raw_zone(lines: DataFrame, path: str, *, mode: str = "append") -> None:
@@ -173,32 +192,3 @@ def write_error_zone(errors: DataFrame, path: str, *, mode: str = "append") -> N
     """Batch counterpart of the error-zone sink: JSON rows under
     ``error_type=.../``, null fields kept."""
     errors.write.mode(mode).partitionBy("error_type").option("ignoreNullFields", False).json(path)
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to finish (used with ``availableNow``)."""
-    for q in queries:
-        q.awaitTermination()
-
-
-def observed_rows(query: StreamingQuery, name: str) -> int:
-    """Rows counted by observation ``name`` over all micro-batches of this run
-    of ``query``; see :func:`keep_all_progress`."""
-    per_batch = {}
-    for update in query.recentProgress:
-        metrics = update.observedMetrics.get(name)
-        if metrics is not None:
-            per_batch[update.batchId] = int(metrics["rows"])
-    return sum(per_batch.values())
-
-
-@contextmanager
-def keep_all_progress(spark: SparkSession) -> Iterator[None]:
-    """Have queries keep the progress update of every micro-batch, a few kilobytes each, not just the latest 100."""
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    usual = spark.conf.get(key)
-    spark.conf.set(key, str(2**31 - 1))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, usual)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from flightlake.operators.validation import accepted_events, classify_records, p
 from flightlake.plans import streams
 from flightlake.plans.jobs import Lake, read_error_zone, read_raw_zone, stream_ingest_job
 from flightlake.sources.tables import stream_path, table_path
-from flightlake.streaming.ingest import STREAM_RECORD_SCHEMA, read_record_stream, records_from_kafka
+from flightlake.streaming.ingest import STREAM_RECORD_SCHEMA, land_batch, landed_batches, read_record_stream, records_from_kafka
 from flightlake.streaming.rollups import start_complete_sink, streaming_rollup
 
 from tests.helpers import normalized, spark_rows
@@ -54,6 +55,21 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, workdir):
     assert sum(r.rejected for r in runs) == errors.count()
 
 
+def test_a_batch_that_broke_off_is_repeated_without_a_trace(spark, small_dir, workdir):
+    records = classify_records(spark.read.parquet(table_path(small_dir, "stream_records")).limit(300))
+    lake = Lake(workdir)
+    land_batch(records, lake.zones(), "a-0")
+    whole = normalized(spark_rows(read_raw_zone(spark, lake.raw))), normalized(spark_rows(read_error_zone(spark, lake.errors)))
+    land_batch(records.limit(10), lake.zones(), "a-0")  # has its record, so nothing is written
+    assert landed_batches(spark, lake.zones()).count() == 1
+    # The same zones without the record, as after a crash just before it was written.
+    without = replace(lake.zones(), checkpoints=f"{workdir}/other")
+    land_batch(records, without, "a-0")
+    assert (normalized(spark_rows(read_raw_zone(spark, lake.raw))), normalized(spark_rows(read_error_zone(spark, lake.errors)))) == whole
+    land_batch(records, lake.zones(), "b-0")
+    assert read_raw_zone(spark, lake.raw).count() == 2 * len(whole[0])
+
+
 def test_values_of_another_kind_are_null(spark):
     # Made-up events: numbers as text, text as numbers, an object, NaN as text.
     texts = [
@@ -83,16 +99,13 @@ def test_continuous_ingest_lands_files_that_arrive_while_it_runs(spark, small_di
     halves[0].write.parquet(source)
     run = stream_ingest_job(spark, source, lake.zones(), available_now=False, interval="1 second")
     try:
-        for query in run.queries:
-            query.processAllAvailable()
+        run.query.processAllAvailable()
         assert read_raw_zone(spark, lake.raw).count() == accepted_events(classify_records(halves[0])).count()
         halves[1].write.mode("append").parquet(source)
-        for query in run.queries:
-            query.processAllAvailable()
+        run.query.processAllAvailable()
     finally:
-        for query in run.queries:
-            query.stop()
-    assert not any(query.isActive or query.exception() for query in run.queries)
+        run.query.stop()
+    assert not run.query.isActive and run.query.exception() is None
     assert normalized(spark_rows(read_raw_zone(spark, lake.raw))) == normalized(spark_rows(_batch_accepted(spark, small_dir)))
 
 
