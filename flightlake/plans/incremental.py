@@ -6,10 +6,8 @@ Both reports are computed from these sums, and only for the flight dates and
 months that the landing days change. The sums are as many as there are pairs
 of landing day and flight date, so the calendar bounds them, not the flights.
 
-Each refresh adds a folder of sums and, as its last step, a record of the
-landing days it covers. Sums count only through that record: a refresh that
-breaks off leaves no trace in later ones and can simply be run again, and
-reading a landing day again replaces what it counted before.
+A refresh can be repeated after it broke off, and landing days can be read
+again (see :class:`flightlake.sources.landing_days.DayStore`).
 """
 
 from __future__ import annotations
@@ -24,72 +22,48 @@ from flightlake.functions import month_key
 from flightlake.operators.rollups import flight_sums, rollup_of_sums, summed_measures
 from flightlake.session import materialize, run_dir
 from flightlake.sources.catalog import scan_raw_table
-from flightlake.sources.landing_days import VERSION_SCHEMA, changed_days, of_days
+from flightlake.sources.landing_days import DayStore, changed_days, of_days
 from flightlake.sources.reports import PARTITION_KEYS, clear_partitions, write_partitioned_parquet
 from flightlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SUMS_SCHEMA = "processing_date string, flight_date string, flights bigint, flagged bigint, cancelled double, operated bigint, refresh int"
-COVERED_SCHEMA = f"{VERSION_SCHEMA}, refresh int"
+SUMS_SCHEMA = "processing_date string, flight_date string, flights bigint, flagged bigint, cancelled double, operated bigint"
 #: First landing day of the second refresh in :func:`incremental_reports`.
 SECOND_REFRESH_FROM = "2025-02-01"
 
 
 @dataclass(frozen=True)
 class ReportStore:
-    """Where the reports of one table lie, with the sums and records that keep them current."""
+    """Where the reports of one table lie, with the sums that keep them current."""
 
     root: str
 
     @property
-    def sums(self) -> str:
-        return f"{self.root}/sums"
-
-    @property
-    def covered(self) -> str:
-        return f"{self.root}/covered"
+    def sums(self) -> DayStore:
+        return DayStore(f"{self.root}/sums", SUMS_SCHEMA)
 
     def report(self, grain: str) -> str:
         return f"{self.root}/{grain}"
 
 
-def covered_days(spark: SparkSession, store: ReportStore) -> DataFrame:
-    """The landing days in the reports, each with the latest ``refresh`` that read it and the ``version`` it then had."""
-    spark.createDataFrame([], COVERED_SCHEMA).write.mode("append").parquet(store.covered)
-    records = spark.read.schema(COVERED_SCHEMA).parquet(store.covered)
-    return records.groupBy("processing_date").agg(F.max("refresh").alias("refresh"), F.max_by("version", "refresh").alias("version"))
-
-
-def _counting_sums(spark: SparkSession, store: ReportStore, days: DataFrame) -> DataFrame:
-    """The sums that the landing days' refreshes in ``days`` (``processing_date``, ``refresh``) stand for."""
-    sums = spark.read.schema(SUMS_SCHEMA).parquet(store.sums)
-    days = days.select(F.col("processing_date").alias("day"), F.col("refresh").alias("of"))
-    return sums.join(days, F.col("processing_date").eqNullSafe(F.col("day")) & (F.col("refresh") == F.col("of")), "left_semi")
-
-
-def current_sums(spark: SparkSession, store: ReportStore) -> DataFrame:
-    """Sums per landing day and flight date over all rows covered so far."""
-    return _counting_sums(spark, store, covered_days(spark, store))
-
-
 def _partition(period: Column) -> Column:
     """NULL and empty periods are rows of their own that share a stored partition."""
     return F.nullif(period, F.lit(""))
 
 
-def _write_changed(sums: DataFrame, changed: DataFrame, store: ReportStore, grain: str) -> None:
+def _write_changed(sums: DataFrame, changed: DataFrame, reports: ReportStore, grain: str) -> None:
     """Write the report's partitions for the flight dates in ``changed`` and clear those left without flights."""
     key = PARTITION_KEYS[grain]
     period = _partition(F.col("flight_date") if grain == "daily" else month_key("flight_date"))
     touched = materialize(changed.select(period.alias("period")).distinct())
     rows = materialize(rollup_of_sums(sums.join(touched, period.eqNullSafe(F.col("period")), "left_semi"), grain))
-    write_partitioned_parquet(rows, store.report(grain), key, one_row_per_key=True)
+    write_partitioned_parquet(rows, reports.report(grain), key, one_row_per_key=True)
     emptied = touched.join(rows, F.col("period").eqNullSafe(_partition(F.col(key))), "left_anti")
-    clear_partitions(rows, store.report(grain), key, [r.period for r in emptied.collect()])
+    clear_partitions(rows, reports.report(grain), key, [r.period for r in emptied.collect()])
 
 
-def refresh_reports(events: DataFrame, store: ReportStore, *, days: DataFrame | None = None) -> DataFrame:
+def refresh_reports(events: DataFrame, reports: ReportStore, *, days: DataFrame | None = None) -> None:
     """Bring both reports up to date with ``events``, all rows of one or more landing days.
 
     ``events`` needs ``processing_date``, ``flight_date`` and ``cancelled``.
@@ -97,53 +71,46 @@ def refresh_reports(events: DataFrame, store: ReportStore, *, days: DataFrame |
     covered so far, late flights included. ``days`` (``processing_date`` and
     ``version``) names the landing days when some may have no rows, so that
     what they counted before is taken out; by default they are those found in
-    ``events``. Returns the sums that were read. Only one refresh of a store
-    may run at a time.
+    ``events``. Only one refresh of the same reports may run at a time.
     """
-    spark = events.sparkSession
-    before = materialize(covered_days(spark, store))
-    spark.createDataFrame([], SUMS_SCHEMA).write.mode("append").parquet(store.sums)
-    # A refresh that broke off may have left sums, so its number is not used again.
-    used = spark.read.schema(SUMS_SCHEMA).parquet(store.sums).select("refresh").union(before.select("refresh"))
-    refresh = 1 + (used.agg(F.max("refresh")).first()[0] or 0)
-    flight_sums(events, "processing_date", "flight_date").withColumn("refresh", F.lit(refresh)).write.mode("append").parquet(store.sums)
-    new = spark.read.schema(SUMS_SCHEMA).parquet(store.sums).where(F.col("refresh") == refresh)
+    spark, store = events.sparkSession, reports.sums
+    before = materialize(store.covered(spark))
+    refresh, own = store.add(flight_sums(events, "processing_date", "flight_date"))
     if days is None:
-        days = new.select("processing_date", F.lit(None).cast("string").alias("version")).distinct()
+        days = own.select("processing_date", F.lit(None).cast("string").alias("version")).distinct()
     days = materialize(days.select("processing_date", "version", F.lit(refresh).alias("refresh")))
 
-    again = before.join(days.select(F.col("processing_date").alias("day")), F.col("processing_date").eqNullSafe(F.col("day")), "left_semi")
-    kept = before.join(days.select(F.col("processing_date").alias("day")), F.col("processing_date").eqNullSafe(F.col("day")), "left_anti")
-    changed = new.select("flight_date").union(_counting_sums(spark, store, again).select("flight_date")).distinct()
-    sums = _counting_sums(spark, store, kept.select("processing_date", "refresh").union(days.select("processing_date", "refresh")))
+    named = days.select(F.col("processing_date").alias("day"))
+    again, kept = (before.join(named, F.col("processing_date").eqNullSafe(F.col("day")), how) for how in ("left_semi", "left_anti"))
+    changed = own.select("flight_date").union(store.rows(spark, again).select("flight_date")).distinct()
+    sums = store.rows(spark, kept.select("processing_date", "refresh").union(days.select("processing_date", "refresh")))
     for grain in PARTITION_KEYS:
-        _write_changed(sums, changed, store, grain)
-    days.write.mode("append").parquet(store.covered)
-    log.info("refresh %d: reports at %s cover %d more landing days", refresh, store.root, days.count())
-    return new
+        _write_changed(sums, changed, reports, grain)
+    store.cover(days)
+    log.info("refresh %d: reports at %s cover %d landing days more or anew", refresh, reports.root, days.count())
 
 
-def refresh_raw_zone_reports(spark: SparkSession, table: str, path: str, store: ReportStore) -> list[str | None]:
+def refresh_raw_zone_reports(spark: SparkSession, table: str, path: str, reports: ReportStore) -> list[str | None]:
     """Bring the reports up to date with the raw zone at ``path``, registered as ``table``.
 
     Reads only landing days that are new, gained or lost files, or are gone
     since the last refresh; returns them. Files are compared by number, size
     and time of change, without reading them.
     """
-    days = materialize(changed_days(spark, path, covered_days(spark, store)))
+    days = materialize(changed_days(spark, path, reports.sums.covered(spark)))
     names = [r.processing_date for r in days.collect()]
     if names:
-        refresh_reports(of_days(scan_raw_table(spark, table), names), store, days=days)
+        refresh_reports(of_days(scan_raw_table(spark, table), names), reports, days=days)
     return names
 
 
-def monthly_log(spark: SparkSession, store: ReportStore) -> DataFrame:
+def monthly_log(spark: SparkSession, reports: ReportStore) -> DataFrame:
     """The monthly figures as each landing day left them.
 
     One row per landing day and month with rows on that day: ``new_rows`` and
     the month's measures over all rows landed up to and including the day.
     """
-    sums = current_sums(spark, store).groupBy("processing_date", month_key("flight_date").alias("mes"))
+    sums = reports.sums.rows(spark).groupBy("processing_date", month_key("flight_date").alias("mes"))
     by_day = sums.agg(*(F.sum(c).alias(c) for c in ("flights", "flagged", "cancelled", "operated")))
     so_far = Window.partitionBy("mes").orderBy("processing_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return by_day.select("processing_date", "mes", F.col("flights").alias("new_rows"), *summed_measures(over=so_far))
@@ -151,8 +118,8 @@ def monthly_log(spark: SparkSession, store: ReportStore) -> DataFrame:
 
 def incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the reports twice, each time with landing days of its own; returns the monthly log after the second."""
-    store = ReportStore(run_dir(spark, "incremental-reports"))
+    reports = ReportStore(run_dir(spark, "incremental-reports"))
     events = read_table(spark, data_dir, "landed_flights")
-    refresh_reports(events.where(F.col("processing_date") < SECOND_REFRESH_FROM), store)
-    refresh_reports(events.where(F.col("processing_date") >= SECOND_REFRESH_FROM), store)
-    return monthly_log(spark, store)
+    refresh_reports(events.where(F.col("processing_date") < SECOND_REFRESH_FROM), reports)
+    refresh_reports(events.where(F.col("processing_date") >= SECOND_REFRESH_FROM), reports)
+    return monthly_log(spark, reports)

@@ -31,7 +31,7 @@ from flightlake.operators.rollups import flight_sums, order_by_period, rollup, r
 from flightlake.operators.validation import classify_messages, classify_records, parse_events
 from flightlake.schemas import SOURCE_SCHEMA
 from flightlake.session import materialize
-from flightlake.sources.catalog import register_raw_table, scan_raw_table
+from flightlake.sources.catalog import known_keys, register_raw_table, scan_raw_table
 from flightlake.sources.csv import scan_csv, typed_column
 from flightlake.sources.json_files import (
     MAX_ARRAY_BYTES,
@@ -41,6 +41,7 @@ from flightlake.sources.json_files import (
     write_json_array_files,
     write_json_records,
 )
+from flightlake.sources.landing_days import DayStore
 from flightlake.sources.reports import PARTITION_KEYS, spread_by_key, write_partitioned_parquet
 from flightlake.streaming.ingest import (
     DEFAULT_INTERVAL,
@@ -97,6 +98,10 @@ class Lake:
     def catalog(self) -> str:
         return self._p("catalog")
 
+    @property
+    def columns(self) -> DayStore:
+        return known_keys(self._p("columns"))
+
     def zones(self, name: str = "ingest") -> ZonePaths:
         return ZonePaths(self.raw, self.errors, f"{self.checkpoints}/{name}")
 
@@ -377,11 +382,12 @@ def read_error_zone(spark: SparkSession, path: str) -> DataFrame:
 
 
 def register_raw_table_job(
-    spark: SparkSession, database: str, table: str, path: str, *, database_location: str | None = None
+    spark: SparkSession, database: str, table: str, path: str, *, database_location: str | None = None, known: DayStore | None = None
 ) -> str:
     """Create the database if absent and register the raw zone with all its
-    partitions as ``database.table``; returns the table name."""
-    name = register_raw_table(spark, database, table, path, database_location=database_location)
+    partitions as ``database.table``; returns the table name. ``known`` saves
+    reading landing days again (see :func:`register_raw_table`)."""
+    name = register_raw_table(spark, database, table, path, database_location=database_location, known=known)
     log.info("registered %s over %s", name, path)
     return name
 
@@ -490,7 +496,7 @@ def lake_refresh_job(
     ex = extract_job(spark, csv_path, extract, start, end, as_array=True)
     pub = publish_events_job(spark, read_extract_files(spark, extract), lake.stream)
     ingest = ingest_job(spark, lake.stream, lake.zones(), clock=clock)
-    name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
+    name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog, known=lake.columns)
     daily, monthly = report_jobs(spark, name, lake)
     counts = dict(zip(STAGES, (ex.source_rows, ex.extracted_rows, pub.sent, ingest.landed, ingest.rejected,
                                daily.rows_read, daily.rows_aggregated, monthly.rows_aggregated)))
@@ -511,7 +517,7 @@ def stream_to_reports_job(
     """Run the lake from the record stream to reports: ingest the stream into
     the raw and error zones, register the raw table, write both rollups."""
     ingest = stream_ingest_job(spark, source, lake.zones("stream"), fmt=fmt)
-    name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog)
+    name = register_raw_table_job(spark, database, table, lake.raw, database_location=lake.catalog, known=lake.columns)
     daily, monthly = report_jobs(spark, name, lake)
     counts = {"landed": ingest.landed, "rejected": ingest.rejected, "read": daily.rows_read,
               "daily": daily.rows_aggregated, "monthly": monthly.rows_aggregated}

@@ -31,7 +31,7 @@ from flightlake.streaming.ingest import (
     write_error_zone,
     write_raw_zone,
 )
-from flightlake.streaming.rollups import error_counts, start_complete_sink, streaming_rollup
+from flightlake.streaming.rollups import error_counts, read_latest_result, start_complete_sink, streaming_rollup
 
 
 def _source(data_dir: str) -> str:
@@ -69,7 +69,7 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_aggregate(spark: SparkSession, label: str, aggregated: DataFrame) -> DataFrame:
     work = run_dir(spark, label)
     start_complete_sink(aggregated, f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema(aggregated.schema).parquet(f"{work}/out")
+    return read_latest_result(spark, f"{work}/out", aggregated.schema)
 
 
 def streaming_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,60 @@
-"""Which landing days of a raw zone have changed, told from their files without reading them."""
+"""Which landing days of a raw zone have changed, and what is known of each.
+
+A :class:`DayStore` keeps summary rows per landing day, so that a result over
+the whole zone follows from the summaries and the newly landed days alone.
+Each refresh adds its rows and, as its last step, a record of the landing days
+they cover. Rows count only through that record: a refresh that breaks off
+leaves no trace in later ones and can simply be run again, and summing up a
+landing day again replaces what was known of it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_SCHEMA = "processing_date string, version string"
+COVERED_SCHEMA = f"{VERSION_SCHEMA}, refresh int"
+
+
+@dataclass(frozen=True)
+class DayStore:
+    """Summary rows under ``root``; their ``schema`` starts with ``processing_date string``. One refresh runs at a time."""
+
+    root: str
+    schema: str
+
+    def _read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{self.root}/{name}")
+        return spark.read.schema(schema).parquet(f"{self.root}/{name}")
+
+    def covered(self, spark: SparkSession) -> DataFrame:
+        """The landing days known, each with the latest ``refresh`` that read it and the ``version`` it then had."""
+        records = self._read(spark, "covered", COVERED_SCHEMA)
+        return records.groupBy("processing_date").agg(F.max("refresh").alias("refresh"), F.max_by("version", "refresh").alias("version"))
+
+    def rows(self, spark: SparkSession, days: DataFrame | None = None) -> DataFrame:
+        """The summary rows of all landing days covered, or of those that ``days`` names with their ``refresh``."""
+        found = self._read(spark, "rows", f"{self.schema}, refresh int")
+        days = self.covered(spark) if days is None else days
+        days = days.select(F.col("processing_date").alias("day"), F.col("refresh").alias("of"))
+        return found.join(days, F.col("processing_date").eqNullSafe(F.col("day")) & (F.col("refresh") == F.col("of")), "left_semi")
+
+    def add(self, rows: DataFrame) -> tuple[int, DataFrame]:
+        """Write summary rows; returns the number of their refresh, under which :meth:`cover` makes them count, and the rows."""
+        spark = rows.sparkSession
+        # A refresh that broke off may have left rows, so its number is not used again.
+        used = self._read(spark, "rows", f"{self.schema}, refresh int").select("refresh").union(self.covered(spark).select("refresh"))
+        refresh = 1 + (used.agg(F.max("refresh")).first()[0] or 0)
+        rows.withColumn("refresh", F.lit(refresh)).write.mode("append").parquet(f"{self.root}/rows")
+        return refresh, self._read(spark, "rows", f"{self.schema}, refresh int").where(F.col("refresh") == refresh)
+
+    def cover(self, days: DataFrame) -> None:
+        """Record landing days (``processing_date``, ``version``, ``refresh``) as covered."""
+        days.select("processing_date", "version", "refresh").write.mode("append").parquet(f"{self.root}/covered")
 
 
 def landing_day_versions(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,11 @@ from flightlake.plans.jobs import (
     report_job,
 )
 from flightlake.sources.catalog import (
+    column_changes,
+    column_types,
     infer_raw_schema,
+    key_kinds,
+    known_keys,
     refresh_raw_table,
     scan_raw_table,
     scan_table,
@@ -86,10 +90,48 @@ def test_refresh_reads_text_flags_that_landed_after_numbers(spark, workdir):
     assert sorted((r.flight_date or "", r.cancelled) for r in scan_raw_table(spark, name).collect()) == [("", None), ("2020-04-01", 0.0), ("2020-04-01", 1.0)]
 
 
-def test_infer_tells_keys_of_different_case_apart(spark, workdir):
-    _write_zone(spark, [('{"cancelled": 1, "Cancelled": "x"}', "2025-01-10")], f"{workdir}/raw")
+def test_keys_that_differ_in_case_are_columns_of_their_own(spark, workdir):
+    # Made-up lines: a second spelling of the flag, of the landing day, and a quote in a key.
+    lines = [('{"flight_date": "2020-04-01", "cancelled": 1.0, "Cancelled": "no", "it\'s": 5}', "2025-01-10"),
+             ('{"flight_date": "2020-04-01", "cancelled": 0, "CANCELLED": true, "Processing_Date": "x"}', "2025-01-11")]
+    _write_zone(spark, lines, f"{workdir}/raw")
     found = {r.col_name: r.data_type for r in infer_raw_schema(spark, f"{workdir}/raw").collect()}
-    assert (found["cancelled"], found["Cancelled"]) == ("BIGINT", "STRING")
+    assert (found["cancelled"], found["Cancelled"], found["CANCELLED"]) == ("DOUBLE", "STRING", "BOOLEAN")
+    name = register_raw_table_job(spark, "flights_db", "t_case", f"{workdir}/raw", database_location=f"{workdir}/db")
+    rows = spark.table(name).orderBy("processing_date").collect()
+    assert [(r.cancelled, r.CANCELLED_2, r.Cancelled_3, r["it's"], r.Processing_Date_2) for r in rows] == [
+        (1.0, None, "no", 5, None), (0.0, True, None, None, "x")]
+    assert [r.vuelos_cancelados for r in report_job(spark, name, f"{workdir}/out").result.collect()] == [1.0]
+    register_raw_table_job(spark, "flights_db", "t_case", f"{workdir}/raw")
+    assert spark.table(name).count() == 2
+
+
+def test_known_landing_days_are_not_read_again(spark, workdir):
+    raw, known = f"{workdir}/raw", known_keys(f"{workdir}/columns")
+    _write_zone(spark, EARLY, raw)
+    name = register_raw_table_job(spark, "flights_db", "t_known", raw, database_location=f"{workdir}/db", known=known)
+    _write_zone(spark, [*LATE, ('{"flight_date": 5, "tail_number": 1, "Cancelled": null}', "2025-01-22")], raw)
+    refresh_raw_table(spark, name, raw, known)
+    assert {r.processing_date: r.refresh for r in known.covered(spark).collect()} == {
+        "2025-01-10": 1, "2025-01-11": 1, "2025-01-21": 2, "2025-01-22": 2}
+    refreshed = spark.table(name).schema
+    register_raw_table_job(spark, "flights_db", "t_known", raw)
+    assert spark.table(name).schema == refreshed
+    changes = {tuple(r) for r in column_changes(known.rows(spark)).where("processing_date > '2025-01-10'").collect()}
+    assert changes == {("2025-01-21", "tail_number", None, "STRING"), ("2025-01-22", "Cancelled", None, "STRING")}
+    first = {tuple(r)[1:] for r in column_changes(known.rows(spark)).where("processing_date = '2025-01-10'").collect()}
+    assert first == {("flight_date", None, "STRING"), ("flight_number", None, "STRING"), ("cancelled", None, "STRING"), ("origin_city", None, "STRING")}
+
+
+def test_types_widen_over_landing_days(spark):
+    lines = [('{"a": 1, "b": null, "c": true, "d": 1}', "1"), ('{"a": 2.0, "b": 3, "c": 1, "d": 12345678901234567890}', "2"), ('{"a": "x", "b": 1e2}', "3"), ("no json", "4")]
+    kinds = key_kinds(spark.createDataFrame(lines, "value string, processing_date string"))
+    changes = column_changes(kinds).collect()
+    assert sorted(map(tuple, changes), key=repr) == sorted([
+        ("1", "a", None, "BIGINT"), ("1", "b", None, "STRING"), ("1", "c", None, "BOOLEAN"), ("1", "d", None, "BIGINT"),
+        ("2", "a", "BIGINT", "DOUBLE"), ("2", "b", "STRING", "BIGINT"), ("2", "c", "BOOLEAN", "STRING"), ("2", "d", "BIGINT", "DOUBLE"),
+        ("3", "a", "DOUBLE", "STRING"), ("3", "b", "BIGINT", "DOUBLE")], key=repr)
+    assert {r.col_name: r.data_type for r in column_types(kinds).collect()} == {"a": "STRING", "b": "DOUBLE", "c": "STRING", "d": "DOUBLE"}
 
 
 def test_lake_refresh_runs_follow_one_another(spark, workdir):

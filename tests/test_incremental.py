@@ -64,8 +64,7 @@ def test_a_landing_day_read_again_replaces_what_it_counted(spark, workdir):
 def test_a_refresh_that_broke_off_counts_nothing(spark, workdir):
     store = ReportStore(f"{workdir}/reports")
     refresh_reports(_events(spark, FIRST), store)
-    left = flight_sums(_events(spark, SECOND), "processing_date", "flight_date").withColumn("refresh", F.lit(2))
-    left.write.mode("append").parquet(store.sums)
+    store.sums.add(flight_sums(_events(spark, SECOND), "processing_date", "flight_date"))
     refresh_reports(_events(spark, [("d9", "2020-01-01", 1.0)]), ReportStore(store.root))
     _assert_reports(spark, store, _events(spark, [*FIRST, ("d9", "2020-01-01", 1.0)]))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from flightlake.plans import streams
 from flightlake.plans.jobs import Lake, read_error_zone, read_raw_zone, stream_ingest_job
 from flightlake.sources.tables import stream_path, table_path
 from flightlake.streaming.ingest import STREAM_RECORD_SCHEMA, land_batch, landed_batches, read_record_stream, records_from_kafka
-from flightlake.streaming.rollups import start_complete_sink, streaming_rollup
+from flightlake.streaming.rollups import read_latest_result, start_complete_sink, streaming_rollup
 
 from tests.helpers import normalized, spark_rows
 
@@ -122,8 +123,11 @@ def test_streaming_rollup_is_the_same_for_any_trigger_size(spark, small_dir, wor
     source = f"{workdir}/source"
     records.repartition(5).write.parquet(source)
     events = accepted_events(classify_records(read_record_stream(spark, source, max_files_per_trigger=1)))
-    start_complete_sink(streaming_rollup(events, "daily"), f"{workdir}/out", f"{workdir}/ck").awaitTermination()
-    got = spark.read.parquet(f"{workdir}/out")
+    daily = streaming_rollup(events, "daily")
+    assert read_latest_result(spark, f"{workdir}/out", daily.schema).count() == 0
+    start_complete_sink(daily, f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    got = read_latest_result(spark, f"{workdir}/out", daily.schema)
+    assert len(glob.glob(f"{workdir}/out/result-*")) == 5  # none is removed under a reader
     assert normalized(spark_rows(got)) == normalized(spark_rows(rollups.daily_cancellations(_batch_accepted(spark, small_dir))))
 
 
@@ -132,10 +136,11 @@ def test_byte_bounded_micro_batches_give_the_same_rollup(spark, small_dir, workd
     source = f"{workdir}/source"
     records.repartition(4).write.parquet(source)
     events = accepted_events(classify_records(read_record_stream(spark, source, max_bytes_per_trigger=1)))
-    q = start_complete_sink(streaming_rollup(events, "monthly"), f"{workdir}/out", f"{workdir}/ck")
+    monthly = streaming_rollup(events, "monthly")
+    q = start_complete_sink(monthly, f"{workdir}/out", f"{workdir}/ck")
     q.awaitTermination()
     assert sum(1 for p in q.recentProgress if p.numInputRows > 0) == 4
-    got = spark.read.parquet(f"{workdir}/out")
+    got = read_latest_result(spark, f"{workdir}/out", monthly.schema)
     expected = rollups.monthly_cancellations(_batch_accepted(spark, small_dir))
     assert normalized(spark_rows(got)) == normalized(spark_rows(expected))
 
