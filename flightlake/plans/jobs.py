@@ -46,7 +46,7 @@ from flightlake.sources.reports import PARTITION_KEYS, spread_by_key, write_part
 from flightlake.streaming.ingest import (
     DEFAULT_INTERVAL,
     ZonePaths,
-    landed_batches,
+    delivered_rows,
     read_record_stream,
     start_landing,
 )
@@ -302,11 +302,10 @@ class IngestRun:
 def _land(spark: SparkSession, classified: DataFrame, zones: ZonePaths, *, available_now: bool, **options) -> IngestRun:
     if not available_now:
         return IngestRun(start_landing(classified, zones, available_now=False, **options))
-    totals = [F.coalesce(F.sum(c), F.lit(0)) for c in ("landed", "rejected")]
-    before = landed_batches(spark, zones).agg(*totals).first()
+    before = delivered_rows(spark, zones)
     query = start_landing(classified, zones, **options)
     query.awaitTermination()
-    after = landed_batches(spark, zones).agg(*totals).first()
+    after = delivered_rows(spark, zones)
     return IngestRun(query, after[0] - before[0], after[1] - before[1])
 
 

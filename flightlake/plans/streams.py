@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.functions import flight_label
 from flightlake.operators.validation import (
     accepted_events,
     classify_records,
     delivery_split,
+    parse_events,
     transform_records,
 )
 from flightlake.plans.jobs import (
@@ -59,6 +61,29 @@ def stream_ingested_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_zone(spark, lake.raw)
 
 
+FEED_SCHEMA = "flight_date string, label string, cancellation_code string, processing_date string"
+
+
+def cancelled_flight_lines(records: DataFrame) -> DataFrame:
+    """A record transform for a feed of cancelled flights.
+
+    Records that fail validation stay rejected, cancelled flights land as a
+    short object of date, label and code, and all other events are dropped.
+    """
+    events = classify_records(records).select("*", F.struct(*parse_events(F.col("text"))).alias("event"))
+    label = flight_label("event.airline_code", "event.flight_number", "event.origin", "event.destination")
+    line = F.struct("event.flight_date", label.alias("label"), "event.cancellation_code")
+    kept = events.where(F.col("error_type").isNotNull() | (F.col("event.cancelled") == 1))
+    return kept.withColumn("text", F.to_json(line, {"ignoreNullFields": "false"})).drop("event")
+
+
+def cancelled_flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the record stream through :func:`cancelled_flight_lines`; returns the lines that landed."""
+    lake = Lake(run_dir(spark, "cancelled-feed"))
+    stream_ingest_job(spark, _source(data_dir), lake.zones(), transform=cancelled_flight_lines)
+    return spark.read.schema(FEED_SCHEMA).json(lake.raw).select("flight_date", "label", "cancellation_code", "processing_date")
+
+
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the record stream; returns the error zone read back."""
     lake = Lake(run_dir(spark, "error-zone"))

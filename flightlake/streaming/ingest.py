@@ -122,6 +122,12 @@ def landed_batches(spark: SparkSession, zones: ZonePaths) -> DataFrame:
     return spark.read.schema(BATCH_SCHEMA).parquet(path)
 
 
+def delivered_rows(spark: SparkSession, zones: ZonePaths) -> tuple[int, int]:
+    """How many records an ingest has landed and how many rejected so far, over all its runs."""
+    totals = (F.coalesce(F.sum(c), F.lit(0)) for c in ("landed", "rejected"))
+    return tuple(landed_batches(spark, zones).agg(*totals).first())
+
+
 def land_batch(classified: DataFrame, zones: ZonePaths, batch: str, *, record_id: str = "sequence_number", data: str = "data") -> None:
     """Put one micro-batch of classified records into both zones.
 

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from flightlake.functions import flight_label
 from flightlake.operators import rollups
 from flightlake.operators.validation import accepted_events, classify_records, parse_events
 from flightlake.plans import streams
@@ -93,6 +94,13 @@ def test_ingest_with_a_transform_of_its_own(spark, small_dir, workdir):
     assert run.landed == landed.where("airline = 'X' AND flight_date IS NULL").count() == _batch_accepted(spark, small_dir).count()
 
 
+def test_feed_of_cancelled_flights(spark, odd_dir):
+    feed = streams.cancelled_flight_feed(spark, odd_dir)
+    events = _batch_accepted(spark, odd_dir).where("cancelled = 1")
+    label = flight_label("airline_code", "flight_number", "origin", "destination")
+    assert normalized(spark_rows(feed)) == normalized(spark_rows(events.select("flight_date", label, "cancellation_code", "processing_date")))
+
+
 def test_continuous_ingest_lands_files_that_arrive_while_it_runs(spark, small_dir, workdir):
     records = spark.read.parquet(table_path(small_dir, "stream_records"))
     source, lake = f"{workdir}/source", Lake(f"{workdir}/lake")
