@@ -84,9 +84,13 @@ class WordwiseEncoder:
 
 
 class PieceEncoder(WordwiseEncoder):
-    """A SentencePiece model. Runs of spaces form pieces of their own, so texts with them are encoded whole."""
+    """A SentencePiece model.
 
-    whole = "^ |  | $"
+    Runs of spaces form pieces of their own, and U+2581 is what the model turns
+    a space into, so texts with either are encoded whole.
+    """
+
+    whole = "^ |  | $|\u2581"
 
     def __init__(self, path: str) -> None:
         import sentencepiece

@@ -56,11 +56,11 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     pa.array(anchor[first].view(np.int64)),
                     pa.array(piece.view(np.int64)),
-                    *(batch.column(c).take(pa.array(document + block.first)) for c in ("doc_id", "text_hash")),
+                    *(batch.column(c).take(pa.array(document + block.first)) for c in ("doc_id", "twin")),
                     pa.array((at - block.bounds[document]).astype(np.int32)),
                     pa.array(n.astype(np.int32)),
                 ],
-                ["anchor", "piece", "doc_id", "text_hash", "at", "n"],
+                ["anchor", "piece", "doc_id", "twin", "at", "n"],
             )
 
 
@@ -80,9 +80,9 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
             document = np.searchsorted(block.bounds, at, "right") - 1
             string = pa.array(range_hashes(block.data, at, at + SPAN_BYTES).view(np.int64))
-            keys = [batch.column(c).take(pa.array(document + block.first)) for c in ("doc_id", "text_hash")]
+            keys = [batch.column(c).take(pa.array(document + block.first)) for c in ("doc_id", "twin")]
             place = pa.array((at - block.bounds[document]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([string, *keys, place], ["string", "doc_id", "text_hash", "at"])
+            yield pa.RecordBatch.from_arrays([string, *keys, place], ["string", "doc_id", "twin", "at"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,13 @@ def without_repeated_spans(documents: DataFrame) -> DataFrame:
     lost = texts.join(copies, key).dropDuplicates(key).select(*key, F.octet_length("text").cast("bigint").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"), F.lit(b"").alias("kept"))
     texts = texts.join(copies, key, "left_anti")
 
-    pieces = texts.mapInArrow(_pieces, "anchor bigint, piece bigint, doc_id bigint, text_hash bigint, at int, n int")
+    # Strings name their text by its id alone, and by its hash (`twin`) only where texts share an id.
+    several = texts.groupBy("doc_id").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("greatest"))
+    several = stored(several.where("least < greatest").select("doc_id", F.lit(True).alias("several")), "shared-ids")
+    texts = texts.join(several, "doc_id", "left").select("doc_id", F.when(F.col("several"), F.col("text_hash")).otherwise(0).alias("twin"), "text")
+    key = ["doc_id", "twin"]
+
+    pieces = texts.mapInArrow(_pieces, "anchor bigint, piece bigint, doc_id bigint, twin bigint, at int, n int")
     same_anchor, same_piece = Window.partitionBy("anchor"), Window.partitionBy("anchor", "piece")
     pieces = pieces.select(
         *key,
@@ -142,11 +148,11 @@ def without_repeated_spans(documents: DataFrame) -> DataFrame:
     pieces = pieces.where("repeated OR (differs AND shared)").groupBy(*key).agg(F.collect_list(F.struct("at", "n", "repeated")).alias("pieces"))
     meeting = stored(texts.join(pieces, key).dropDuplicates(key), "meeting-texts")
 
-    strings = meeting.mapInArrow(_strings, "string bigint, doc_id bigint, text_hash bigint, at int")
+    strings = meeting.mapInArrow(_strings, "string bigint, doc_id bigint, twin bigint, at int")
     first = F.min("doc_id").over(Window.partitionBy("string"))
     repeats = strings.withColumn("first", first).where("first < doc_id").groupBy(*key).agg(F.collect_list("at").alias("starts"))
     cut = meeting.join(repeats, key, "left").where("starts IS NOT NULL OR exists(pieces, piece -> piece.repeated)")
-    cut = cut.select(*key, "text", "pieces", "starts").mapInArrow(_cut, "doc_id bigint, text_hash bigint, n_removed bigint, n_spans bigint, kept binary")
+    cut = cut.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "pieces", "starts").mapInArrow(_cut, "doc_id bigint, text_hash bigint, n_removed bigint, n_spans bigint, kept binary")
     return cut.union(lost)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ import pyarrow as pa
 SEPARATORS = b" \t\n\v\f\r"
 
 BLOCK_BYTES = 1 << 21
+#: Ranges from this length on get a cryptographic hash: sums modulo 2**64 can be equal for long patterned bytes.
+LONG_BYTES = 512
 SHINGLE_WORDS = 5
 
 IS_SEPARATOR = np.zeros(256, bool)
@@ -89,7 +92,10 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     size = max(BLOCK_BYTES, 1 << max(len(data) - 1, 0).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, size)[np.minimum(start, size - 1)] + (end - start).astype(np.uint64))
+    out = mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, size)[np.minimum(start, size - 1)] + (end - start).astype(np.uint64))
+    for k in np.flatnonzero(end - start >= LONG_BYTES):
+        out[k] = int.from_bytes(blake2b(data[start[k] : end[k]], digest_size=8).digest())
+    return out
 
 
 def words(block: TextBlock, *, lower: bool = False) -> Words:

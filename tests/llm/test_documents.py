@@ -22,6 +22,7 @@ from flightlake.llm.packing import BLOCK_TOKENS, SEQUENCE_TOKENS, packed_pieces
 from flightlake.llm.pii import TERM, personal_data_report, without_personal_data
 from flightlake.llm.quality import quality_verdicts
 from flightlake.llm.repeated_spans import without_repeated_spans
+from flightlake.llm.text_arrays import blocks, words
 from flightlake.llm.token_counts import token_counts
 
 PIECES, WORDS = tokenizer_path("piece_bpe_32k.model"), tokenizer_path("word_bpe_49k.json")
@@ -72,6 +73,23 @@ def test_word_by_word_ids_equal_whole_text_ids(path):
     assert [found.ids[i:j].tolist() for i, j in zip(found.bounds[:-1], found.bounds[1:], strict=True)] == _library_ids(path, texts)
 
 
+@pytest.mark.parametrize("path", [PIECES, WORDS])
+def test_ids_of_random_characters(path):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("ab. ,\n\t\u2581é日<|'") for _ in range(rng.randint(0, 12))) for _ in range(4_000)]
+    encoder = piece_encoder(path) if path == PIECES else word_encoder(path)
+    found = encoder.encode(pa.array(texts))
+    assert [found.ids[i:j].tolist() for i, j in zip(found.bounds[:-1], found.bounds[1:], strict=True)] == _library_ids(path, texts)
+
+
+def test_patterned_lines_are_told_apart():
+    """A line of 2,048 letters whose pattern has equal sums modulo 2**64 with its opposite."""
+    pattern = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    block = next(blocks(pa.array([f"{pattern} {pattern.translate({97: 'b', 98: 'a'})} {pattern}"])))
+    first, second, third = words(block).hash
+    assert first == third != second
+
+
 def test_near_duplicates_equal_all_pairs(documents):
     sets = []
     for text in _texts():
