@@ -19,14 +19,16 @@ from flightlake.llm.quality import quality_verdicts
 from flightlake.llm.storage import stored
 from flightlake.sources.tables import read_table
 
-
-#: Column with a key of each row's own, as ids can be missing or repeated.
-ROW = "corpus_row"
+#: Column with a key of each row's own, as ids can be missing or repeated, and the mark that tells it from an input
+#: column of that name, which it replaces.
+ROW, MARK = "corpus_row", {"key": "corpus_pipeline"}
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Give every row a key, written once so that it stays the same, unless an earlier stage has."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+    if ROW in docs.columns and docs.schema[ROW].metadata == MARK:
+        return docs
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()).withMetadata(ROW, MARK), "keyed-documents")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
