@@ -18,7 +18,7 @@ import pyarrow as pa
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SEPARATORS = b" \t\n\v\f\r"
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 #: Ranges from this length on get a cryptographic hash: sums modulo 2**64 can be equal for long patterned bytes.
 LONG_BYTES = 512
 SHINGLE_WORDS = 5
