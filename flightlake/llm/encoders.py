@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -138,10 +137,15 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
+_held: dict[tuple[type[WordwiseEncoder], str], WordwiseEncoder] = {}
+
+
 def _encoder(kind: type[WordwiseEncoder], path: str) -> WordwiseEncoder:
-    """A process keeps one encoder at a time, with the words it knows."""
-    return kind(path)
+    """A process keeps one encoder with the words it knows, and frees it before it loads another."""
+    if (kind, path) not in _held:
+        _held.clear()
+        _held[kind, path] = kind(path)
+    return _held[kind, path]
 
 
 def piece_encoder(path: str) -> PieceEncoder:
