@@ -36,6 +36,8 @@ KINDS = (
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 )
 TERM = "term"
+#: Matches of a text that are worked on together; the time a match takes grows with it, not with all matches.
+GROUP = 64
 
 #: A word reveals a value if it was seen with it in at least so many texts that are no near duplicates ...
 MIN_TEXTS = 3
@@ -47,18 +49,48 @@ _TERMS = r"[\p{L}\p{N}]{3,}"
 _SPANS = "array<struct<start: int, end: int, rank: int, kind: string, value: string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _groups(items: Column) -> Column:
+    """An array cut into arrays of ``GROUP`` items."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / GROUP).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda group: F.slice(items, group * GROUP + 1, F.lit(GROUP)))
+
+
+def _before(numbers: Column, join: Callable[[Column, Column], Column], levels: int = 2) -> Column:
+    """For each number, the earlier ones brought together by ``join``, starting from 0.
+
+    Appending to an array copies it, so long arrays are worked out in groups.
+    """
+    if not levels:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(numbers, start, lambda s, x: F.struct(join(s.at, x).alias("at"), F.array_append(s.out, s.at).alias("out")), lambda s: s.out)
+
+    def grouped(groups: Column) -> Column:
+        totals = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), join))
+        within = F.transform(groups, lambda group: _before(group, join, 0))
+        return F.flatten(F.zip_with(within, _before(totals, join, levels - 1), lambda group, before: F.transform(group, lambda x: join(before, x))))
+
+    return _bound(numbers, lambda own: _bound(_groups(own), grouped))
+
+
 def _located(text: Column, pattern: Column, rank: int, kind: str) -> Column:
     """All matches with their code-point range, found by the lengths of what lies between them."""
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    gaps_and_values = F.zip_with(
+        F.split(text, pattern, -1),
+        F.regexp_extract_all(text, pattern, F.lit(0)),
+        lambda gap, value: F.struct((F.length(gap) + F.length(value)).alias("n"), value.alias("value")),
+    )
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state.at + piece.gap
-        end = start + F.length(piece.value)
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), piece.value.alias("value"))
-        return F.struct(end.alias("at"), F.when(piece.value.isNull(), state.spans).otherwise(F.array_append(state.spans, span)).alias("spans"))
+    def span(piece: Column, before: Column) -> Column:
+        end = before + piece.n
+        return F.struct((end - F.length(piece.value)).alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), piece.value.alias("value"))
 
-    none = F.array().cast(_SPANS)
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state.spans)
+    found = F.filter(gaps_and_values, lambda piece: piece.value.isNotNull())
+    return _bound(found, lambda pieces: F.zip_with(pieces, _before(F.transform(pieces, lambda x: x.n), lambda a, b: a + b), span)).cast(_SPANS)
 
 
 def _passes_luhn(value: Column) -> Column:
@@ -91,14 +123,27 @@ def personal_spans(text: Column) -> Column:
 
 
 def _replaced(spans: Column, mark: Callable[[Column], Column]) -> Column:
-    """``text`` with ``mark`` of each span in its place; overlapping spans are replaced as one, by the first one's mark."""
+    """``text`` with ``mark`` of each span in its place; overlapping spans are replaced as one, by the first one's mark.
+
+    Finding a place in a text takes longer the further in it lies, so each
+    group of spans is replaced within its own stretch of the text.
+    """
+
+    def part(span: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), F.greatest(span.start, at).alias("end"), F.when(span.start < at, "").otherwise(mark(span)).alias("mark"))
+
+    def stretch(group: Column) -> Column:
+        first = group[0]["at"]
+        own = F.substring("text", first + 1, F.element_at(group, -1)["end"] - first)
+        return _bound(own, lambda text: F.array_join(F.transform(group, lambda x: F.concat(F.substring(text, x.at - first + 1, x.end - x.at), x.mark)), ""))
 
-    def add(state: Column, span: Column) -> Column:
-        kept = F.substring("text", state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
-        return F.struct(F.greatest(state.at, span.end).alias("at"), F.concat(state.out, kept, F.when(span.start < state.at, "").otherwise(mark(span))).alias("out"))
+    def written(spans: Column) -> Column:
+        ends = F.transform(spans, lambda x: x.end)
+        parts = F.zip_with(spans, _before(ends, lambda a, b: F.greatest(a, b)), part)
+        rest = F.substring("text", F.array_max(ends) + 1, F.length("text"))
+        return F.concat(_bound(parts, lambda own: F.array_join(F.transform(_groups(own), stretch), "")), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, add, lambda state: F.concat(state.out, F.substring("text", state.at + 1, F.length("text"))))
+    return F.when(F.size(spans) > 0, _bound(spans, written)).otherwise(F.col("text"))
 
 
 def _edited_copies(texts: DataFrame) -> DataFrame:
@@ -153,7 +198,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     distinct = texts.select("text").distinct().withColumn("spans", F.array_sort(personal_spans(F.col("text")), _by_start))
-    rest = F.when(F.size("spans") > 0, _replaced(F.col("spans"), lambda span: F.lit(" "))).otherwise(F.col("text"))
+    rest = _replaced(F.col("spans"), lambda span: F.lit(" "))
     distinct = stored(distinct.select(F.xxhash64("text").alias("text_hash"), F.array_distinct("spans.value").alias("values"), rest.alias("rest")), "distinct-texts")
     revealing = stored(revealing_terms(distinct), "revealing-terms")
 
