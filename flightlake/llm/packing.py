@@ -4,8 +4,12 @@ Every source is a queue of token blocks. Deficit round-robin serves each
 queue in proportion to its share of all tokens: a queue's turn comes when its
 credit has grown to a whole block, and what is left over carries on to the
 next window. Block ``k`` of a queue of ``n`` is therefore due after the
-fraction ``(k + 1/2) / n`` of the stream, whatever partition it lies in, so
+fraction ``(k + phase) / n`` of the stream, whatever partition it lies in, so
 the turns of all queues follow from counts, without a pass over the stream.
+Each queue has a phase of its own, so small ones do not all come at once.
+
+Where target proportions are given, a source's fractions are stretched by its
+own share over its target: one with more than its target lasts longer.
 
 What remains of a source's documents after their full blocks is lined up and
 cut into blocks too, and what then remains of the sources once more. So short
@@ -15,7 +19,7 @@ documents and small sources have their turns all along the stream.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ SEQUENCE_TOKENS = 4096
 #: Tokens that a source is served at a turn; divides a sequence.
 BLOCK_TOKENS = 512
 END_OF_DOCUMENT = 2
+#: Different points of a turn at which queues can start.
+PHASES = 1024
 #: Rows whose order one task works out.
 TASK_ROWS = 50_000
 
@@ -100,14 +106,38 @@ def _cut(rows: DataFrame) -> DataFrame:
     )
 
 
-def _due(queue: str, blocks_in_queue: Column) -> list[Column]:
+def _stretches(tokenized: DataFrame, mixture: Mapping[str, float]) -> dict[str, tuple[float, float]]:
+    """Share of all tokens of each source in ``mixture``, and by how much its turns are stretched."""
+    if any(share <= 0 for share in mixture.values()):
+        raise ValueError("the share of a source must be positive")
+    named = F.when(F.col("source").isin(*mixture), F.col("source"))
+    sizes = dict(tokenized.groupBy(named).agg(F.sum("doc_tokens")).collect())
+    everything = sum(sizes.values())
+    own = {source: n / everything for source, n in sizes.items() if source is not None}
+    wanted = sum(mixture[source] for source in own)
+    return {source: (share, share * wanted / (mixture[source] * sum(own.values()))) for source, share in own.items()}
+
+
+def _place_in_stream(turn: Column, stretches: Mapping[str, tuple[float, float]]) -> Column:
+    """The fraction of the stream before a turn, when sources run out at different turns."""
+    if not stretches:
+        return turn
+    stretch = F.coalesce(*(F.when(F.col("source") == source, by) for source, (_, by) in stretches.items()), F.lit(1.0))
+    others = max(0.0, 1 - sum(share for share, _ in stretches.values()))
+    at = turn * stretch
+    return sum((share * F.least(at / by, F.lit(1.0)) for share, by in stretches.values()), others * F.least(at, F.lit(1.0)))
+
+
+def _due(queue: str, blocks_in_queue: Column, stretches: Mapping[str, tuple[float, float]]) -> list[Column]:
     """Columns of a piece that is ready for its turn; a last block that is not full comes after all others."""
     block = F.expr(f"place div {BLOCK_TOKENS}")
-    due = F.when(block < blocks_in_queue, (block + 0.5) / F.greatest(blocks_in_queue, F.lit(1))).otherwise(1.0)
+    phase = (F.pmod(F.xxhash64(F.lit(queue), "source"), F.lit(PHASES)) + 0.5) / PHASES
+    turn = (block + phase) / F.greatest(blocks_in_queue, F.lit(1))
+    due = F.when(block < blocks_in_queue, _place_in_stream(turn, stretches)).otherwise(2.0)
     return [*(F.col(c) for c in _PIECE), F.lit(queue).alias("queue"), "source", "place", due.alias("due")]
 
 
-def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
+def packed_pieces(documents: DataFrame, tokenizer: str, mixture: Mapping[str, float] | None = None) -> DataFrame:
     """Pack every document into sequences of ``SEQUENCE_TOKENS`` tokens.
 
     ``documents`` needs ``doc_id``, ``text`` and ``source``; other columns are
@@ -120,6 +150,13 @@ def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     Any stretch of the stream holds the sources in their shares of all tokens,
     up to a few blocks of each. Documents are cut where a block ends. Only the
     very last sequence is not full.
+
+    ``mixture`` gives sources target proportions, of a configuration's size.
+    The sources in it divide what they take of the stream in these proportions
+    for as long as all of them last; then the others take the place of one
+    that has run out, as every document is packed once. What is left of a
+    source after its last full block, and sources not in ``mixture``, keep
+    their own share.
     """
     columns = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.col("source").cast("string"))
     tokenized = stored(columns.mapInArrow(_tokenized(tokenizer), _SCHEMA), "tokenized")
@@ -127,7 +164,8 @@ def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     parts = 1 + n_rows // TASK_ROWS
 
     rows = tokenized.withColumn("tie", F.xxhash64("block_crcs", "rest"))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    part = F.pmod(F.xxhash64("doc_id", "tie"), F.lit(parts))
+    stretches = _stretches(tokenized, mixture) if mixture else {}
 
     full = rows.drop("rest").where(F.size("block_crcs") > 0).withColumn("size", F.size("block_crcs"))
     full = _running(full, ["source"], part, ["doc_id", "tie"], "size", "before_it")
@@ -148,9 +186,9 @@ def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     last = ends.where("rest IS NOT NULL").drop("place", "blocks", "ids_crc32")
     last = _cut(_running(last, [], part, ["doc_id", "tie", "start"], "length", "place")).withColumn("ids_crc32", F.crc32("rest"))
 
-    pieces = full.select(_due("full", F.col("before_it_total")))
-    pieces = pieces.union(ends.where("rest IS NULL").select(_due("ends", F.col("blocks"))))
-    pieces = stored(pieces.union(last.withColumn("source", F.lit(None).cast("string")).select(_due("last", F.expr(f"place_total div {BLOCK_TOKENS}")))), "pieces")
+    pieces = full.select(_due("full", F.col("before_it_total"), stretches))
+    pieces = pieces.union(ends.where("rest IS NULL").select(_due("ends", F.col("blocks"), stretches)))
+    pieces = stored(pieces.union(last.withColumn("source", F.lit(None).cast("string")).select(_due("last", F.expr(f"place_total div {BLOCK_TOKENS}"), stretches))), "pieces")
     turns = F.floor(F.col("due") * (1 + (n_rows + n_blocks) // TASK_ROWS))
     return _running(pieces, [], turns, ["due", "queue", "source", "place"], "length", "position").select(
         *_PIECE, F.expr(f"position div {SEQUENCE_TOKENS}").alias("sequence_id"), (F.col("position") % SEQUENCE_TOKENS).alias("offset")
