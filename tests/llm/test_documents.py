@@ -163,6 +163,32 @@ def test_sources_of_short_documents_are_packed_all_along(spark):
     assert everything > 10 * SEQUENCE_TOKENS and min(total.values()) > SEQUENCE_TOKENS
 
 
+def test_sources_of_one_block_are_spread_over_the_stream(spark):
+    rows = [(k, " ".join(_prose(k, 2500)), "long") for k in range(30)] + [(1000 + k, " ".join(_prose(k, 230)), f"small {k}") for k in range(150)]
+    pieces = packed_pieces(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), WORDS).collect()
+    total, small, at, so_far = sum(r.length for r in pieces), sum(r.length for r in pieces if r.doc_id >= 1000), 0, 0
+    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
+        at, so_far = at + r.length, so_far + r.length * (r.doc_id >= 1000)
+        assert abs(so_far / small - at / total) < 0.2
+
+
+def test_target_proportions_hold_while_sources_last(spark):
+    rows = [(k, " ".join(_prose(k, 2500)), "abc"[(k > 29) + (k > 39)]) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    pieces = sorted(packed_pieces(docs, WORDS, {"a": 3, "b": 3, "absent": 1}).collect(), key=lambda r: (r.sequence_id, r.offset))
+    total, so_far = Counter(), Counter()
+    for r in pieces:
+        total[rows[r.doc_id][2]] += r.length
+    assert [r.sequence_id * SEQUENCE_TOKENS + r.offset for r in pieces] == np.cumsum([0, *(r.length for r in pieces[:-1])]).tolist()
+    for r in pieces:
+        if so_far["b"] > 0.9 * total["b"]:
+            break
+        so_far[rows[r.doc_id][2]] += r.length
+        assert abs(so_far["a"] - so_far["b"]) <= 3 * BLOCK_TOKENS and abs(so_far["c"] - sum(so_far.values()) * total["c"] / total.total()) <= 0.1 * total["c"]
+    with pytest.raises(ValueError):
+        packed_pieces(docs, WORDS, {"a": 0})
+
+
 def test_repeated_spans_equal_all_strings(documents):
     found = {r.doc_id: r for r in without_repeated_spans(documents).collect()}
     seen: set[bytes] = set()
@@ -208,6 +234,43 @@ def test_personal_data(spark):
     assert clean[1].text == "card [CARD] not 4111 1111 1111 1112; call [PHONE]" and clean[3].text is None and clean[1].value == "x"
 
 
+def _luhn(value: str) -> bool:
+    digits = [int(c) for c in re.sub("[^0-9]", "", value)][::-1]
+    return 14 <= len(digits) <= 19 and sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
+
+
+_PLAIN_PATTERNS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: all(int(x) <= 255 for x in value.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", _luhn),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(re.sub("[^0-9]", "", value)) <= 15),
+}
+
+
+def _plain_spans(text: str) -> list[tuple[int, int, int, str]]:
+    found = [(m.start(), k, m.end(), kind) for k, (kind, (pattern, fits)) in enumerate(_PLAIN_PATTERNS.items()) for m in re.finditer(pattern, text) if fits(m[0])]
+    return sorted(found)
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    """Random text and made-up addresses; one text has more matches than can be worked on together at every level."""
+    rng = random.Random(12)
+    parts = ["a@b.example", "x", "@", ".", "1.2.3.4", "4111 1111 1111 1111", "+1 555 010 9999", "7", "-", " ", "é", "😀", "256", "("]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(1500)] + [" é ".join(f"n{k}@b.example" for k in range(100_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(8)
+    found = {r.doc_id: r.spans for r in personal_data_report(docs).select("doc_id", "spans").collect()}
+    clean = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    for k, text in enumerate(texts):
+        own = [x for x in found[k].split(",") if x and not x.startswith(TERM)]
+        assert own == [f"{kind}:{start}:{end}" for start, _, end, kind in _plain_spans(text)]
+        if TERM not in found[k]:
+            out, at = [], 0
+            for start, _, end, kind in _plain_spans(text):
+                out += [text[at:start], f"[{kind.upper()}]"] if start >= at else []
+                at = max(at, end)
+            assert clean[k] == "".join(out) + text[at:]
+
+
 @pytest.mark.parametrize("copies", [1, 100])
 def test_words_that_reveal_a_value_are_removed(spark, copies):
     """The phone number and the nickname are made up for the test."""

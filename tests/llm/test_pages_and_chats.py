@@ -38,6 +38,7 @@ def test_urls(spark):
 
 def test_tool_chats(spark):
     """The chat turns, calls and results are made up for the test."""
+    odd = ['{"n": 1, "s": "\\ud800"}', '{"n": 1, "s": ' + "[" * 200_000 + "]" * 200_000 + "}", '{"n": NaN}', '{"n": 1, "s": 1e999}', '{"n": 1, "t": null}', None, '{"n": 1, "t": 2}']
     messages = spark.createDataFrame([(1, 0, "user", "hé"), (1, 1, "assistant", None), (1, None, None, "x")], "conv_id bigint, turn bigint, role string, text string")
     calls = [
         (1, 1, "b", "get", '{"n": 2, "a": "é"}', ["a"]),
@@ -46,12 +47,13 @@ def test_tool_chats(spark):
         (1, 1, "d", "get", '{"n": 1}', ["e"]),
         (1, 1, "e", "get", '{"n": 1}', ["d"]),
         (1, 1, "f", "get", '{"n": 1}', []),
+        *((2, 1, f"odd {k}", "get", arguments, []) for k, arguments in enumerate(odd)),
     ]
     calls = spark.createDataFrame(calls, "conv_id bigint, turn bigint, call_id string, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([(1, k, f"r{k}") for k in "abcdeg"], "conv_id bigint, call_id string, content string")
-    schema = {"get": {"properties": {"n": {"type": "integer"}}, "required": ["n"]}}
+    results = spark.createDataFrame([(1, k, f"r{k}") for k in "abcdeg"] + [(2, f"odd {k}", "r") for k in range(7)], "conv_id bigint, call_id string, content string")
+    schema = {"get": {"properties": {"n": {"type": "integer"}, "t": {"type": ["string", "null"]}}, "required": ["n"]}}
     found = {r.call_id: r for r in format_tool_chats(messages, calls, results, schema).where("call_id IS NOT NULL").collect()}
-    assert [(k, found[k].depth, found[k].error) for k in sorted(found)] == [
+    assert [(k, found[k].depth, found[k].error) for k in sorted(found) if k in "abcdefg"] == [
         ("a", 0, None),
         ("b", 1, None),
         ("c", 0, "n is not integer"),
@@ -61,5 +63,15 @@ def test_tool_chats(spark):
         ("g", None, "no call"),
     ]
     assert found["b"].message == '{"call":{"arguments":{"a":"é","n":2},"id":"b","name":"get"},"result":"rb","role":"tool"}'
+    assert [found[f"odd {k}"].error for k in range(7)] == [
+        None,
+        "arguments are nested too deeply",
+        "arguments are not JSON",
+        "arguments hold a number that is too large",
+        None,
+        "arguments are not JSON",
+        "t is not string or null",
+    ]
+    assert json.loads(found["odd 0"].message)["call"]["arguments"]["s"] == "\ud800"
     assert json.loads(found["a"].message)["result"] == "ra"
     assert argument_error([], {}) and argument_error({}, None) and argument_error({"n": True}, schema["get"])
