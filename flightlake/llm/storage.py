@@ -11,8 +11,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and return what was written.
 
     Cuts the lineage at a result that several later steps read, in storage
-    that outlives any executor.
+    that outlives any executor. Zstandard takes less disk than the default
+    codec, and no buffers outside the heap that stay until it is collected.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
