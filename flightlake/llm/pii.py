@@ -182,7 +182,7 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     near = near.groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("n_groups"))
     near = stored(near.where(F.col("n_groups") >= MIN_TEXTS).drop("n_groups"), "near-terms")
 
-    spread = texts.select(terms).join(near.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    spread = texts.select(terms).groupBy("term").agg(F.count("*").alias("n_term"))
     total = texts.agg((F.count("*") + F.lit(1)).alias("n"))
     known = near.join(spread, "term").join(frequency, "value").join(F.broadcast(total))
     told = F.log(F.col("together") * F.col("n") / (F.col("n_term") * F.col("n_value"))) / F.log(F.col("n") / F.least("n_value", F.col("n") - 1))
