@@ -49,27 +49,31 @@ def _fingerprints(weights: DataFrame) -> DataFrame:
 
 
 def _indexed(fingerprints: DataFrame) -> DataFrame:
-    """Each passage under every block value that at most ``FLIPS`` flipped bits lead to."""
+    """Each passage under its size and every block value that at most ``FLIPS`` flipped bits lead to."""
     flips = [sum(1 << k for k in chosen) for n in range(FLIPS + 1) for chosen in combinations(range(BLOCK_BITS), n)]
     placed = fingerprints.select("*", F.posexplode("blocks").alias("block", "value"))
-    return placed.withColumn("flip", F.explode(F.lit(flips))).select("passage", "blocks", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    return placed.withColumn("flip", F.explode(F.lit(flips))).select("passage", "n_words", "blocks", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
 
 
 def _similar_items(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of a window's and an item's passage with their weighted Jaccard similarity."""
-    passages = windows.union(items).distinct().withColumn("words", F.split("passage", " "))
+    """Pairs of a window's and an item's passage with their weighted Jaccard similarity.
+
+    Both tables have a ``passage`` and ``n_words``, the size of the item that
+    it is or that it was cut for. Only passages of equal size meet.
+    """
+    passages = windows.union(items).select("passage").distinct().withColumn("words", F.split("passage", " "))
     weights = stored(_shingled(passages).groupBy("passage", "shingle").agg(F.count("*").alias("weight")), "passage-shingles")
     fingerprints = stored(_fingerprints(weights), "fingerprints")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         indexed = _indexed(fingerprints.join(rows.distinct(), "passage"))
-        return indexed.select(F.col("passage").alias(name), F.col("blocks").alias(f"{name}_blocks"), "block", "value")
+        return indexed.select(F.col("passage").alias(name), F.col("blocks").alias(f"{name}_blocks"), "n_words", "block", "value")
 
     def of(rows: DataFrame, name: str, value: str) -> DataFrame:
         return rows.withColumnRenamed("passage", name).withColumnRenamed(value, f"{name}_{value}")
 
     distance = F.aggregate(F.zip_with("window_blocks", "item_blocks", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    near = side(windows, "window").join(side(items, "item"), ["block", "value"]).where(distance <= RADIUS).select("window", "item").distinct()
+    near = side(windows, "window").join(side(items, "item"), ["n_words", "block", "value"]).where(distance <= RADIUS).select("window", "item").distinct()
 
     total = weights.groupBy("passage").agg(F.sum("weight").alias("total"))
     shared = (
@@ -114,7 +118,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         windows = found if windows is None else windows.union(found)
     windows = stored(windows.distinct(), "windows")
 
-    similar = _similar_items(windows.select("passage"), items.select("passage"))
+    similar = _similar_items(windows.select("passage", "n_words"), items.select("passage", F.size("words").alias("n_words")))
     found = similar.join(items.select("item_id", F.col("passage").alias("item")), "item").select("item_id", F.col("window").alias("passage"), "similarity")
     best = F.max_by(F.struct("similarity", "first_word", "n_words"), F.struct("similarity", -F.col("first_word"))).alias("best")
     return windows.join(found, "passage").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

@@ -234,6 +234,32 @@ def test_personal_data(spark):
     assert clean[1].text == "card [CARD] not 4111 1111 1111 1112; call [PHONE]" and clean[3].text is None and clean[1].value == "x"
 
 
+def test_benchmark_leaks_equal_all_windows(spark):
+    """Items of several sizes, each put into texts with none to five of its words changed."""
+
+    def weights(w: list[str]) -> Counter:
+        return Counter(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4)))
+
+    rng, items = random.Random(31), [_prose(700 + k, 20 + 15 * (k % 5)) for k in range(30)]
+    texts = []
+    for k in range(150):
+        own = list(items[k % 30])
+        for place in rng.sample(range(len(own)), k // 30):
+            own[place] = "edited"
+        texts.append(_prose(2000 + k, rng.randint(0, 60)) + own + _prose(3000 + k, rng.randint(0, 60)))
+    wanted = set()
+    for i, item in enumerate(items):
+        own = weights(item)
+        for k, text in enumerate(texts):
+            windows = (weights(text[at : at + len(item)]) for at in range(max(1, len(text) - len(item) + 1)))
+            if any(5 * (own & w).total() >= 4 * (own | w).total() for w in windows):
+                wanted.add((k, i))
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found <= wanted and len(found) >= 0.9 * len(wanted) and len(wanted) > 50
+
+
 def _luhn(value: str) -> bool:
     digits = [int(c) for c in re.sub("[^0-9]", "", value)][::-1]
     return 14 <= len(digits) <= 19 and sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
