@@ -14,7 +14,7 @@ TREND_DAYS = 28
 
 def real_day(text: str) -> Column:
     """The date that ``yyyy-MM-dd`` text names, else NULL."""
-    return F.when(F.col(text).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col(text).try_cast("date"))
+    return F.when(F.col(text).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col(text).try_cast("date"))
 
 
 def daily_route_cancellations(events: DataFrame) -> DataFrame:
@@ -68,3 +68,39 @@ def cancellation_trend(events: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     before = Window.orderBy(F.unix_date(real_day("flight_date"))).rangeBetween(-days, -1)
     earlier = F.try_divide(F.sum("total").over(before), F.sum("n").over(before)) * 100
     return flags.select("flight_date", "vuelos_totales", (F.col("mean") * 100).alias("porcentaje_promedio"), earlier.alias("porcentaje_previo"))
+
+
+def departure_minute() -> Column:
+    """Minutes from 1970 to a flight's departure by calendar and clock; NULL without a real day or a time ``hhmm``."""
+    time = F.col("scheduled_dep_time")
+    valid = time.between(0, 2359) & (time % 100 < 60)
+    return F.when(valid, F.unix_date(real_day("flight_date")).cast("bigint") * 1440 + F.floor(time / 100) * 60 + time % 100)
+
+
+def minute_text(minute: str) -> Column:
+    """Minutes since 1970 as ``yyyy-MM-dd HH:mm``."""
+    day = F.date_from_unix_date(F.floor(F.col(minute) / 1440).cast("int"))
+    of_day = F.pmod(F.col(minute), F.lit(1440))
+    return F.concat_ws(" ", day.cast("string"), F.format_string("%02d:%02d", F.floor(of_day / 60), of_day % 60))
+
+
+def next_operated_flights(flights: DataFrame) -> DataFrame:
+    """For each cancelled flight, the next departure that operated on its route, and the minutes until then.
+
+    Flights without a real departure or an airport are left out. Each route is
+    first reduced to its distinct departure minutes, so one that holds much of
+    the data is ordered by its timetable and not by its flights. Going back in
+    time, the least operated minute so far is the next one.
+    """
+    timed = flights.withColumn("minute", departure_minute()).where("minute IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL")
+    slot = ["origin", "destination", "minute"]
+    operated = F.max(F.when(F.col("cancelled") == 0, F.col("minute"))).alias("operated")
+    later = Window.partitionBy("origin", "destination").orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = timed.where("cancelled IN (0, 1)").groupBy(*slot).agg(operated).select(*slot, F.min("operated").over(later).alias("next"))
+    waiting = timed.where("cancelled = 1").select("event_id", *slot).join(slots, slot)
+    return waiting.select(
+        "event_id",
+        minute_text("minute").alias("departure"),
+        F.when(F.col("next").isNotNull(), minute_text("next")).alias("next_departure"),
+        (F.col("next") - F.col("minute")).alias("wait_minutes"),
+    )

@@ -9,7 +9,7 @@ from flightlake.sources.tables import read_table
 
 MEASURES_SQL = """sum(cancelled) AS vuelos_cancelados, sum(CASE WHEN cancelled = 0 THEN 1 WHEN cancelled IS NOT NULL THEN 0 END)::BIGINT AS vuelos_realizados,
     count(*) AS vuelos_totales, avg(cancelled) * 100"""
-_REAL_DAY = "regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(flight_date AS DATE) IS NOT NULL"
+REAL_DAY_SQL = "regexp_full_match(flight_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(flight_date AS DATE) IS NOT NULL"
 
 DAILY_ROUTE_CANCELLATIONS_SQL = f"""
 SELECT flight_date, origin, destination, {MEASURES_SQL} AS porcentaje_promedio FROM landed_flights GROUP BY ALL"""
@@ -24,7 +24,7 @@ FROM landed_flights WHERE cancelled = 1 GROUP BY flight_date, cancellation_code"
 
 LATE_ARRIVALS_BY_LANDING_DAY_SQL = f"""
 SELECT processing_date, count(*) AS rows, count(*) FILTER (late) AS late_rows, count(DISTINCT flight_date) FILTER (late) AS late_dates
-FROM (SELECT *, coalesce({_REAL_DAY} AND date_diff('day', try_cast(flight_date AS DATE), processing_date::DATE) > {analyses.LATE_DAYS}, false) AS late
+FROM (SELECT *, coalesce({REAL_DAY_SQL} AND date_diff('day', try_cast(flight_date AS DATE), processing_date::DATE) > {analyses.LATE_DAYS}, false) AS late
       FROM landed_flights) GROUP BY processing_date"""
 
 DUPLICATE_LANDINGS_SQL = """
@@ -32,7 +32,7 @@ SELECT processing_date, count(*) AS landings, count(*) FILTER (nth > 1) AS repea
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landing_id) AS nth FROM event_landings) GROUP BY processing_date"""
 
 CANCELLATION_TREND_SQL = f"""
-WITH flights AS (SELECT flight_date, flight_date::DATE AS day, cancelled FROM landed_flights WHERE {_REAL_DAY}),
+WITH flights AS (SELECT flight_date, flight_date::DATE AS day, cancelled FROM landed_flights WHERE {REAL_DAY_SQL}),
     days AS (SELECT flight_date, day, count(*) AS vuelos_totales, avg(cancelled) * 100 AS porcentaje_promedio FROM flights GROUP BY ALL),
     sums AS (SELECT day, sum(cancelled) AS total, count(cancelled) AS n FROM flights GROUP BY day)
 SELECT flight_date, vuelos_totales, porcentaje_promedio,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions import format_day, parse_date_or_null
+from flightlake.operators.analyses import next_operated_flights
 from flightlake.operators.projection import project_flight_event
 from flightlake.operators.rollups import DAILY_PERCENT, cancellation_measures, daily_cancellations
-from flightlake.plans.analyses import MEASURES_SQL
+from flightlake.plans.analyses import MEASURES_SQL, REAL_DAY_SQL
 from flightlake.plans.jobs import report_job
 from flightlake.plans.records import FORMATTED_FLIGHT_DATES_SQL
 from flightlake.plans.warehouse import DATABASE
@@ -47,6 +48,18 @@ SELECT flight_date, count(*) FILTER (late) AS new_rows,
 FROM (SELECT *, coalesce(processing_date >= '{REVISED_FROM}', false) AS late FROM landed_flights)
 GROUP BY flight_date HAVING count(*) FILTER (late) > 0"""
 
+NEXT_OPERATED_FLIGHT_SQL = f"""
+WITH once AS (SELECT * FROM event_landings QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY landing_id) = 1),
+flights AS (
+    SELECT event_id, cancelled, origin, destination,
+        try_cast(flight_date AS DATE)::TIMESTAMP + to_minutes(scheduled_dep_time // 100 * 60 + scheduled_dep_time % 100) AS departure
+    FROM once WHERE {REAL_DAY_SQL} AND scheduled_dep_time BETWEEN 0 AND 2359 AND scheduled_dep_time % 100 < 60
+        AND origin IS NOT NULL AND destination IS NOT NULL)
+SELECT f.event_id, strftime(f.departure, '%Y-%m-%d %H:%M') AS departure, strftime(min(o.departure), '%Y-%m-%d %H:%M') AS next_departure,
+    date_diff('minute', f.departure, min(o.departure)) AS wait_minutes
+FROM flights f LEFT JOIN flights o ON o.cancelled = 0 AND o.origin = f.origin AND o.destination = f.destination AND o.departure > f.departure
+WHERE f.cancelled = 1 GROUP BY f.event_id, f.departure"""
+
 
 def first_landings(landings: DataFrame) -> DataFrame:
     """The landing with the smallest ``landing_id`` of each ``event_id``, all columns, and how many ``repeats`` it had."""
@@ -139,3 +152,10 @@ def report_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = events.where(F.coalesce(F.col("processing_date") < REVISED_FROM, F.lit(True)))
     write_partitioned_parquet(daily_cancellations(earlier, sort=False), path, "flight_date", one_row_per_key=True)
     return revise_daily_report(events, path, REVISED_FROM)
+
+
+def next_operated_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the passengers of each cancelled flight had to wait for the next one on their route."""
+    landings = read_table(spark, data_dir, "event_landings")
+    columns = ("event_id", "landing_id", "flight_date", "scheduled_dep_time", "origin", "destination", "cancelled")
+    return next_operated_flights(first_landings(landings.select(*columns)))

@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import WindowSpec
 
 from flightlake.functions.records import integral_bigint, plain_double
-from flightlake.schemas import RAW_SCHEMA
+from flightlake.schemas import DAILY_READBACK_SCHEMA, MONTHLY_READBACK_SCHEMA, RAW_SCHEMA
 from flightlake.session import materialize
 from flightlake.sources.landing_days import DayStore, changed_days, of_days
+from flightlake.sources.reports import PARTITION_KEYS
 
 log = logging.getLogger(__name__)
 
@@ -217,6 +218,24 @@ def register_raw_table(
     return f"{database}.{table}"
 
 
+def register_report(spark: SparkSession, database: str, path: str, grain: str, *, database_location: str | None = None) -> str:
+    """Publish the daily or monthly report at ``path`` as ``database.flights_aggregation_<grain>``; returns that name.
+
+    All partitions are registered, and their key is text whatever it looks
+    like. Call it again after the report was written to show its new periods
+    and figures. NULL and empty keys share a partition and both read as NULL.
+    """
+    key, table = PARTITION_KEYS[grain], f"flights_aggregation_{grain}"
+    schema = DAILY_READBACK_SCHEMA if grain == "daily" else MONTHLY_READBACK_SCHEMA
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name != key)
+    _create_database(spark, database, database_location)
+    _drop_external(spark, database, table)
+    name = f"{_quote(database)}.{_quote(table)}"
+    spark.sql(f"CREATE TABLE {name} ({columns}, {_quote(key)} STRING) USING parquet PARTITIONED BY ({_quote(key)}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+    return f"{database}.{table}"
+
+
 def refresh_raw_table(spark: SparkSession, name: str, path: str, known: DayStore | None = None) -> None:
     """Make partitions, fields and wider types that landed after registration visible in ``name`` (``database.table``).
 
