@@ -83,9 +83,13 @@ def deduplicated_report_job(spark: SparkSession, landings: DataFrame, root: str,
 
 
 def compare_landings(events: DataFrame, landed: DataFrame) -> DataFrame:
-    """Each distinct event of either side with its number of rows in both, ``sent`` and ``landed``; NULL equals NULL."""
+    """Each distinct event of either side with its number of rows in both, ``sent`` and ``landed``; NULL equals NULL.
+
+    Most events are distinct, so counting them before the shuffle would hold a
+    whole input split in memory and save nothing.
+    """
     sides = [df.select(*EVENT_FIELDS, F.lit(sent).alias("sent"), F.lit(1 - sent).alias("landed")) for df, sent in ((events, 1), (landed, 0))]
-    return sides[0].union(sides[1]).groupBy(*EVENT_FIELDS).agg(F.sum("sent").alias("sent"), F.sum("landed").alias("landed"))
+    return sides[0].union(sides[1]).repartition(*EVENT_FIELDS).groupBy(*EVENT_FIELDS).agg(F.sum("sent").alias("sent"), F.sum("landed").alias("landed"))
 
 
 def landing_gap_job(events: DataFrame, landed: DataFrame, out: str) -> DataFrame:
