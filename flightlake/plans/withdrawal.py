@@ -34,6 +34,21 @@ SELECT w.flight_date, withdrawn_rows, vuelos_cancelados, vuelos_realizados, coal
 FROM withdrawn w LEFT JOIN remaining r ON w.flight_date IS NOT DISTINCT FROM r.flight_date"""
 
 
+#: Rows that one task sorts when it writes landing days.
+TASK_ROWS = 1_500_000
+
+
+def spread_by_landing_day(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Deal rows out by landing day before they are written into one folder per day.
+
+    A writing task sorts its rows by folder, so it gets about ``task_rows`` of
+    them at most, however large the files read are. Large days go to several
+    tasks, and no day gets a file from every task.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // task_rows))
+    return rows.repartitionByRange(tasks, PARTITION_COLUMN, F.monotonically_increasing_id())
+
+
 def _days(spark: SparkSession, table: str, first: str, last: str) -> list[str]:
     """The table's landing days from ``first`` to ``last``, from the catalog alone."""
     names = (r.partition.partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
@@ -86,7 +101,7 @@ def withdrawn_landing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on all landed flights, then withdraw the landing days of a faulty ingest."""
     root = run_dir(spark, "withdrawal")
     path, reports = f"{root}/raw", ReportStore(f"{root}/reports")
-    read_table(spark, data_dir, "landed_flights").write.partitionBy(PARTITION_COLUMN).parquet(path)
+    spread_by_landing_day(read_table(spark, data_dir, "landed_flights")).write.partitionBy(PARTITION_COLUMN).parquet(path)
     table = register_raw_table(spark, DATABASE, f"flights_{root[-12:]}", path, fmt="parquet", database_location=f"{root}/catalog")
     refresh_reports(scan_raw_table(spark, table), reports)
     return landing_day_withdrawal_job(spark, table, path, reports, *FAULTY_DAYS)
