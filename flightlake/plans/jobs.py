@@ -374,7 +374,7 @@ ERROR_FILE_SCHEMA = T.StructType(
 
 def read_error_zone(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined records read back from the error zone."""
-    return spark.read.schema(ERROR_FILE_SCHEMA).json(path)
+    return spark.read.schema(ERROR_FILE_SCHEMA).json(path).select(*ERROR_FILE_SCHEMA.fieldNames())
 
 
 # --- catalog and reports ----------------------------------------------------------

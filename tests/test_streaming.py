@@ -29,6 +29,7 @@ def test_stream_ingest_lands_exactly_the_accepted_records(spark, odd_dir):
     landed = streams.stream_ingested_events(spark, odd_dir)
     assert normalized(spark_rows(landed)) == normalized(spark_rows(_batch_accepted(spark, odd_dir)))
     errors = streams.quarantined_records(spark, odd_dir)
+    assert errors.columns == ["record_id", "raw_data", "processing_date", "error_type"]
     total = spark.read.parquet(table_path(odd_dir, "stream_records")).count()
     assert landed.count() + errors.count() == total
     assert {r[0] for r in errors.select("error_type").distinct().collect()} <= {
