@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
+from flightlake.operators.projection import events_from_source_object
 from flightlake.plans import files, records, reports
+from flightlake.plans.jobs import type_known_columns
+from flightlake.schemas import SOURCE_SCHEMA
+from flightlake.sources.catalog import key_kinds
 from flightlake.sources.json_files import json_array_texts
 
 
@@ -56,3 +64,18 @@ def test_json_array_files_are_built_without_a_shuffle(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/flight_rows.parquet")
     plan = _plan(json_array_texts(rows, 1000))
     assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_code_for_whole_rows_is_short_enough_to_be_compiled(spark, capsys):
+    # The JVM only interprets methods of more than 8000 bytes, which is many times slower.
+    texts = spark.range(3).select(*[F.col("id").cast("string").alias(name) for name in SOURCE_SCHEMA.fieldNames()])
+    objects = spark.createDataFrame([({"FL_DATE": "2020-04-01"},)], "object map<string,string>")
+    for rows in (type_known_columns(texts), objects.select(*events_from_source_object(F.col("object")))):
+        rows.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert all(int(size) <= 8000 for size in sizes), sizes
+
+
+def test_lines_are_parsed_once_for_their_keys(spark):
+    plan = _plan(key_kinds(spark.createDataFrame([('{"a": 1}',)], "value string")))
+    assert plan.lower().count("parsejson") == 1
