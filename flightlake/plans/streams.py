@@ -6,6 +6,7 @@ folder under the shared checkpoint root and returns what the sinks hold.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,20 +123,34 @@ def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.daily.result
 
 
+def deliver_responses(responses: DataFrame, lake: Lake) -> None:
+    """Put classified transform responses (see :func:`delivery_split`) into the raw zone or the error zone.
+
+    Each response is worked out once for both zones. Filtering the responses
+    themselves would repeat the whole transform in each zone's filter. They are
+    held on the executors' disks, so a task needs no more memory for large inputs.
+    """
+    error = F.col("delivery_error")
+    held = responses.select(
+        "processing_date",
+        F.when(error.isNull(), F.col("line")).alias("value"),
+        F.col("recordId").alias("record_id"),
+        F.when(error.isNotNull(), F.col("data_out")).alias("raw_data"),
+        error.alias("error_type"),
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_raw_zone(held.where(F.col("error_type").isNull()), lake.raw)
+        failed = held.where(F.col("error_type").isNotNull())
+        write_error_zone(failed.select("record_id", "raw_data", "processing_date", "error_type"), lake.errors)
+    finally:
+        held.unpersist()
+
+
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver transform responses: object records land as JSON lines under
     their processing-date partition, all others go to the error zone.
     Returns the landed lines read back (processing_date, line)."""
     lake = Lake(run_dir(spark, "delivery"))
-    responses = delivery_split(transform_records(read_table(spark, data_dir, "transform_batches")))
-    landed = responses.where(F.col("delivery_error").isNull())
-    write_raw_zone(landed.select(F.col("line").alias("value"), "processing_date"), lake.raw)
-    failed = responses.where(F.col("delivery_error").isNotNull()).select(
-        F.col("recordId").alias("record_id"),
-        F.col("data_out").alias("raw_data"),
-        "processing_date",
-        F.col("delivery_error").alias("error_type"),
-    )
-    write_error_zone(failed, lake.errors)
+    deliver_responses(delivery_split(transform_records(read_table(spark, data_dir, "transform_batches"))), lake)
     back = spark.read.schema("value string, processing_date string").text(lake.raw)
     return back.select("processing_date", F.col("value").alias("line"))

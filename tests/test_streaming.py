@@ -195,6 +195,28 @@ def test_envelope_delivery_accounts_for_every_record(spark, odd_dir):
         assert isinstance(json.loads(r.line), dict)
 
 
+def test_each_response_is_worked_out_once_for_both_zones(spark, workdir):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        calls.add(1)
+        return text
+
+    # Made-up responses: repeated ids, missing ids and data, an empty line.
+    rows = [
+        ("a", "{}", None), ("a", "{}", None), (None, '{"x": 1}', None), ("b", "", None),
+        ("c", "[1]", "not_object"), (None, None, "invalid_json"), ("d", "%", "invalid_base64"),
+    ]
+    responses = spark.createDataFrame([("2025-01-02", *r) for r in rows], "processing_date string, recordId string, data_out string, delivery_error string")
+    lake = Lake(f"{workdir}/lake")
+    streams.deliver_responses(responses.withColumn("line", counted("data_out")), lake)
+    assert calls.value == len(rows)
+    assert sorted(r.value for r in spark.read.text(lake.raw).collect()) == ["", '{"x": 1}', "{}", "{}"]
+    assert {tuple(r) for r in read_error_zone(spark, lake.errors).collect()} == {
+        (record_id, data, "2025-01-02", error) for record_id, data, error in rows if error}
+
+
 def test_stream_to_reports_equals_streaming_rollup(spark, small_dir):
     written = streams.stream_reports(spark, small_dir)
     running = streams.streaming_daily_cancellations(spark, small_dir)
