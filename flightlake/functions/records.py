@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from flightlake.functions.flights import as_column
 from flightlake.schemas import EVENT_FIELDS
 
-_BASE64_SHAPE = r"^[A-Za-z0-9+/]*(=|==)?\z"
+_BASE64_SHAPE = r"^[\p{Alnum}+/]*={0,2}\z"
 
 
 def utf8_text(data: Column | str) -> Column:
@@ -32,14 +32,8 @@ def utf8_text(data: Column | str) -> Column:
 def is_valid_base64(text: Column | str) -> Column:
     """True when ``text`` is canonical standard-alphabet base64 (padding optional)."""
     t = as_column(text)
-    body = F.regexp_replace(t, r"=+\z", "")
-    n_body = F.length(body)
-    n_pad = F.length(t) - n_body
-    ok = (
-        t.rlike(_BASE64_SHAPE)
-        & (n_body % 4 != 1)
-        & ((n_pad == 0) | ((n_body + n_pad) % 4 == 0))
-    )
+    over = F.octet_length(t) % 4
+    ok = t.rlike(_BASE64_SHAPE) & F.when(t.endswith("="), over == 0).otherwise(over != 1)
     return F.coalesce(ok, F.lit(False))
 
 
@@ -51,11 +45,9 @@ def decode_record(text: Column | str) -> Column:
     """
     t = as_column(text)
     valid = is_valid_base64(t)
-    decoded = F.when(valid, utf8_text(F.unbase64(t)))
-    error = (
-        F.when(~valid, F.lit("invalid_base64"))
-        .when(decoded.isNull(), F.lit("invalid_utf8"))
-    )
+    # Both fields start from the same expression, so Spark decodes each text once for the two.
+    decoded = utf8_text(F.unbase64(F.when(valid, t)))
+    error = F.when(decoded.isNull(), F.when(valid, F.lit("invalid_utf8")).otherwise(F.lit("invalid_base64")))
     return F.struct(decoded.alias("text"), error.alias("error_type"))
 
 
@@ -63,16 +55,18 @@ def strict_json_valid(text: Column | str) -> Column:
     """True when ``text`` holds exactly one well-formed JSON value.
 
     Spark's JSON parser stops after the first complete value and ignores what
-    follows, so the text is parsed inside two different wrappers, ``[x]`` and
-    ``{"v":x}``. Any token after the first value is then rejected by at least
+    follows, so the text is read inside two different wrappers, ``{"v":x}`` and
+    ``[x]``. Any token after the first value is then rejected by at least
     one of them: a closing ``]`` breaks the object, a ``}`` breaks the array and
     a ``,`` followed by anything breaks one or the other. Duplicate keys,
-    ``NaN`` and single quotes are rejected by the parser itself.
+    ``NaN`` and single quotes are rejected by the parser of the first; the
+    second only has to find where the value ends, so its elements are counted
+    and not parsed.
     """
     t = as_column(text)
-    as_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    return F.coalesce(as_array.isNotNull() & as_member.isNotNull(), F.lit(False))
+    n_elements = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
+    return F.coalesce(as_member.isNotNull() & (n_elements == 1), F.lit(False))
 
 
 def parse_record(text: Column | str, schema: T.DataType | str | None = None) -> Column:
@@ -99,7 +93,7 @@ _KIND_BY_FIRST_CHAR = (
 def json_kind(text: Column | str) -> Column:
     """The top-level kind of valid JSON text: object, array, string, number,
     boolean or null (decided by its first non-blank character)."""
-    first = F.substring(F.regexp_replace(as_column(text), r"^[ \t\r\n]+", ""), 1, 1)
+    first = F.substring(F.ltrim(as_column(text), F.lit(" \t\r\n")), 1, 1)
     kinds = F.create_map(*[F.lit(x) for pair in _KIND_BY_FIRST_CHAR for x in pair])
     return F.when(first.isNotNull(), F.coalesce(F.try_element_at(kinds, first), F.lit("number")))
 
@@ -111,7 +105,7 @@ def one_line(text: Column | str) -> Column:
 
 def base64_text(data: Column | str) -> Column:
     """Standard padded base64 of bytes, without the line breaks Spark may insert."""
-    return F.regexp_replace(F.base64(as_column(data)), "[\r\n]", "")
+    return F.replace(F.base64(as_column(data)), F.lit("\r\n"), F.lit(""))
 
 
 def frame_record(text: Column | str, encode: bool = True) -> Column:

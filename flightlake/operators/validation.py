@@ -220,10 +220,10 @@ def delivery_split(responses: DataFrame) -> DataFrame:
     lands in the raw zone), ``not_object`` for other ``Ok`` values, else the
     transform's own error type.
     """
-    decoded = utf8_text(F.unbase64(F.col("data_out")))
-    line = F.regexp_replace(decoded, r"\n\z", "")
-    ok = F.col("result") == F.lit(OK)
-    return responses.withColumn("line", F.when(ok, line)).withColumn(
+    ok, framed = F.col("result") == F.lit(OK), F.col("line")
+    decoded = responses.withColumn("line", F.when(ok, utf8_text(F.unbase64(F.col("data_out")))))
+    line = F.when(framed.endswith("\n"), F.left(framed, F.length(framed) - 1)).otherwise(framed)
+    return decoded.withColumn("line", line).withColumn(
         "delivery_error",
         F.when(~ok, F.coalesce(F.col("error_type"), F.lit(PROCESSING_FAILED)))
         .when(json_kind(F.col("line")) != F.lit("object"), F.lit(NOT_OBJECT)),

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from flightlake.operators.projection import events_from_source_object
+from flightlake.operators.validation import delivery_split, transform_records
 from flightlake.plans import files, records, reports
 from flightlake.plans.jobs import type_known_columns
 from flightlake.schemas import SOURCE_SCHEMA
@@ -79,3 +80,11 @@ def test_code_for_whole_rows_is_short_enough_to_be_compiled(spark, capsys):
 def test_lines_are_parsed_once_for_their_keys(spark):
     plan = _plan(key_kinds(spark.createDataFrame([('{"a": 1}',)], "value string")))
     assert plan.lower().count("parsejson") == 1
+
+
+def test_payloads_are_decoded_once_for_each_step_and_parsed_once(spark, small_dir, capsys):
+    responses = transform_records(spark.read.parquet(f"{small_dir}/transform_batches.parquet"))
+    for rows, decodings in ((responses, 1), (delivery_split(responses), 2)):
+        rows.explain("codegen")
+        code = capsys.readouterr().out.split("Generated code:")[1]
+        assert code.count("getMimeDecoder") == decodings and code.count(".parseJson(") == 1

@@ -9,6 +9,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from flightlake.operators.validation import delivery_split
 from flightlake.plans import records
 
 from tests.helpers import duck, normalized, spark_rows, sql_rows
@@ -153,6 +154,24 @@ def test_nested_envelope_equals_flat_responses(spark, odd_dir):
             assert resp.metadata.partitionKeys == {"processing_date": f.processing_date}
 
 
+def test_delivery_split_of_odd_responses(spark):
+    # Made-up responses: no or several trailing newlines, leading blanks, other JSON kinds, missing values.
+    cases = [
+        ("Ok", "{}", None, "{}", None),
+        ("Ok", "{}\n", None, "{}", None),
+        ("Ok", " \t{}\n\n", None, " \t{}\n", None),
+        ("Ok", "\n", None, "", "not_object"),
+        ("Ok", " [1]\n", None, " [1]", "not_object"),
+        ("Ok", None, None, None, None),
+        ("ProcessingFailed", "{}\n", "invalid_json", None, "invalid_json"),
+        ("ProcessingFailed", "{}\n", None, None, "ProcessingFailed"),
+        (None, "{}\n", None, None, None),
+    ]
+    rows = [(i, c[0], c[1] and base64.b64encode(c[1].encode()).decode(), c[2]) for i, c in enumerate(cases)]
+    split = delivery_split(spark.createDataFrame(rows, "i int, result string, data_out string, error_type string"))
+    assert {r.i: (r.line, r.delivery_error) for r in split.collect()} == {i: c[3:] for i, c in enumerate(cases)}
+
+
 def _kind(value) -> str:
     return {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(
         type(value), "number"
